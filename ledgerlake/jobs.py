@@ -11,9 +11,25 @@ tables write them under the run's workspace (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlake.plans import bronze, reports, silver
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.dates import iso_date
+from ledgerlake.operators import cleaning, columns
+from ledgerlake.plans import (
+    accounts,
+    activity,
+    bronze,
+    credit,
+    customers,
+    integrity,
+    loans,
+    pipeline,
+    reports,
+    silver,
+    upserts,
+)
 from ledgerlake.sinks.tables import store_table
+from ledgerlake.sources import landing
 from ledgerlake.sources.files import LandingTables
 from ledgerlake.workspace import Workspace
 
@@ -168,3 +184,255 @@ def branch_tiers_repaired(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def below_average_credit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.below_average_credit(Clean(spark, landing_dir).credit())
+
+
+# Column and value operators over the raw tables --------------------------------
+
+
+def sanitize_column_names(spark: SparkSession, landing_dir: str) -> DataFrame:
+    raw = LandingTables(spark, landing_dir)
+    tables = {name: raw.read(name, position=False) for name in LandingTables.NAMES[:6]}
+    return columns.column_name_report(spark, tables)
+
+
+def placeholder_to_null(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return cleaning.placeholder_to_null(LandingTables(spark, landing_dir).read("accounts_raw", False))
+
+
+def normalize_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    raw = LandingTables(spark, landing_dir)
+    texts = (
+        raw.read("accounts_raw", False)
+        .select(F.col("Account_Created").alias("text"))
+        .unionByName(raw.read("loans_raw", False).select(F.col("Loan_Sanctioned_Date").alias("text")))
+        .filter(F.col("text").isNotNull())
+        .distinct()
+    )
+    return texts.select("text", iso_date("text").alias("as_date")).withColumn(
+        "valid", F.col("as_date").isNotNull()
+    )
+
+
+def type_aware_fill(spark: SparkSession, landing_dir: str) -> DataFrame:
+    loans = LandingTables(spark, landing_dir).read("loans_raw", False)
+    return cleaning.fill_by_type(loans, silver.MISSING_TEXT, 0)
+
+
+# Pipeline --------------------------------------------------------------------
+
+
+def _extract_paths(landing_dir: str) -> dict[str, str]:
+    return {kind: f"{landing_dir.rstrip('/')}/{name}.parquet" for kind, (name, _) in pipeline.LOAD_ORDER.items()}
+
+
+def silver_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    raw = LandingTables(spark, landing_dir)
+    frames = {kind: raw.read(name) for kind, (name, _) in pipeline.LOAD_ORDER.items()}
+    return pipeline.quality_report(pipeline.recipes(frames))
+
+
+def report_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    for job in (silver_accounts, silver_branches, silver_credit, silver_customers, silver_loans, silver_transactions):
+        job(spark, landing_dir)
+    return pipeline.report_views(spark, ws)
+
+
+def banking_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    return pipeline.refresh(spark, ws, _extract_paths(landing_dir))
+
+
+# Landing area ------------------------------------------------------------------
+
+
+def landing_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return landing.file_manifest(LandingTables(spark, landing_dir).landed_archives)
+
+
+def landing_reconcile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return landing.manifest_reconcile(LandingTables(spark, landing_dir).file_listings)
+
+
+def archive_expand(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Expand the landed archives once into a stored table (members and
+    quarantined problems), then return the members."""
+    ws = Workspace(spark, landing_dir)
+    expanded = landing.expand_archives(LandingTables(spark, landing_dir).landed_archives)
+    stored = store_table(
+        expanded,
+        ws,
+        "archive_members",
+        "Members of the landed ZIP archives; rows with a problem are quarantined",
+        {"quality": "bronze"},
+    )
+    return landing.archive_members(stored)
+
+
+# Accounts ----------------------------------------------------------------------
+
+
+def kyc_overdue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return accounts.kyc_overdue(Clean(spark, landing_dir).accounts())
+
+
+def monthly_new_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return accounts.monthly_new_accounts(Clean(spark, landing_dir).accounts())
+
+
+def accounts_per_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return accounts.accounts_per_customer(Clean(spark, landing_dir).accounts())
+
+
+def branch_city_normalization(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return accounts.branch_city_normalization(Clean(spark, landing_dir).branches())
+
+
+def accounts_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    batch = accounts.accounts_current_state(LandingTables(spark, landing_dir).accounts)
+    return upserts.merge_latest(
+        ws,
+        "accounts_current",
+        batch,
+        ["account_id"],
+        [F.col("last_kyc_updated").desc_nulls_last()],
+    )
+
+
+# Customers ---------------------------------------------------------------------
+
+
+def customer_age_bands(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return customers.customer_age_bands(Clean(spark, landing_dir).customers())
+
+
+def contact_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return customers.contact_quality_report(Clean(spark, landing_dir).customers())
+
+
+def customer_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    clean = Clean(spark, landing_dir)
+    return customers.customer_profile(
+        clean.customers(), clean.accounts(), clean.loans(), clean.credit(), clean.transactions()
+    )
+
+
+def customer_identity_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return customers.customer_identity_clusters(LandingTables(spark, landing_dir).read("customers_raw", False))
+
+
+# Loans -------------------------------------------------------------------------
+
+
+def loan_status_by_purpose(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return loans.loan_status_by_purpose(Clean(spark, landing_dir).loans())
+
+
+def branch_loan_exposure(spark: SparkSession, landing_dir: str) -> DataFrame:
+    clean = Clean(spark, landing_dir)
+    return loans.branch_loan_exposure(clean.loans(), clean.accounts())
+
+
+def debt_to_income(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return loans.debt_to_income(Clean(spark, landing_dir).loans())
+
+
+def loan_trend_by_home_ownership(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return loans.loan_trend_by_home_ownership(Clean(spark, landing_dir).loans())
+
+
+def loan_audit_sample(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return loans.loan_audit_sample(Clean(spark, landing_dir).loans())
+
+
+# Credit ------------------------------------------------------------------------
+
+
+def latest_credit_score(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return credit.latest_credit_score(Clean(spark, landing_dir).credit())
+
+
+def credit_score_bands(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return credit.credit_score_bands(Clean(spark, landing_dir).credit())
+
+
+def credit_score_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return credit.credit_score_changes(Clean(spark, landing_dir).credit())
+
+
+# Transactions ------------------------------------------------------------------
+
+
+def late_arrival_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return activity.late_arrival_report(LandingTables(spark, landing_dir).read("transactions_raw", False))
+
+
+def account_monthly_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return activity.account_monthly_activity(Clean(spark, landing_dir).transactions())
+
+
+def branch_monthly_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
+    clean = Clean(spark, landing_dir)
+    return activity.branch_monthly_volume(clean.transactions(), clean.accounts())
+
+
+def approx_active_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    clean = Clean(spark, landing_dir)
+    return activity.approx_active_accounts(clean.transactions(), clean.accounts())
+
+
+def dormant_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    clean = Clean(spark, landing_dir)
+    return activity.dormant_accounts(clean.transactions(), clean.accounts())
+
+
+def duplicate_transaction_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return activity.duplicate_transaction_report(LandingTables(spark, landing_dir).read("transactions_raw", False))
+
+
+def running_balance(spark: SparkSession, landing_dir: str) -> DataFrame:
+    raw = LandingTables(spark, landing_dir).transactions
+    return activity.running_balance(activity.transactions_current_state(raw, keep_timestamp=True))
+
+
+def top_accounts_per_branch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    clean = Clean(spark, landing_dir)
+    return activity.top_accounts_per_branch(clean.transactions(), clean.accounts())
+
+
+def large_transaction_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    raw = LandingTables(spark, landing_dir).transactions
+    return activity.large_transaction_alerts(activity.transactions_current_state(raw))
+
+
+def transfer_flows_between_branches(spark: SparkSession, landing_dir: str) -> DataFrame:
+    clean = Clean(spark, landing_dir)
+    return activity.transfer_flows_between_branches(clean.transactions(), clean.accounts())
+
+
+def transaction_amount_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return activity.transaction_amount_quantiles(Clean(spark, landing_dir).transactions())
+
+
+def heavy_hitter_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return activity.heavy_hitter_accounts(Clean(spark, landing_dir).transactions())
+
+
+def transfer_network_components(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return activity.transfer_network_components(Clean(spark, landing_dir).transactions())
+
+
+def orphan_references(spark: SparkSession, landing_dir: str) -> DataFrame:
+    clean = Clean(spark, landing_dir)
+    return integrity.orphan_references(
+        clean.transactions(), clean.accounts(), clean.customers(), clean.branches(), clean.loans(), clean.credit()
+    )
+
+
+def transactions_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    batch = activity.transactions_current_state(LandingTables(spark, landing_dir).transactions)
+    return upserts.merge_latest(
+        ws, "transactions_current", batch, ["transaction_id"], [F.col("ingested_at").desc_nulls_last()]
+    )

@@ -89,17 +89,16 @@ def repaired_score(score: Column, ceiling: float = 850, divisor: float = 10, zer
 def first_row_per_key(df: DataFrame, keys: list[str], order_by: list[Column] | None = None) -> DataFrame:
     """Keep one whole row per key: the first under ``order_by``.
 
-    Without an order the stored position decides, which gives "the first
-    raw row of the key in stored order". NULL keys form one group.
+    The stored position always breaks remaining ties, so without an order
+    the survivor is "the first raw row of the key in stored order". NULL
+    keys form one group.
 
     Planned as ``row_number() = 1`` so Spark inserts a partial group
     limit before the shuffle: a key that holds a third of the rows is cut
     to one row per input task before it is exchanged.
     """
-    if order_by is None:
-        df = df.withColumn("_order", stored_order(df))
-        order_by = [F.col("_order")]
-    w = Window.partitionBy(*keys).orderBy(*order_by)
+    df = df.withColumn("_order", stored_order(df))
+    w = Window.partitionBy(*keys).orderBy(*(order_by or []), F.col("_order"))
     ranked = df.withColumn("_rank", F.row_number().over(w))
     return ranked.filter(F.col("_rank") == 1).drop("_rank", "_order")
 

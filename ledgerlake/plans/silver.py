@@ -57,13 +57,17 @@ class Recipe:
         return drop_position(self.prepared)
 
 
-def accounts_recipe(raw: DataFrame) -> Recipe:
-    """One row per account: the first raw row of each account_id in stored order."""
+def accounts_recipe(raw: DataFrame, order_by: list | None = None) -> Recipe:
+    """One row per account: the first raw row of each account_id in stored order.
+
+    ``order_by`` (columns of the lower-cased raw rows) picks another
+    survivor, e.g. the latest KYC update; stored order breaks ties.
+    """
     df = (
         raw.transform(lowercase_column_names)
         .transform(placeholder_to_null)
         .transform(rename_keys, {"customerid": "customer_id", "accountid": "account_id"})
-        .transform(first_row_per_key, ["account_id"])
+        .transform(first_row_per_key, ["account_id"], order_by)
         .transform(fill_strings, MISSING_TEXT)
         .transform(normalize_date_column, "last_kyc_updated")
         .transform(normalize_date_column, "account_created")
