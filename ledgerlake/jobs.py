@@ -23,14 +23,17 @@ from ledgerlake.plans import (
     customers,
     integrity,
     loans,
+    models,
     pipeline,
     reports,
     silver,
+    storage,
     upserts,
 )
 from ledgerlake.sinks.tables import store_table
 from ledgerlake.sources import landing
 from ledgerlake.sources.files import LandingTables
+from ledgerlake.streaming import transactions as streams
 from ledgerlake.workspace import Workspace
 
 
@@ -436,3 +439,110 @@ def transactions_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     return upserts.merge_latest(
         ws, "transactions_current", batch, ["transaction_id"], [F.col("ingested_at").desc_nulls_last()]
     )
+
+
+# Storage -------------------------------------------------------------------------
+
+
+def transactions_partitioned_write(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    return storage.write_partitioned_transactions(ws, Clean(spark, landing_dir).transactions())
+
+
+def compacted_write(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    return storage.write_compacted_transactions(ws, Clean(spark, landing_dir).transactions())
+
+
+def schema_evolving_append(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    return storage.append_evolving_loans(ws, Clean(spark, landing_dir).loans())
+
+
+def transactions_incremental_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    raw = LandingTables(spark, landing_dir).read("transactions_raw", position=False)
+    return storage.incremental_transactions_load(ws, raw)
+
+
+# Streaming -----------------------------------------------------------------------
+
+
+def _transactions_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    raw = LandingTables(spark, landing_dir)
+    schema = raw.read("transactions_raw", position=False).schema
+    return streams.landing_stream(spark, landing_dir, schema, glob="transactions_raw*.parquet")
+
+
+def _stream_output(spark: SparkSession, ws: Workspace, name: str, columns: list[str] | None = None) -> DataFrame:
+    out = spark.read.parquet(ws.table_path(name))
+    return out.select(*columns) if columns else out
+
+
+def transactions_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    stream = _transactions_stream(spark, landing_dir)
+    streams.ingest(stream, ws.table_path("transactions_stream"), ws.progress_path("transactions_stream"))
+    columns = Clean(spark, landing_dir).transactions().columns
+    out = _stream_output(spark, ws, "transactions_stream")
+    return out.select(*[F.col(c).cast("int").alias(c) if c in ("year", "month") else c for c in columns])
+
+
+def transactions_stream_dedup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    stream = _transactions_stream(spark, landing_dir)
+    streams.dedup(stream, ws.table_path("transactions_first_copy"), ws.progress_path("transactions_first_copy"))
+    return _stream_output(spark, ws, "transactions_first_copy", Clean(spark, landing_dir).transactions().columns)
+
+
+def branch_daily_totals_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    stream = _transactions_stream(spark, landing_dir)
+    streams.branch_daily_totals(
+        stream,
+        Clean(spark, landing_dir).accounts(),
+        ws.table_path("branch_daily_totals"),
+        ws.progress_path("branch_daily_totals"),
+    )
+    return _stream_output(spark, ws, "branch_daily_totals")
+
+
+# Models --------------------------------------------------------------------------
+
+
+def loan_default_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    clean = Clean(spark, landing_dir)
+    run = models.loan_default_model(clean.loans(), clean.credit(), ws.model_path("loan_default"))
+    models.save_metrics(spark, ws.model_path("loan_default_metrics"), run.metrics)
+    return run.predictions
+
+
+def credit_score_imputation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    clean = Clean(spark, landing_dir)
+    run = models.credit_score_imputation(
+        clean.credit(), clean.loans(), clean.accounts(), ws.model_path("credit_score_imputation")
+    )
+    models.save_metrics(spark, ws.model_path("credit_score_imputation_metrics"), run.metrics)
+    return run.predictions
+
+
+def customer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    ws = Workspace(spark, landing_dir)
+    clean = Clean(spark, landing_dir)
+    run = models.customer_segments(
+        clean.customers(),
+        clean.accounts(),
+        clean.transactions(),
+        clean.loans(),
+        clean.credit(),
+        model_path=ws.model_path("customer_segments"),
+    )
+    models.save_metrics(spark, ws.model_path("customer_segments_metrics"), run.metrics)
+    return run.predictions
+
+
+def transaction_anomaly_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    raw = LandingTables(spark, landing_dir).transactions.withColumn("_txn_ts", F.col("Transaction_Date"))
+    return models.transaction_anomaly_scores(silver.silver_transactions(raw))
