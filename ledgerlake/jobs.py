@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import iso_date
 from ledgerlake.operators import cleaning, columns
 from ledgerlake.plans import (
     accounts,
@@ -208,12 +207,8 @@ def normalize_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
         raw.read("accounts_raw", False)
         .select(F.col("Account_Created").alias("text"))
         .unionByName(raw.read("loans_raw", False).select(F.col("Loan_Sanctioned_Date").alias("text")))
-        .filter(F.col("text").isNotNull())
-        .distinct()
-    )
-    return texts.select("text", iso_date("text").alias("as_date")).withColumn(
-        "valid", F.col("as_date").isNotNull()
     )
+    return pipeline.date_text_report(texts)
 
 
 def type_aware_fill(spark: SparkSession, landing_dir: str) -> DataFrame:

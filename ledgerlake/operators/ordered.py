@@ -2,12 +2,17 @@
 
 A window ``partitionBy(key).orderBy(...)`` sends every row of a key to
 one task. When one account carries a tenth of all transactions, that task
-sorts a tenth of the data alone. The operators here range-partition on
-``(key, order...)`` instead, so a hot key is split over several tasks by
-its own order, compute each measure locally within ``(key, range)``, and
-then carry what earlier ranges of the same key contribute (running sums,
-row counts, the last row) through a small per-(key, range) table that has
-at most one row per range.
+sorts a tenth of the data alone. The operators here split each key by a
+*bucket* column that never decreases along the order (the hour of a
+timestamp, a magnitude class of an amount), compute each measure locally
+within ``(key, bucket)``, and then carry what earlier buckets of the same
+key contribute (row counts, running sums, the last row) through a small
+per-(key, bucket) table. A hot key is thus spread over as many tasks as
+it has buckets, and the per-key carry is a window over bucket totals, not
+over rows.
+
+Buckets are plain functions of the row, so every recomputation (after a
+lost executor, or in each branch of the plan) assigns rows identically.
 """
 
 from __future__ import annotations
@@ -15,81 +20,87 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGE = "_range"
+BUCKET = "_bucket"
 
 
-def _ranges(df: DataFrame, keys: list[str], order: list[Column], num_ranges: int | None) -> DataFrame:
-    n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn(
-        RANGE, F.spark_partition_id()
-    )
+def hour_bucket(ts: Column) -> Column:
+    """Bucket for a timestamp order: its hour."""
+    return F.date_trunc("hour", ts)
+
+
+def magnitude_bucket(x: Column, steps_per_e: int = 20) -> Column:
+    """Bucket for a numeric order: a signed log-scale class, monotone in ``x``."""
+    level = F.floor(F.log1p(F.abs(x)) * steps_per_e)
+    return F.signum(x) * level
 
 
 def rank_and_running_sum(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
+    bucket: Column,
     value: str | None = None,
     rank_col: str = "row_in_key",
     sum_col: str = "running_sum",
-    num_ranges: int | None = None,
 ) -> DataFrame:
     """Add the 1-based row number of each row within its key under ``order``
     and, when ``value`` is given, the running sum of ``value`` up to and
     including the row.
 
+    ``bucket`` must never decrease along ``order`` within a key, and
     ``order`` must make rows unique within a key (add a tie-breaking id)
     for the numbering to be deterministic.
     """
-    ranged = _ranges(df, keys, order, num_ranges)
-    local = Window.partitionBy(*keys, RANGE).orderBy(*order)
+    rows = df.withColumn(BUCKET, bucket)
+    local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     measures = {rank_col: F.row_number().over(local)}
     if value is not None:
         measures[sum_col] = F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = ranged.withColumns(measures)
+    numbered = rows.withColumns(measures)
 
     totals = [F.count(F.lit(1)).alias("_n")]
     if value is not None:
         totals.append(F.sum(value).alias("_s"))
-    per_range = ranged.groupBy(*keys, RANGE).agg(*totals)
-    before = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = rows.groupBy(*keys, BUCKET).agg(*totals)
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = {"_n_before": F.coalesce(F.sum("_n").over(before), F.lit(0))}
     if value is not None:
         offsets["_s_before"] = F.sum("_s").over(before)
-    per_range = per_range.withColumns(offsets).drop("_n", "_s")
+    per_bucket = per_bucket.withColumns(offsets).drop("_n", "_s")
 
-    out = numbered.join(per_range, [*keys, RANGE])
+    out = numbered.join(per_bucket, [*keys, BUCKET])
     adjusted = {rank_col: F.col(rank_col) + F.col("_n_before")}
     if value is not None:
-        adjusted[sum_col] = F.when(
-            F.col("_s_before").isNull(), F.col(sum_col)
-        ).otherwise(F.coalesce(F.col(sum_col), F.lit(0)) + F.col("_s_before"))
-    return out.withColumns(adjusted).drop(RANGE, "_n_before", "_s_before")
+        adjusted[sum_col] = F.when(F.col("_s_before").isNull(), F.col(sum_col)).otherwise(
+            F.coalesce(F.col(sum_col), F.lit(0)) + F.col("_s_before")
+        )
+    return out.withColumns(adjusted).drop(BUCKET, "_n_before", "_s_before")
 
 
 def previous_value(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
+    bucket: Column,
     value: str,
     out_col: str = "previous",
-    num_ranges: int | None = None,
 ) -> DataFrame:
     """Add ``value`` of the row just before each row within its key.
 
-    The first row of a range takes the last row of the nearest earlier
-    range of the same key; the first row of a key gets NULL.
+    The first row of a bucket takes the last row of the nearest earlier
+    bucket of the same key; the first row of a key gets NULL.
     """
-    ranged = _ranges(df, keys, order, num_ranges)
-    local = Window.partitionBy(*keys, RANGE).orderBy(*order)
-    with_lag = ranged.withColumns(
+    rows = df.withColumn(BUCKET, bucket)
+    local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    with_lag = rows.withColumns(
         {out_col: F.lag(value).over(local), "_first": F.row_number().over(local) == 1}
     )
-    order_struct = F.struct(*order)
-    last = ranged.groupBy(*keys, RANGE).agg(F.max_by(F.col(value), order_struct).alias("_last"))
-    prior = Window.partitionBy(*keys).orderBy(RANGE)
+    last = rows.groupBy(*keys, BUCKET).agg(
+        F.max_by(F.col(value), F.struct(*order)).alias("_last")
+    )
+    prior = Window.partitionBy(*keys).orderBy(BUCKET)
     carry = last.withColumn("_carry", F.lag("_last").over(prior)).drop("_last")
-    joined = with_lag.join(carry, [*keys, RANGE])
+    joined = with_lag.join(carry, [*keys, BUCKET])
     return joined.withColumn(
         out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out_col))
-    ).drop(RANGE, "_first", "_carry")
+    ).drop(BUCKET, "_first", "_carry")

@@ -8,8 +8,11 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from ledgerlake.plans.silver import MISSING_TEXT, accounts_recipe
+from ledgerlake.operators.cleaning import first_row_per_key
+from ledgerlake.plans.silver import ISO_DATE_SQL, MISSING_TEXT, accounts_recipe, with_clean_tables
+from ledgerlake.sources.files import drop_position
 
 
 def kyc_overdue(accounts: DataFrame, as_of: dt.date = dt.date(2025, 1, 1), years: int = 2) -> DataFrame:
@@ -65,14 +68,17 @@ def accounts_per_customer(accounts: DataFrame) -> DataFrame:
 def accounts_current_state(raw: DataFrame) -> DataFrame:
     """Clean accounts where a re-sent row with a later KYC time replaces older ones.
 
-    The winner per account is the latest raw ``last_kyc_updated``
-    timestamp (NULL oldest), then the first in stored order.
+    Rows are cleaned as the clean accounts (ids required) but not
+    deduplicated; the winner per account is then the latest raw
+    ``Last_KYC_Updated`` timestamp (NULL oldest), then the first in stored
+    order.
     """
-    latest_kyc = [F.col("last_kyc_updated").desc_nulls_last()]
-    return accounts_recipe(raw, latest_kyc).clean()
+    recipe = accounts_recipe(raw.withColumn("_kyc_ts", F.col("Last_KYC_Updated")), dedup=False)
+    latest = first_row_per_key(recipe.passed(), ["account_id"], [F.col("_kyc_ts").desc_nulls_last()])
+    return drop_position(latest).drop("_kyc_ts")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
@@ -89,3 +95,70 @@ def branch_city_normalization(branches: DataFrame) -> DataFrame:
         F.count_distinct("bank_city").alias("spellings"),
         F.count_distinct("branch_id").alias("branches"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+KYC_OVERDUE_SQL = with_clean_tables(
+    """
+SELECT account_id, customer_id, branch_id, last_kyc_updated,
+       CAST(date_diff('day', last_kyc_updated, DATE '2025-01-01') AS INT) AS days_since_kyc
+FROM accounts_clean
+WHERE lower(trim(account_status)) = 'active'
+  AND (last_kyc_updated IS NULL OR last_kyc_updated < DATE '2023-01-01')
+""",
+    "accounts_clean",
+)
+
+MONTHLY_NEW_ACCOUNTS_SQL = with_clean_tables(
+    """
+SELECT branch_id, year, month, opened,
+       CAST(sum(opened) OVER (PARTITION BY branch_id ORDER BY year, month
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative
+FROM (SELECT branch_id, CAST(year(account_created) AS INT) AS year,
+             CAST(month(account_created) AS INT) AS month, count(*) AS opened
+      FROM accounts_clean WHERE account_created IS NOT NULL GROUP BY ALL)
+""",
+    "accounts_clean",
+)
+
+ACCOUNTS_PER_CUSTOMER_SQL = with_clean_tables(
+    """
+SELECT accounts, count(*) AS customers, CAST(count_if(business) AS BIGINT) AS business_holders
+FROM (SELECT customer_id, count(*) AS accounts,
+             bool_or(lower(trim(accounttype)) = 'business') AS business
+      FROM accounts_clean GROUP BY customer_id)
+GROUP BY accounts
+""",
+    "accounts_clean",
+)
+
+ACCOUNTS_UPSERT_SQL = f"""
+SELECT account_id, customer_id, accounttype, branch_id, account_created, last_kyc_updated,
+       balance, account_status
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY kyc_ts DESC NULLS LAST, pos) AS rk
+  FROM (
+    SELECT AccountId AS account_id, CustomerId AS customer_id,
+           coalesce(nullif(AccountType, '?'), 'missing data') AS accounttype,
+           Branch_Id AS branch_id,
+           {ISO_DATE_SQL.format(x="nullif(Account_Created, '?')")} AS account_created,
+           CAST(Last_KYC_Updated AS DATE) AS last_kyc_updated, Last_KYC_Updated AS kyc_ts,
+           Balance AS balance, coalesce(nullif(Account_Status, '?'), 'missing data') AS account_status,
+           pos
+    FROM (SELECT *, row_number() OVER () AS pos FROM accounts_raw)
+    WHERE AccountId IS NOT NULL AND CustomerId IS NOT NULL))
+WHERE rk = 1
+"""
+
+BRANCH_CITY_NORMALIZATION_SQL = with_clean_tables(
+    """
+SELECT canonical, count(DISTINCT bank_city) AS spellings, count(DISTINCT branch_id) AS branches
+FROM (SELECT bank_city, branch_id,
+             CASE WHEN bank_city = 'missing data' THEN bank_city
+                  ELSE lower(nfc_normalize(regexp_replace(trim(bank_city), '\\s+', ' ', 'g'))) END AS canonical
+      FROM branch_clean)
+GROUP BY canonical
+""",
+    "branch_clean",
+)

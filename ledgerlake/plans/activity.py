@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import first_row_per_key
 from ledgerlake.operators.graph import connected_components
-from ledgerlake.operators.ordered import rank_and_running_sum
-from ledgerlake.plans.silver import transactions_recipe
+from ledgerlake.operators.ordered import hour_bucket, magnitude_bucket, rank_and_running_sum
+from ledgerlake.plans.silver import CURRENT_TRANSACTIONS_SQL, transactions_recipe, with_clean_tables
+from ledgerlake.sources.files import drop_position
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -31,20 +32,17 @@ def dated(transactions: DataFrame) -> DataFrame:
 
 
 def transactions_current_state(raw: DataFrame, keep_timestamp: bool = False) -> DataFrame:
-    """One row per transaction id: the latest landed version (greatest
-    ``ingested_at``), ties to the first in stored order.
+    """One row per transaction id among the clean rows: the latest landed
+    version (greatest ``ingested_at``), ties to the first in stored order.
 
     ``keep_timestamp`` keeps the raw transaction timestamp as ``_txn_ts``
     for reports that order by time of day.
     """
     if keep_timestamp:
         raw = raw.withColumn("_txn_ts", F.col("Transaction_Date"))
-    recipe = transactions_recipe(raw)
-    latest = first_row_per_key(
-        recipe.prepared, ["transaction_id"], [F.col("ingested_at").desc_nulls_last()]
-    )
-    recipe.prepared = latest
-    return recipe.clean()
+    passed = transactions_recipe(raw).passed()
+    latest = first_row_per_key(passed, ["transaction_id"], [F.col("ingested_at").desc_nulls_last()])
+    return drop_position(latest)
 
 
 def late_arrival_report(raw: DataFrame) -> DataFrame:
@@ -180,7 +178,7 @@ def running_balance(current: DataFrame) -> DataFrame:
     :func:`transactions_current_state`) carrying the raw timestamp in
     ``_txn_ts``. Credits add, every other type subtracts. The running sum
     is computed by :func:`rank_and_running_sum`, which splits the hot
-    settlement account over several tasks by time range.
+    settlement account over many tasks by hour of the transaction.
     """
     done = current.filter(
         F.col("transaction_date").isNotNull()
@@ -193,6 +191,7 @@ def running_balance(current: DataFrame) -> DataFrame:
         rows,
         ["account_id"],
         [F.col("_txn_ts"), F.col("transaction_id")],
+        hour_bucket(F.col("_txn_ts")),
         value="signed",
         sum_col="running_total",
     )
@@ -214,14 +213,18 @@ def account_medians(transactions: DataFrame) -> DataFrame:
     """Exact median amount per account without gathering an account in one task.
 
     Rows are numbered within each account in amount order by
-    :func:`rank_and_running_sum` (range-partitioned, so the hot account is
-    spread over several tasks); the median is the mean of the one or two
-    middle rows.
+    :func:`rank_and_running_sum` (split by amount magnitude class, so the
+    hot account is spread over many tasks); the median is the mean of the
+    one or two middle rows.
     """
     amounts = transactions.select("account_id", "transaction_id", "amount")
     counts = amounts.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
     ranked = rank_and_running_sum(
-        amounts, ["account_id"], [F.col("amount"), F.col("transaction_id")], rank_col="_r"
+        amounts,
+        ["account_id"],
+        [F.col("amount"), F.col("transaction_id")],
+        magnitude_bucket(F.col("amount")),
+        rank_col="_r",
     )
     middle = ranked.join(counts, "account_id").filter(
         (F.col("_r") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_r") == F.ceil((F.col("_n") + 1) / 2))
@@ -326,3 +329,122 @@ def transfer_network_components(transactions: DataFrame) -> DataFrame:
         .join(volume, "component_id", "left")
         .select("account_id", "component_id", "accounts", "volume")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_TRANSACTION_COLUMNS = (
+    "transaction_id, account_id, transaction_date, amount, transaction_type, channel, "
+    "counterparty_accountid, description, status, ingested_at, year, month"
+)
+
+TRANSACTIONS_UPSERT_SQL = f"SELECT {_TRANSACTION_COLUMNS} FROM ({CURRENT_TRANSACTIONS_SQL})"
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(year(Transaction_Date) AS INT) AS year, CAST(month(Transaction_Date) AS INT) AS month,
+       band, count(*) AS rows, CAST(max(delay) AS DOUBLE) / 3600000000 AS max_delay_hours
+FROM (SELECT Transaction_Date, epoch_us(Ingested_At) - epoch_us(Transaction_Date) AS delay,
+             CASE WHEN epoch_us(Ingested_At) - epoch_us(Transaction_Date) < 0 THEN 'early'
+                  WHEN epoch_us(Ingested_At) - epoch_us(Transaction_Date) < 86400000000 THEN 'on_time'
+                  WHEN epoch_us(Ingested_At) - epoch_us(Transaction_Date) < 30 * 86400000000 THEN 'late'
+                  ELSE 'very_late' END AS band
+      FROM transactions_raw WHERE Transaction_Date IS NOT NULL)
+GROUP BY ALL
+"""
+
+ACCOUNT_MONTHLY_ACTIVITY_SQL = with_clean_tables(
+    """
+SELECT account_id, year, month,
+       coalesce(sum(CASE WHEN lower(trim(transaction_type)) = 'debit' THEN amount END), CAST(0 AS DOUBLE)) AS debits,
+       coalesce(sum(CASE WHEN lower(trim(transaction_type)) = 'credit' THEN amount END), CAST(0 AS DOUBLE)) AS credits,
+       coalesce(sum(CASE WHEN lower(trim(transaction_type)) = 'transfer' THEN amount END), CAST(0 AS DOUBLE)) AS transfers_out,
+       count(*) AS txn_count
+FROM transactions_clean WHERE transaction_date IS NOT NULL GROUP BY ALL
+""",
+    "transactions_clean",
+)
+
+BRANCH_MONTHLY_VOLUME_SQL = with_clean_tables(
+    """
+SELECT a.branch_id, t.year, t.month, count(*) AS txn_count, sum(t.amount) AS total_amount,
+       count(DISTINCT t.account_id) AS active_accounts
+FROM transactions_clean t JOIN accounts_clean a ON t.account_id = a.account_id
+WHERE t.transaction_date IS NOT NULL
+GROUP BY ALL
+""",
+    "transactions_clean",
+    "accounts_clean",
+)
+
+DORMANT_ACCOUNTS_SQL = with_clean_tables(
+    """
+WITH last AS (SELECT account_id, max(transaction_date) AS last_txn_date FROM transactions_clean GROUP BY 1),
+cutoff AS (SELECT max(transaction_date) AS as_of FROM transactions_clean)
+SELECT a.account_id, a.customer_id, a.branch_id, l.last_txn_date,
+       CAST(date_diff('day', l.last_txn_date, cutoff.as_of) AS INT) AS days_idle
+FROM accounts_clean a LEFT JOIN last l ON a.account_id = l.account_id CROSS JOIN cutoff
+WHERE l.last_txn_date IS NULL OR l.last_txn_date < CAST(cutoff.as_of - INTERVAL 365 DAY AS DATE)
+""",
+    "transactions_clean",
+    "accounts_clean",
+)
+
+DUPLICATE_TRANSACTION_REPORT_SQL = """
+SELECT Transaction_Id AS transaction_id, CAST(sum(c) AS BIGINT) AS copies, count(*) AS versions,
+       CASE WHEN count(*) = 1 THEN 'exact' ELSE 'conflicting' END AS kind,
+       min(Ingested_At) AS first_ingested, max(Ingested_At) AS last_ingested
+FROM (SELECT *, count(*) AS c FROM transactions_raw WHERE Transaction_Id IS NOT NULL GROUP BY ALL)
+GROUP BY Transaction_Id HAVING sum(c) > 1
+"""
+
+RUNNING_BALANCE_SQL = f"""
+SELECT transaction_id, account_id, transaction_date, signed,
+       sum(signed) OVER (PARTITION BY account_id ORDER BY txn_ts, transaction_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+FROM (SELECT *, CASE WHEN lower(trim(transaction_type)) = 'credit' THEN amount ELSE -amount END AS signed
+      FROM ({CURRENT_TRANSACTIONS_SQL})
+      WHERE transaction_date IS NOT NULL AND amount IS NOT NULL AND status = 'Completed')
+"""
+
+TOP_ACCOUNTS_PER_BRANCH_SQL = with_clean_tables(
+    """
+SELECT branch_id, CAST(rk AS INT) AS rank, account_id, total_amount
+FROM (SELECT a.branch_id, t.account_id, t.total_amount,
+             row_number() OVER (PARTITION BY a.branch_id ORDER BY t.total_amount DESC NULLS LAST, t.account_id) AS rk
+      FROM (SELECT account_id, sum(amount) AS total_amount FROM transactions_clean GROUP BY 1) t
+      JOIN accounts_clean a ON t.account_id = a.account_id)
+WHERE rk <= 5
+""",
+    "transactions_clean",
+    "accounts_clean",
+)
+
+LARGE_TRANSACTION_ALERTS_SQL = f"""
+WITH cur AS ({CURRENT_TRANSACTIONS_SQL}),
+med AS (SELECT account_id, median(amount) AS median FROM cur WHERE amount IS NOT NULL GROUP BY 1)
+SELECT c.transaction_id, c.account_id, c.amount, m.median, c.amount / m.median AS ratio
+FROM cur c JOIN med m ON c.account_id = m.account_id
+WHERE m.median > 0 AND c.amount > 10 * m.median AND c.amount >= 10000
+"""
+
+TRANSFER_FLOWS_BETWEEN_BRANCHES_SQL = with_clean_tables(
+    """
+SELECT s.branch_id AS from_branch, d.branch_id AS to_branch, count(*) AS transfers,
+       sum(t.amount) AS total_amount
+FROM transactions_clean t
+JOIN accounts_clean s ON t.account_id = s.account_id
+JOIN accounts_clean d ON t.counterparty_accountid = d.account_id
+WHERE lower(trim(t.transaction_type)) = 'transfer' AND t.counterparty_accountid IS NOT NULL
+GROUP BY ALL
+""",
+    "transactions_clean",
+    "accounts_clean",
+)
+
+HEAVY_HITTER_ACCOUNTS_SQL = with_clean_tables(
+    """
+SELECT account_id, count(*) AS rows FROM transactions_clean GROUP BY account_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM transactions_clean)
+""",
+    "transactions_clean",
+)

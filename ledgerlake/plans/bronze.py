@@ -51,3 +51,8 @@ def load_bronze(spark: SparkSession, ws: Workspace, kind: str, path: str, schema
     spec = BRONZE_TABLES[kind]
     df = read_extract(spark, path, spec.sanitize_names, schema)
     return store_table(df, ws, spec.table, spec.comment, {"quality": "bronze"})
+
+
+# Reference SQL (DuckDB dialect): a bronze table holds its extract unchanged.
+
+BRONZE_SQL = {kind: f"SELECT * FROM {spec.table}" for kind, spec in BRONZE_TABLES.items()}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import drop_exact_repeats
 from ledgerlake.operators.ordered import previous_value
+from ledgerlake.plans.silver import with_clean_tables
 
 # Credit bands by lower bound, highest first; anything lower is 'poor'.
 CREDIT_BANDS = [("excellent", 800), ("very_good", 740), ("good", 670), ("fair", 580)]
@@ -54,7 +55,8 @@ def credit_score_changes(credit: DataFrame) -> DataFrame:
         credit.filter(F.col("score_date").isNotNull() & F.col("credit_score").isNotNull())
     ).select("customer_id", "score_date", "credit_score", "bureau")
     order = [F.col("score_date"), F.col("credit_score"), F.col("bureau")]
-    with_prev = previous_value(pulls, ["customer_id"], order, "credit_score", "previous_score")
+    by_month = F.trunc(F.col("score_date"), "month")
+    with_prev = previous_value(pulls, ["customer_id"], order, by_month, "credit_score", "previous_score")
     return with_prev.filter(F.col("previous_score").isNotNull()).select(
         "customer_id",
         "score_date",
@@ -62,3 +64,43 @@ def credit_score_changes(credit: DataFrame) -> DataFrame:
         "previous_score",
         (F.col("credit_score") - F.col("previous_score")).alias("change"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+LATEST_CREDIT_SQL = """
+SELECT customer_id, credit_score, score_date, bureau, pulls FROM (
+  SELECT *, count(*) OVER (PARTITION BY customer_id) AS pulls,
+         row_number() OVER (PARTITION BY customer_id
+                            ORDER BY score_date DESC NULLS LAST, credit_score DESC NULLS LAST,
+                                     bureau DESC NULLS LAST) AS rk
+  FROM credit_clean)
+WHERE rk = 1
+"""
+
+LATEST_CREDIT_SCORE_SQL = with_clean_tables(LATEST_CREDIT_SQL, "credit_clean")
+
+CREDIT_SCORE_BANDS_SQL = with_clean_tables(
+    f"""
+WITH latest AS ({LATEST_CREDIT_SQL})
+SELECT CASE WHEN credit_score IS NULL THEN 'unknown' WHEN credit_score >= 800 THEN 'excellent'
+            WHEN credit_score >= 740 THEN 'very_good' WHEN credit_score >= 670 THEN 'good'
+            WHEN credit_score >= 580 THEN 'fair' ELSE 'poor' END AS band,
+       count(*) AS customers
+FROM latest GROUP BY 1
+""",
+    "credit_clean",
+)
+
+CREDIT_SCORE_CHANGES_SQL = with_clean_tables(
+    """
+SELECT customer_id, score_date, credit_score, previous_score, credit_score - previous_score AS change
+FROM (
+  SELECT customer_id, score_date, credit_score,
+         lag(credit_score) OVER (PARTITION BY customer_id ORDER BY score_date, credit_score, bureau) AS previous_score
+  FROM (SELECT DISTINCT customer_id, credit_score, score_date, bureau FROM credit_clean
+        WHERE score_date IS NOT NULL AND credit_score IS NOT NULL))
+WHERE previous_score IS NOT NULL
+""",
+    "credit_clean",
+)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import whole_years_between
 from ledgerlake.operators.graph import connected_components
-from ledgerlake.plans.credit import latest_credit_score
-from ledgerlake.plans.silver import MISSING_TEXT
+from ledgerlake.plans.credit import LATEST_CREDIT_SQL, latest_credit_score
+from ledgerlake.plans.silver import MISSING_TEXT, with_clean_tables
 
 # Age bands by lower bound in whole years, highest first.
 AGE_BANDS = [("60_plus", 60), ("40_59", 40), ("25_39", 25), ("under_25", 0)]
@@ -151,3 +151,63 @@ def customer_identity_clusters(raw_customers: DataFrame) -> DataFrame:
     )
     sizes = placed.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
     return placed.join(sizes, "cluster_id").select("customer_id", "cluster_id", "size")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+CUSTOMER_AGE_BANDS_SQL = with_clean_tables(
+    """
+SELECT lower(trim(city)) AS city,
+       CASE WHEN dob IS NULL OR age < 0 THEN 'unknown' WHEN age >= 60 THEN '60_plus'
+            WHEN age >= 40 THEN '40_59' WHEN age >= 25 THEN '25_39' ELSE 'under_25' END AS band,
+       count(*) AS customers
+FROM (SELECT *, 2025 - year(dob)
+                - CASE WHEN month(dob) > 1 OR (month(dob) = 1 AND day(dob) > 1) THEN 1 ELSE 0 END AS age
+      FROM customers_clean)
+GROUP BY ALL
+""",
+    "customers_clean",
+)
+
+CONTACT_QUALITY_REPORT_SQL = with_clean_tables(
+    """
+SELECT customer_id, digits,
+       CASE WHEN lower(customer_phone) = 'missing data' THEN 'missing'
+            WHEN length(digits) = 10 THEN 'valid'
+            WHEN length(digits) = 11 AND digits LIKE '1%' THEN 'valid_with_prefix'
+            ELSE 'invalid' END AS phone_status,
+       CASE WHEN lower(email) = 'missing data' THEN 'missing'
+            WHEN regexp_full_match(trim(email), '[^@\\s]+@[^@\\s]*\\.[^@\\s]*') THEN 'valid'
+            ELSE 'invalid' END AS email_status
+FROM (SELECT *, regexp_replace(customer_phone, '[^0-9]', '', 'g') AS digits FROM customers_clean)
+""",
+    "customers_clean",
+)
+
+CUSTOMER_PROFILE_SQL = with_clean_tables(
+    f"""
+WITH acc AS (SELECT customer_id, count(*) AS accounts, sum(balance) AS total_balance
+             FROM accounts_clean GROUP BY 1),
+lo AS (SELECT customer_id, count(*) AS loans, sum(current_loan_amount) AS total_loan
+       FROM loans_clean GROUP BY 1),
+sc AS ({LATEST_CREDIT_SQL}),
+tx AS (SELECT a.customer_id, count(*) AS transactions
+       FROM transactions_clean t JOIN accounts_clean a ON t.account_id = a.account_id GROUP BY 1)
+SELECT c.customer_id, CAST(coalesce(acc.accounts, 0) AS BIGINT) AS accounts,
+       CAST(acc.total_balance AS DOUBLE) AS total_balance,
+       CAST(coalesce(lo.loans, 0) AS BIGINT) AS loans,
+       CAST(coalesce(lo.total_loan, 0) AS BIGINT) AS total_loan,
+       CAST(sc.credit_score AS DOUBLE) AS latest_score,
+       CAST(coalesce(tx.transactions, 0) AS BIGINT) AS transactions
+FROM customers_clean c
+LEFT JOIN acc ON c.customer_id = acc.customer_id
+LEFT JOIN lo ON c.customer_id = lo.customer_id
+LEFT JOIN sc ON c.customer_id = sc.customer_id
+LEFT JOIN tx ON c.customer_id = tx.customer_id
+""",
+    "customers_clean",
+    "accounts_clean",
+    "loans_clean",
+    "credit_clean",
+    "transactions_clean",
+)

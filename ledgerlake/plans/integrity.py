@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.plans.silver import with_clean_tables
+
 
 def orphans(referring: DataFrame, ref_col: str, referenced: DataFrame, key_col: str, check: str) -> DataFrame:
     """``(check, rows, distinct_keys)`` for references that point to no row.
@@ -41,3 +43,31 @@ def orphan_references(
         orphans(credit, "customer_id", customers, "customer_id", "credit_customer"),
     ]
     return reduce(DataFrame.unionByName, checks)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_ORPHANS = """
+SELECT '{check}' AS "check", CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_keys
+FROM (SELECT {ref} AS ref, count(*) AS n FROM {referring} GROUP BY 1) r
+WHERE NOT EXISTS (SELECT 1 FROM {referenced} k WHERE k.{key} = r.ref)
+"""
+
+ORPHAN_REFERENCES_SQL = with_clean_tables(
+    "\nUNION ALL\n".join(
+        _ORPHANS.format(check=c, ref=r, referring=a, referenced=b, key=k)
+        for c, a, r, b, k in [
+            ("transaction_account", "transactions_clean", "account_id", "accounts_clean", "account_id"),
+            ("account_customer", "accounts_clean", "customer_id", "customers_clean", "customer_id"),
+            ("account_branch", "accounts_clean", "branch_id", "branch_clean", "branch_id"),
+            ("loan_customer", "loans_clean", "customer_id", "customers_clean", "customer_id"),
+            ("credit_customer", "credit_clean", "customer_id", "customers_clean", "customer_id"),
+        ]
+    ),
+    "transactions_clean",
+    "accounts_clean",
+    "customers_clean",
+    "branch_clean",
+    "loans_clean",
+    "credit_clean",
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import drop_exact_repeats
-from ledgerlake.plans.silver import SENTINEL_AMOUNT
+from ledgerlake.plans.silver import SENTINEL_AMOUNT, with_clean_tables
 
 # Debt-to-income bands by upper bound (exclusive); anything higher is 'high'.
 DTI_BANDS = [("low", 0.2), ("medium", 0.4)]
@@ -114,3 +114,60 @@ def loan_audit_sample(loans: DataFrame, per_stratum: int = 50, seed: int = 17) -
         "loan_status",
         "stratum_rows",
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+LOAN_STATUS_BY_PURPOSE_SQL = with_clean_tables(
+    """
+SELECT purpose, term, count(*) AS loans,
+       CAST(count_if(loan_status = 'Charged Off') AS BIGINT) AS charged_off,
+       CAST(count_if(loan_status = 'Charged Off') AS DOUBLE) / count(*) AS rate
+FROM (SELECT DISTINCT * FROM loans_clean) GROUP BY purpose, term
+""",
+    "loans_clean",
+)
+
+BRANCH_LOAN_EXPOSURE_SQL = with_clean_tables(
+    """
+WITH known AS (SELECT DISTINCT * FROM loans_clean
+               WHERE current_loan_amount <> 99999999 AND customer_id <> 0),
+per_customer AS (SELECT customer_id, count(*) AS loans, sum(current_loan_amount) AS amount
+                 FROM known GROUP BY customer_id),
+home AS (SELECT customer_id, branch_id FROM (
+           SELECT customer_id, branch_id,
+                  row_number() OVER (PARTITION BY customer_id
+                                     ORDER BY account_created NULLS LAST, account_id) AS rk
+           FROM accounts_clean) WHERE rk = 1)
+SELECT h.branch_id, count(*) AS customers, CAST(sum(p.loans) AS BIGINT) AS loans,
+       CAST(sum(p.amount) AS BIGINT) AS total_amount
+FROM per_customer p LEFT JOIN home h ON p.customer_id = h.customer_id
+GROUP BY h.branch_id
+""",
+    "loans_clean",
+    "accounts_clean",
+)
+
+DEBT_TO_INCOME_SQL = with_clean_tables(
+    """
+SELECT customer_id, monthly_debt, annual_income, monthly_debt * 12 / annual_income AS dti,
+       CASE WHEN monthly_debt * 12 / annual_income IS NULL THEN NULL
+            WHEN monthly_debt * 12 / annual_income < 0.2 THEN 'low'
+            WHEN monthly_debt * 12 / annual_income < 0.4 THEN 'medium' ELSE 'high' END AS band
+FROM (SELECT customer_id, CAST(sum(monthly_debt) AS DOUBLE) AS monthly_debt,
+             CAST(max(CASE WHEN annual_income <> 0 THEN annual_income END) AS DOUBLE) AS annual_income
+      FROM (SELECT DISTINCT * FROM loans_clean WHERE customer_id <> 0) GROUP BY customer_id)
+""",
+    "loans_clean",
+)
+
+LOAN_TREND_BY_HOME_OWNERSHIP_SQL = with_clean_tables(
+    """
+SELECT CAST(year(loan_sanctioned_date) AS INT) AS year, CAST(month(loan_sanctioned_date) AS INT) AS month,
+       home_ownership, purpose, count(*) AS loans, CAST(sum(current_loan_amount) AS BIGINT) AS total_amount
+FROM loans_clean
+WHERE current_loan_amount <> 99999999 AND loan_sanctioned_date IS NOT NULL
+GROUP BY ALL
+""",
+    "loans_clean",
+)

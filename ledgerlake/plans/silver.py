@@ -56,19 +56,26 @@ class Recipe:
         """The rows the rules are counted on (nothing dropped yet)."""
         return drop_position(self.prepared)
 
+    def passed(self) -> DataFrame:
+        """The rows passing every ``drop`` rule, stored position kept."""
+        return expect_or_drop(self.prepared, self.rules)
 
-def accounts_recipe(raw: DataFrame, order_by: list | None = None) -> Recipe:
+
+def accounts_recipe(raw: DataFrame, dedup: bool = True) -> Recipe:
     """One row per account: the first raw row of each account_id in stored order.
 
-    ``order_by`` (columns of the lower-cased raw rows) picks another
-    survivor, e.g. the latest KYC update; stored order breaks ties.
+    ``dedup=False`` keeps every raw row, for callers that choose the
+    surviving version themselves.
     """
     df = (
         raw.transform(lowercase_column_names)
         .transform(placeholder_to_null)
         .transform(rename_keys, {"customerid": "customer_id", "accountid": "account_id"})
-        .transform(first_row_per_key, ["account_id"], order_by)
-        .transform(fill_strings, MISSING_TEXT)
+    )
+    if dedup:
+        df = df.transform(first_row_per_key, ["account_id"])
+    df = (
+        df.transform(fill_strings, MISSING_TEXT)
         .transform(normalize_date_column, "last_kyc_updated")
         .transform(normalize_date_column, "account_created")
     )
@@ -331,4 +338,29 @@ def with_clean_tables(query: str, *tables: str, repaired: bool = False) -> str:
         defs["loans_clean"] = LOANS_CLEAN_REPAIRED_SQL
         defs["credit_clean"] = CREDIT_CLEAN_REPAIRED_SQL
     ctes = ",\n".join(f"{t} AS ({defs[t]})" for t in tables)
-    return f"WITH {ctes}\n{query}"
+    body = query.strip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
+
+# Clean transactions reduced to the latest landed version per id (greatest
+# Ingested_At, then stored order), keeping the raw timestamp as txn_ts.
+CURRENT_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, account_id, transaction_date, amount, transaction_type, channel,
+       counterparty_accountid, description, status, ingested_at, year, month, txn_ts
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC NULLS LAST, pos) AS rk
+  FROM (
+    SELECT Transaction_Id AS transaction_id, AccountId AS account_id,
+           CAST(Transaction_Date AS DATE) AS transaction_date, Amount AS amount,
+           coalesce(Transaction_Type, {MISSING}) AS transaction_type,
+           coalesce(Channel, {MISSING}) AS channel,
+           Counterparty_AccountId AS counterparty_accountid,
+           coalesce(Description, {MISSING}) AS description,
+           coalesce(Status, {MISSING}) AS status, Ingested_At AS ingested_at,
+           CAST(year(Transaction_Date) AS INT) AS year, CAST(month(Transaction_Date) AS INT) AS month,
+           Transaction_Date AS txn_ts, pos
+    FROM (SELECT *, row_number() OVER () AS pos FROM transactions_raw)
+    WHERE Transaction_Id IS NOT NULL AND AccountId IS NOT NULL))
+WHERE rk = 1
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ledgerlake.plans.silver import transactions_recipe
+from ledgerlake.plans.silver import transactions_recipe, with_clean_tables
 from ledgerlake.sinks.tables import (
     append_merge_schema,
     compacted_write,
@@ -120,3 +120,23 @@ def incremental_transactions_load(
         return spark.read.parquet(table).select(*columns)
     except AnalysisException:
         return transactions_recipe(raw.filter(F.lit(False))).clean()
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+TRANSACTIONS_PARTITIONED_WRITE_SQL = with_clean_tables(
+    "SELECT year, month, count(*) AS row_count FROM transactions_clean GROUP BY ALL",
+    "transactions_clean",
+)
+
+SCHEMA_EVOLVING_APPEND_SQL = with_clean_tables(
+    """
+SELECT loan_id, customer_id, loan_status, current_loan_amount, term,
+       CASE WHEN late THEN annual_income END AS annual_income, years_in_current_job, home_ownership,
+       purpose, monthly_debt, years_of_credit_history,
+       CASE WHEN late THEN months_since_last_delinquent END AS months_since_last_delinquent,
+       number_of_open_accounts, current_credit_balance, loan_sanctioned_date
+FROM (SELECT *, coalesce(loan_sanctioned_date >= DATE '2022-01-01', false) AS late FROM loans_clean)
+""",
+    "loans_clean",
+)

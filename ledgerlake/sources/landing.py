@@ -125,3 +125,25 @@ def manifest_reconcile(listings: DataFrame, source: str = "landing", target: str
 def reconcile_summary(reconciled: DataFrame) -> DataFrame:
     """Paths per status."""
     return reconciled.groupBy("status").agg(F.count(F.lit(1)).alias("files"))
+
+
+# Reference SQL (DuckDB dialect) over the landing tables, used by the tests.
+
+LANDING_MANIFEST_SQL = """
+SELECT path, string_split(path, '/')[-1] AS name, length AS size,
+       CAST(modificationTime AS TIMESTAMP) AS modified
+FROM landed_archives
+"""
+
+LANDING_RECONCILE_SQL = """
+WITH sides AS (SELECT DISTINCT path, size, listing = 'landing' AS src FROM file_listings
+               WHERE listing IN ('landing', 'uploaded')),
+per_size AS (SELECT path, size, bool_or(src) AS in_src, bool_or(NOT src) AS in_dst
+             FROM sides GROUP BY path, size)
+SELECT path,
+       CASE WHEN NOT bool_or(in_dst) THEN 'missing' WHEN NOT bool_or(in_src) THEN 'unexpected'
+            WHEN count_if(in_src <> in_dst) = 0 THEN 'matched' ELSE 'different' END AS status,
+       max(CASE WHEN in_src THEN size END) AS landed_size,
+       max(CASE WHEN in_dst THEN size END) AS uploaded_size
+FROM per_size GROUP BY path
+"""

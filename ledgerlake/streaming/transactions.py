@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from ledgerlake.plans.silver import transactions_recipe
+from ledgerlake.plans.silver import TRANSACTIONS_CLEAN_SQL, transactions_recipe
 
 
 def landing_stream(
@@ -105,3 +105,15 @@ def branch_daily_totals(
         )
     )
     _run(totals, sink, checkpoint)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests: the
+# first landed copy of each clean transaction (ties go to stored order).
+
+FIRST_LANDED_COPY_SQL = f"""
+SELECT transaction_id, account_id, transaction_date, amount, transaction_type, channel,
+       counterparty_accountid, description, status, ingested_at, year, month
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at, pos) AS rk
+      FROM (SELECT *, row_number() OVER () AS pos FROM ({TRANSACTIONS_CLEAN_SQL})))
+WHERE rk = 1
+"""

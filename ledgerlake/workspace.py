@@ -15,6 +15,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from ledgerlake import __version__
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -44,9 +46,11 @@ def shared_root(spark: SparkSession) -> str:
 class Workspace:
     """Paths of one pipeline's stored tables, progress logs and models.
 
-    A workspace is keyed by the landing folder it loads, so two landing
-    folders never share tables or streaming progress, while reruns over
-    the same landing folder find (and replace or resume) their own state.
+    A workspace is keyed by the landing folder it loads and the library
+    version, so two landing folders never share tables or streaming
+    progress, while reruns over the same landing folder find (and replace
+    or resume) their own state. A new library version starts new state
+    rather than merging into tables written under different rules.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, database: str = "banking"):
@@ -54,7 +58,7 @@ class Workspace:
         self.landing_dir = landing_dir.rstrip("/")
         self.database = database
         key = hashlib.sha1(self.landing_dir.encode("utf-8")).hexdigest()[:12]
-        self.root = posixpath.join(shared_root(spark), "ledgerlake", key)
+        self.root = posixpath.join(shared_root(spark), "ledgerlake", f"v{__version__}", key)
 
     def path(self, *parts: str) -> str:
         return posixpath.join(self.root, *parts)
