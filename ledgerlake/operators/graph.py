@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.workspace import shared_root
+
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -51,6 +53,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     are undirected; self-loops and NULL ends are ignored (a node seen only
     in a self-loop gets no row, callers add such nodes as singletons).
     """
+    shared_root(edges.sparkSession)
     e = _symmetric(
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
             F.col("a").isNotNull() & F.col("b").isNotNull()
