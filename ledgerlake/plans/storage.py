@@ -73,6 +73,27 @@ def _finished_batches(spark: SparkSession, progress: str) -> set[str]:
         return set()
 
 
+def with_load_batch(raw: DataFrame, unit: str = "year") -> DataFrame:
+    """Tag raw transactions with their landing batch: ``Ingested_At`` truncated to ``unit``."""
+    key = F.date_format(F.date_trunc(unit, F.col("Ingested_At")), "yyyy-MM-dd HH:mm:ss")
+    return raw.withColumn(BATCH, key)
+
+
+def write_batch(keyed: DataFrame, batch: str, table: str) -> None:
+    """Clean one landing batch and write it as its own partition of ``table``.
+
+    Dynamic partition overwrite replaces only this batch's partition, so
+    writing a batch again leaves one copy of its rows.
+    """
+    rows = transactions_recipe(keyed.filter(F.col(BATCH) == batch)).clean()
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(table)
+    )
+
+
 def incremental_transactions_load(
     ws: Workspace, raw: DataFrame, unit: str = "year", stop_after: int | None = None
 ) -> DataFrame:
@@ -93,8 +114,7 @@ def incremental_transactions_load(
     spark = raw.sparkSession
     table = ws.table_path("transactions_incremental")
     progress = ws.progress_path("transactions_incremental")
-    key = F.date_format(F.date_trunc(unit, F.col("Ingested_At")), "yyyy-MM-dd HH:mm:ss")
-    keyed = raw.withColumn(BATCH, key)
+    keyed = with_load_batch(raw, unit)
     batches = [r[0] for r in keyed.select(BATCH).distinct().orderBy(BATCH).collect()]
     done = _finished_batches(spark, progress)
     loaded = 0
@@ -103,13 +123,7 @@ def incremental_transactions_load(
             continue
         if stop_after is not None and loaded >= stop_after:
             break
-        rows = transactions_recipe(keyed.filter(F.col(BATCH) == batch)).clean()
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(table)
-        )
+        write_batch(keyed, batch, table)
         spark.createDataFrame(
             [(batch, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "batch string, finished_at timestamp_ntz",
