@@ -541,3 +541,14 @@ def customer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
 def transaction_anomaly_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
     raw = LandingTables(spark, landing_dir).transactions.withColumn("_txn_ts", F.col("Transaction_Date"))
     return models.transaction_anomaly_scores(silver.silver_transactions(raw))
+
+
+def archive_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Archives that could not be read and members with unsafe names, with the reason."""
+    expanded = landing.expand_archives(LandingTables(spark, landing_dir).landed_archives)
+    return landing.quarantine(expanded)
+
+
+def landing_reconcile_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed and uploaded paths per reconcile status."""
+    return landing.reconcile_summary(landing_reconcile(spark, landing_dir))

@@ -147,3 +147,5 @@ SELECT path,
        max(CASE WHEN in_dst THEN size END) AS uploaded_size
 FROM per_size GROUP BY path
 """
+
+LANDING_RECONCILE_SUMMARY_SQL = f"SELECT status, count(*) AS files FROM ({LANDING_RECONCILE_SQL}) GROUP BY status"
