@@ -495,7 +495,7 @@ def branch_daily_totals_stream(spark: SparkSession, landing_dir: str) -> DataFra
     stream = _transactions_stream(spark, landing_dir)
     streams.branch_daily_totals(
         stream,
-        Clean(spark, landing_dir).accounts(),
+        silver_accounts(spark, landing_dir),
         ws.table_path("branch_daily_totals"),
         ws.progress_path("branch_daily_totals"),
     )

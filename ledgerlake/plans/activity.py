@@ -115,10 +115,12 @@ def branch_monthly_volume(transactions: DataFrame, accounts: DataFrame) -> DataF
 def approx_active_accounts(transactions: DataFrame, accounts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct active accounts per branch and month (HyperLogLog++).
 
-    The sketch is merged across tasks, so memory per group stays a few
-    kilobytes whatever the number of accounts.
+    Transactions are first reduced to distinct (account, month) pairs (a
+    partial aggregate, so the join sees one row per active account-month,
+    not every transaction); the sketch is then merged across tasks, so
+    memory per group stays a few kilobytes whatever the number of accounts.
     """
-    active = dated(transactions).select("account_id", "year", "month")
+    active = dated(transactions).select("account_id", "year", "month").distinct()
     joined = active.join(accounts.select("account_id", "branch_id"), "account_id")
     return joined.groupBy("branch_id", "year", "month").agg(
         F.approx_count_distinct("account_id", rsd).alias("active_accounts")

@@ -36,6 +36,10 @@ def store_table(
     spark = df.sparkSession
     ws.ensure_database()
     qualified = ws.qualified(name)
+    if partition_by:
+        # Group rows of a partition value into few, evenly sized tasks (and so few files);
+        # adaptive execution splits a value too large for one task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet").option("path", ws.table_path(name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -53,12 +57,12 @@ def store_table(
 def partitioned_write(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite a path-based table partitioned by ``partition_by``.
 
-    Rows are first shuffled on the partition columns so that each
-    partition directory is written by few tasks (few files), and AQE
-    splits a partition that is too large for one task.
+    A ``rebalance`` on the partition columns makes each partition
+    directory come from few tasks (few files), while adaptive execution
+    splits a partition value too large for one task (a hot month).
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -91,7 +91,8 @@ def branch_daily_totals(
     A day closes when the watermark (the latest transaction date seen
     minus ``lateness``) passes it; rows arriving later than that are
     dropped from the totals by design. Branches come from a stream-static
-    join with the clean accounts.
+    join with the clean accounts; pass the stored clean table, so each
+    micro-batch reads it rather than recomputing the deduplication.
     """
     clean = transactions_recipe(stream).clean().filter(F.col("transaction_date").isNotNull())
     events = clean.withColumn("day_start", F.col("transaction_date").cast("timestamp"))
