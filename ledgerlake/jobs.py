@@ -254,7 +254,8 @@ def landing_reconcile(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def archive_expand(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Expand the landed archives once into a stored table (members and
-    quarantined problems), then return the members."""
+    quarantined problems), write every safe member out as a landing file
+    under the workspace, and return the members."""
     ws = Workspace(spark, landing_dir)
     expanded = landing.expand_archives(LandingTables(spark, landing_dir).landed_archives)
     stored = store_table(
@@ -264,7 +265,19 @@ def archive_expand(spark: SparkSession, landing_dir: str) -> DataFrame:
         "Members of the landed ZIP archives; rows with a problem are quarantined",
         {"quality": "bronze"},
     )
-    return landing.archive_members(stored)
+    members = landing.archive_members(stored)
+    store_table(
+        landing.write_member_files(members, _file_uri(ws.path("expanded"))),
+        ws,
+        "archive_member_files",
+        "Landing files written from the archive members",
+        {"quality": "bronze"},
+    )
+    return members
+
+
+def _file_uri(path: str) -> str:
+    return path if "://" in path or path.startswith("file:") else f"file://{path}"
 
 
 # Accounts ----------------------------------------------------------------------

@@ -57,7 +57,7 @@ def _expand_one(path: str, content: bytes) -> list[tuple]:
                 data = zf.read(info)
                 rows.append((path, info.filename, len(data), data, None))
         return rows
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError) as exc:
+    except Exception as exc:  # any failure to read the archive quarantines all of it
         return [(path, None, None, None, f"{UNREADABLE}: {type(exc).__name__}")]
 
 
@@ -85,6 +85,55 @@ def expand_archives(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(_expand_batches, EXPANDED_SCHEMA)
 
 
+MEMBER_FILES_SCHEMA = "archive string, member string, size bigint, file string"
+
+
+def member_file_path(target: str, archive: str, member: str) -> str:
+    """Where a member lands: ``<target>/<archive file name>/<member path>``.
+
+    Members are already checked to be relative without '..' segments, so
+    the path stays inside ``target``; two archives with the same file name
+    in different folders are told apart by a short hash of the archive path.
+    """
+    import hashlib
+
+    stem = posixpath.basename(archive.rstrip("/")) or "archive"
+    tag = hashlib.sha1(archive.encode("utf-8")).hexdigest()[:8]
+    return posixpath.join(target.rstrip("/"), f"{stem}-{tag}", member)
+
+
+def _write_batches(target: str):
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(target)
+        for batch in batches:
+            out = []
+            for archive, member, content in zip(batch["archive"], batch["member"], batch["content"]):
+                uri_path = member_file_path(root, archive, member)
+                filesystem.create_dir(posixpath.dirname(uri_path), recursive=True)
+                data = bytes(content) if content is not None else b""
+                with filesystem.open_output_stream(uri_path) as f:
+                    f.write(data)
+                out.append((archive, member, len(data), member_file_path(target, archive, member)))
+            yield pd.DataFrame(out, columns=["archive", "member", "size", "file"])
+
+    return write
+
+
+def write_member_files(members: DataFrame, target: str) -> DataFrame:
+    """Write each member as a file under ``target`` (a URI on shared storage).
+
+    Executors write through ``pyarrow.fs``, which speaks local paths, HDFS
+    and object stores; rewriting a member replaces its file, so a rerun or
+    a retried task leaves one copy. The files are then ordinary landing
+    files for :func:`ledgerlake.sources.files.extract_scan`.
+    """
+    return members.select("archive", "member", "content").mapInPandas(
+        _write_batches(target), MEMBER_FILES_SCHEMA
+    )
+
+
 def archive_members(expanded: DataFrame) -> DataFrame:
     return expanded.filter(F.col("problem").isNull()).select("archive", "member", "size", "content")
 

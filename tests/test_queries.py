@@ -206,3 +206,16 @@ def test_branch_daily_totals_equal_batch_totals_for_closed_days(spark):
             assert s == pytest.approx(want[key][1], rel=1e-9, abs=1e-6)
     closed = {k for k in want if (last_day - k[0]).days > 3}
     assert closed <= set(got)
+
+
+def test_archive_members_become_loadable_files(spark):
+    landing = data_dir("sf0.01")
+    members = jobs.archive_expand(spark, landing).count()
+    ws = jobs.Workspace(spark, landing)
+    files = spark.table(ws.qualified("archive_member_files")).collect()
+    assert len(files) == members
+    csv = next(r for r in files if r.member.endswith(".csv") and r.size > 0)
+    loaded = spark.read.option("header", True).csv(csv.file)
+    assert loaded.count() >= 0 and loaded.columns
+    raw = spark.read.format("binaryFile").load(csv.file).first()
+    assert raw.length == csv.size
