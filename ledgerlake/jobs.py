@@ -499,8 +499,10 @@ def transactions_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFra
 def transactions_stream_dedup(spark: SparkSession, landing_dir: str) -> DataFrame:
     ws = Workspace(spark, landing_dir)
     stream = _transactions_stream(spark, landing_dir)
-    streams.dedup(stream, ws.table_path("transactions_first_copy"), ws.progress_path("transactions_first_copy"))
-    return _stream_output(spark, ws, "transactions_first_copy", Clean(spark, landing_dir).transactions().columns)
+    log = ws.table_path("transactions_first_copy_log")
+    streams.dedup(stream, log, ws.progress_path("transactions_first_copy"))
+    schema = Clean(spark, landing_dir).transactions().schema
+    return streams.first_copies(spark, log, schema).select(*schema.fieldNames())
 
 
 def branch_daily_totals_stream(spark: SparkSession, landing_dir: str) -> DataFrame:

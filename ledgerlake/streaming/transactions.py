@@ -12,13 +12,10 @@ time trigger.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.plans.silver import TRANSACTIONS_CLEAN_SQL, transactions_recipe
 
@@ -50,37 +47,62 @@ def _run(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | No
 
 
 def ingest(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Clean every arriving row and append it to the clean table at ``sink``."""
-    clean = transactions_recipe(stream).clean()
+    """Clean every arriving row and append it to the clean table at ``sink``.
+
+    Rows are grouped by (year, month) before the partitioned sink, so each
+    micro-batch writes one file per partition it touches rather than one
+    per task and partition.
+    """
+    clean = transactions_recipe(stream).clean().repartition("year", "month")
     _run(clean, sink, checkpoint, ["year", "month"])
 
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    state.update((True,))
-    yield rows.loc[[rows["ingested_at"].idxmin()]]
+def dedup(stream: DataFrame, log: str, checkpoint: str) -> None:
+    """Keep, per transaction id, the copy landed first; record changes in ``log``.
+
+    A streaming aggregation keeps one state entry per id holding the
+    earliest-landed row seen so far (``min_by`` on ``ingested_at``), in
+    the state store, partitioned by id across the cluster and restored
+    from the checkpoint after a restart. In update mode each micro-batch
+    emits only the ids it touched, and they are appended to ``log``.
+    :func:`first_copies` reads the table back as the per-id minimum over
+    the log, so the answer does not depend on how rows are split into
+    micro-batches or ordered within one, and a replayed micro-batch adds
+    nothing new. Everything runs in the JVM.
+    """
+    clean = transactions_recipe(stream).clean()
+    firsts = clean.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*clean.columns), F.col("ingested_at")).alias("first")
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.select("first.*").write.mode("append").parquet(log)
+
+    (
+        firsts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
 
 
-def dedup(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append each transaction id once: the copy landed first.
+def first_copies(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
+    """The first landed copy of each transaction id, from the dedup log.
 
-    The state store keeps one flag per seen id (keyed and partitioned by
-    id, so it spreads over the cluster and is restored from the
-    checkpoint after a restart). Within one micro-batch the copy with the
-    least ``ingested_at`` wins; across micro-batches the earlier batch
-    wins, since files land in ingestion order.
+    Before any micro-batch has written to the log the table is empty.
     """
-    clean = transactions_recipe(stream).clean()
-    firsts = clean.groupBy("transaction_id").applyInPandasWithState(
-        _first_copy,
-        outputStructType=clean.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    columns = schema.fieldNames()
+    try:
+        rows = spark.read.parquet(log)
+    except AnalysisException:
+        rows = spark.createDataFrame([], schema)
+    return (
+        rows.groupBy("transaction_id")
+        .agg(F.min_by(F.struct(*columns), F.col("ingested_at")).alias("first"))
+        .select("first.*")
     )
-    _run(firsts, sink, checkpoint)
 
 
 def branch_daily_totals(

@@ -70,11 +70,27 @@ CASES = {
 }
 
 
+# Among copies landed at the same instant, any one may be kept; the odd tables hold
+# such ties with different contents, so there only the chosen instants must match.
+AMBIGUOUS_ON_ODD = {"transactions_stream_dedup"}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, name, scale):
+    if scale == "odd" and name in AMBIGUOUS_ON_ODD:
+        pytest.skip("ties allow several answers; see test_first_copies_on_odd_rows")
     landing_dir = data_dir(scale)
     df = getattr(jobs, name)(spark, landing_dir)
     got = spark_rows(df)
     want = duck_rows(landing_dir, CASES[name])
     assert_same_rows(got, want)
+
+
+def test_first_copies_on_odd_rows(spark):
+    landing_dir = data_dir("odd")
+    got = spark_rows(jobs.transactions_stream_dedup(spark, landing_dir))
+    want = duck_rows(landing_dir, streams.FIRST_LANDED_COPY_SQL)
+    assert sorted((r[0], r[9]) for r in got) == sorted((r[0], r[9]) for r in want)
+    clean = {tuple(r) for r in duck_rows(landing_dir, silver.TRANSACTIONS_CLEAN_SQL)}
+    assert all(tuple(r) in clean for r in got)
