@@ -49,14 +49,40 @@ def odd() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
-def duck_rows(landing_dir: str, sql: str) -> list[tuple]:
+def duck_connection(landing_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in RAW_TABLES:
         path = os.path.join(landing_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
+    return con
+
+
+def duck_rows(landing_dir: str, sql: str) -> list[tuple]:
+    return [tuple(r) for r in duck_connection(landing_dir).execute(sql).fetchall()]
+
+
+# DuckDB result type -> Spark simple type name.
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "BOOLEAN": "boolean",
+    "BLOB": "binary",
+}
+
+
+def duck_schema(landing_dir: str, sql: str) -> list[tuple[str, str]]:
+    rel = duck_connection(landing_dir).sql(sql)
+    return [(name, DUCK_TO_SPARK.get(str(t), str(t))) for name, t in zip(rel.columns, rel.types)]
+
+
+def spark_schema(df) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
 
 def _norm(v):

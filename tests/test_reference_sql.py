@@ -19,7 +19,7 @@ from ledgerlake.plans import (
 from ledgerlake.sources import landing
 from ledgerlake.streaming import transactions as streams
 from ledgerlake.plans import silver
-from tests.conftest import assert_same_rows, data_dir, duck_rows, spark_rows
+from tests.conftest import assert_same_rows, data_dir, duck_rows, duck_schema, spark_rows, spark_schema
 
 CASES = {
     "bronze_accounts": bronze.BRONZE_SQL["accounts"],
@@ -82,6 +82,7 @@ def test_query_matches_reference_sql(spark, name, scale):
         pytest.skip("ties allow several answers; see test_first_copies_on_odd_rows")
     landing_dir = data_dir(scale)
     df = getattr(jobs, name)(spark, landing_dir)
+    assert spark_schema(df) == duck_schema(landing_dir, CASES[name])
     got = spark_rows(df)
     want = duck_rows(landing_dir, CASES[name])
     assert_same_rows(got, want)

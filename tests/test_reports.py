@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlake import jobs
 from ledgerlake.plans import reports, silver
-from tests.conftest import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import assert_same_rows, duck_rows, duck_schema, spark_rows, spark_schema
 
 CASES = {
     "account_types_by_branch": reports.ACCOUNT_TYPES_BY_BRANCH_SQL,
@@ -32,7 +32,9 @@ def test_report_matches_reference_sql(spark, name, scale):
     from tests.conftest import data_dir
 
     landing = data_dir(scale) if scale != "odd" else data_dir("odd")
-    got = spark_rows(getattr(jobs, name)(spark, landing))
+    df = getattr(jobs, name)(spark, landing)
+    assert spark_schema(df) == duck_schema(landing, CASES[name])
+    got = spark_rows(df)
     want = duck_rows(landing, CASES[name])
     assert_same_rows(got, want, ordered=name.startswith("monthly_loan_trend"))
 
@@ -47,7 +49,9 @@ def test_clean_tables_match_reference_sql(spark, sf001, table):
         "loans_clean": jobs.silver_loans,
         "credit_clean": jobs.silver_credit,
     }[table]
-    got = spark_rows(job(spark, sf001))
+    df = job(spark, sf001)
+    assert spark_schema(df) == duck_schema(sf001, silver.CLEAN_TABLES_SQL[table])
+    got = spark_rows(df)
     want = duck_rows(sf001, silver.CLEAN_TABLES_SQL[table])
     assert_same_rows(got, want)
 
