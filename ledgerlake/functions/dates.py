@@ -35,9 +35,12 @@ def normalize_date_column(df, name: str):
     """Replace ``name`` with its date, whatever its stored type.
 
     Timestamps lose the time of day; text goes through :func:`iso_date`;
-    dates pass through.
+    dates pass through, and so does a frame without the column.
     """
-    dtype = dict(df.dtypes)[name]
+    dtypes = dict(df.dtypes)
+    if name not in dtypes:
+        return df
+    dtype = dtypes[name]
     if dtype == "string":
         return df.withColumn(name, iso_date(name))
     if dtype == "date":
