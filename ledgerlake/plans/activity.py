@@ -128,9 +128,13 @@ def approx_active_accounts(transactions: DataFrame, accounts: DataFrame, rsd: fl
 
 
 def dormant_accounts(transactions: DataFrame, accounts: DataFrame, idle_days: int = 365) -> DataFrame:
-    """Accounts with no transaction in the ``idle_days`` before the latest transaction date."""
-    as_of = transactions.agg(F.max("transaction_date")).scalar()
+    """Accounts with no transaction in the ``idle_days`` before the latest transaction date.
+
+    The latest date overall is taken from the per-account latest dates (one
+    row per account) rather than from a second pass over transactions.
+    """
     last = transactions.groupBy("account_id").agg(F.max("transaction_date").alias("last_txn_date"))
+    as_of = last.agg(F.max("last_txn_date")).scalar()
     joined = accounts.select("account_id", "customer_id", "branch_id").join(last, "account_id", "left")
     idle = F.col("last_txn_date").isNull() | (F.col("last_txn_date") < F.date_sub(as_of, idle_days))
     return joined.filter(idle).select(
@@ -298,11 +302,12 @@ def heavy_hitter_accounts(transactions: DataFrame, share: float = 0.01) -> DataF
     """Accounts carrying at least ``share`` of all transaction rows.
 
     Counting per account is a partial aggregate (each task ships one
-    counter per account it saw) and the total is a scalar subquery, so the
-    counts reported are exact, well inside the allowed error.
+    counter per account it saw) and the total is a scalar subquery over
+    those counts, so the counts reported are exact, well inside the
+    allowed error, and transactions are read once.
     """
-    total = transactions.agg(F.count(F.lit(1))).scalar()
     counts = transactions.groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).scalar()
     return counts.filter(F.col("rows") >= total * F.lit(share))
 
 
