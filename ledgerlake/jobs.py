@@ -277,7 +277,12 @@ def archive_expand(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _file_uri(path: str) -> str:
-    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+    """A URI ``pyarrow.fs`` understands for a workspace path (``file:/x`` -> ``file:///x``)."""
+    if "://" in path:
+        return path
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    return "file://" + path
 
 
 # Accounts ----------------------------------------------------------------------

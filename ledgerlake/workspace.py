@@ -23,23 +23,23 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, taken from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new temporary folder, which
-    is also registered as the checkpoint folder so ``DataFrame.checkpoint``
-    works. A cluster session without it is an error: a machine-local folder
-    would lose data with its executor.
+    Without the setting, a checkpoint folder already registered on the
+    SparkContext is used. A local session with neither gets a new
+    temporary folder, registered as the checkpoint folder so
+    ``DataFrame.checkpoint`` works too. A cluster session with neither is
+    an error: a machine-local folder would lose data with its executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        root = sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="ledgerlake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))
+        root = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
