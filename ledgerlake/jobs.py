@@ -37,7 +37,11 @@ from ledgerlake.workspace import Workspace
 
 
 class Clean:
-    """Lazily built clean tables of one landing folder (nothing is cached)."""
+    """Lazily built clean tables of one landing folder (nothing is cached).
+
+    Only accounts and customers keep one row per key, so only their scans
+    carry each row's stored position.
+    """
 
     def __init__(self, spark: SparkSession, landing_dir: str):
         self.raw = LandingTables(spark, landing_dir)
@@ -46,19 +50,19 @@ class Clean:
         return silver.silver_accounts(self.raw.accounts)
 
     def branches(self) -> DataFrame:
-        return silver.silver_branches(self.raw.branches)
+        return silver.silver_branches(self.raw.read("branches_raw", position=False))
 
     def customers(self) -> DataFrame:
         return silver.silver_customers(self.raw.customers)
 
     def transactions(self) -> DataFrame:
-        return silver.silver_transactions(self.raw.transactions)
+        return silver.silver_transactions(self.raw.read("transactions_raw", position=False))
 
     def loans(self, repair: bool = False) -> DataFrame:
-        return silver.silver_loans(self.raw.loans, repair)
+        return silver.silver_loans(self.raw.read("loans_raw", position=False), repair)
 
     def credit(self, repair: bool = False) -> DataFrame:
-        return silver.silver_credit(self.raw.credits, repair)
+        return silver.silver_credit(self.raw.read("credits_raw", position=False), repair)
 
 
 def _store_recipe(spark: SparkSession, landing_dir: str, recipe: silver.Recipe) -> DataFrame:
