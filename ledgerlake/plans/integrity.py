@@ -10,21 +10,27 @@ from pyspark.sql import functions as F
 from ledgerlake.plans.silver import with_clean_tables
 
 
-def orphans(referring: DataFrame, ref_col: str, referenced: DataFrame, key_col: str, check: str) -> DataFrame:
-    """``(check, rows, distinct_keys)`` for references that point to no row.
+# Each check: name, referring table and column, referenced table and column.
+CHECKS = [
+    ("transaction_account", "transactions", "account_id", "accounts", "account_id"),
+    ("account_customer", "accounts", "customer_id", "customers", "customer_id"),
+    ("account_branch", "accounts", "branch_id", "branches", "branch_id"),
+    ("loan_customer", "loans", "customer_id", "customers", "customer_id"),
+    ("credit_customer", "credit", "customer_id", "customers", "customer_id"),
+]
 
-    The referring side is first counted per reference value (a partial
-    aggregate, so a hot account is one row per task), then anti-joined
-    with the referenced keys. NULL references never match, so they count
-    as orphans, and as one distinct key.
-    """
-    per_ref = referring.groupBy(F.col(ref_col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = referenced.select(F.col(key_col).alias("_key")).distinct()
-    missing = per_ref.join(keys, per_ref["_ref"] == keys["_key"], "left_anti")
-    return missing.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_keys"),
-    ).select(F.lit(check).alias("check"), "rows", "distinct_keys")
+
+def _labelled(tables: dict[str, DataFrame], side: int) -> DataFrame:
+    """``(check, value)`` rows for one side of every check; each table is read once,
+    emitting one row per check that uses it (``stack``)."""
+    parts = []
+    for table, df in tables.items():
+        uses = [(c[0], c[side + 1]) for c in CHECKS if c[side] == table]
+        if not uses:
+            continue
+        pairs = ", ".join(f"'{check}', `{col}`" for check, col in uses)
+        parts.append(df.selectExpr(f"stack({len(uses)}, {pairs}) AS (check, value)"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def orphan_references(
@@ -35,14 +41,36 @@ def orphan_references(
     loans: DataFrame,
     credit: DataFrame,
 ) -> DataFrame:
-    checks = [
-        orphans(transactions, "account_id", accounts, "account_id", "transaction_account"),
-        orphans(accounts, "customer_id", customers, "customer_id", "account_customer"),
-        orphans(accounts, "branch_id", branches, "branch_id", "account_branch"),
-        orphans(loans, "customer_id", customers, "customer_id", "loan_customer"),
-        orphans(credit, "customer_id", customers, "customer_id", "credit_customer"),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    """``(check, rows, distinct_keys)`` for references that point to no row.
+
+    All references are counted per (check, value) in one partial
+    aggregate (a hot account is one row per task), then anti-joined once
+    with all referenced keys labelled the same way. NULL references never
+    match, so they count as orphans, and as one distinct key. Checks
+    without orphans report zeros.
+    """
+    tables = {
+        "transactions": transactions,
+        "accounts": accounts,
+        "customers": customers,
+        "branches": branches,
+        "loans": loans,
+        "credit": credit,
+    }
+    refs = _labelled(tables, 1).groupBy("check", "value").agg(F.count(F.lit(1)).alias("n"))
+    keys = _labelled(tables, 3).distinct()
+    missing = refs.join(
+        keys, (refs["check"] == keys["check"]) & (refs["value"] == keys["value"]), "left_anti"
+    )
+    found = missing.groupBy("check").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_keys")
+    )
+    names = transactions.sparkSession.createDataFrame([(c[0],) for c in CHECKS], "check string")
+    return names.join(found, "check", "left").select(
+        "check",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"),
+    )
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
