@@ -18,12 +18,14 @@ def iso_date(text: Column | str) -> Column:
     """The date of ``yyyy-mm-dd`` text, optionally followed by a time.
 
     Surrounding spaces are ignored. Anything else (day-first dates,
-    impossible dates such as 0000-00-00 or 2021-02-30, placeholders,
-    blanks) gives NULL instead of an error, whatever the ANSI setting.
+    impossible dates such as 0000-00-00 or 2021-02-30, the year 0000,
+    placeholders, blanks) gives NULL instead of an error, whatever the
+    ANSI setting.
     """
     t = F.trim(_col(text).cast("string"))
     day = F.regexp_extract(t, ISO_DATE_TEXT, 1)
-    return F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(day, "yyyy-MM-dd"))
+    usable = t.rlike(ISO_DATE_TEXT) & ~t.startswith("0000")
+    return F.when(usable, F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def to_day(value: Column | str) -> Column:

@@ -226,6 +226,7 @@ MISSING = "'missing data'"
 ISO_DATE_SQL = (
     "CASE WHEN regexp_full_match(trim({x}), "
     "'(\\d{{4}}-\\d{{2}}-\\d{{2}})([ T]\\d{{1,2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?(Z|[+-]\\d{{2}}:?\\d{{2}})?)?') "
+    "AND NOT starts_with(trim({x}), '0000') "
     "THEN CAST(try_strptime(substr(trim({x}), 1, 10), '%Y-%m-%d') AS DATE) END"
 )
 

@@ -18,7 +18,7 @@ def expected(text: str | None) -> dt.date | None:
         return None
     t = text.strip(" ")
     m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})" + TIME, t)
-    if not m:
+    if not m or m.group(1) == "0000":
         return None
     try:
         return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
