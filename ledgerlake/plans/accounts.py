@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -78,14 +77,21 @@ def accounts_current_state(raw: DataFrame) -> DataFrame:
     return drop_position(latest).drop("_kyc_ts")
 
 
-@F.pandas_udf(StringType())
-def _nfc(text: pd.Series) -> pd.Series:
-    return text.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
+def _nfc_udf():
+    """Unicode NFC as a Pandas UDF, self-contained so it ships to Python workers by value."""
+
+    @F.pandas_udf(StringType())
+    def nfc(text: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return text.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
+
+    return nfc
 
 
 def canonical_city(city) -> "F.Column":
     """Trimmed, inner spaces single, NFC-normalised, lower case; 'missing data' kept."""
-    squeezed = F.lower(_nfc(F.regexp_replace(F.trim(city), r"\s+", " ")))
+    squeezed = F.lower(_nfc_udf()(F.regexp_replace(F.trim(city), r"\s+", " ")))
     return F.when(city == MISSING_TEXT, city).otherwise(squeezed)
 
 

@@ -9,19 +9,11 @@ archives.
 
 from __future__ import annotations
 
-import io
-import posixpath
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EXPANDED_SCHEMA = "archive string, member string, size bigint, content binary, problem string"
 
-UNREADABLE = "unreadable archive"
-UNSAFE = "unsafe member name"
 
 
 def landing_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -39,37 +31,44 @@ def file_manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def unsafe_member(name: str) -> bool:
-    """Absolute names and names with a '..' segment could escape the target folder."""
-    return name.startswith("/") or ".." in name.replace("\\", "/").split("/")
+def _expander():
+    """The per-batch expansion function, self-contained so it ships to Python
+    workers by value (workers need nothing from this package installed)."""
+
+    def expand(batches):
+        import io
+        import zipfile
+
+        import pandas as pd
 
+        def unsafe(name):
+            return name.startswith("/") or ".." in name.replace("\\", "/").split("/")
 
-def _expand_one(path: str, content: bytes) -> list[tuple]:
-    try:
-        rows = []
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            for info in zf.infolist():
-                if info.is_dir():
-                    continue
-                if unsafe_member(info.filename):
-                    rows.append((path, info.filename, None, None, UNSAFE))
-                    continue
-                data = zf.read(info)
-                rows.append((path, info.filename, len(data), data, None))
-        return rows
-    except Exception as exc:  # any failure to read the archive quarantines all of it
-        return [(path, None, None, None, f"{UNREADABLE}: {type(exc).__name__}")]
+        def members(path, content):
+            try:
+                rows = []
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        if info.is_dir():
+                            continue
+                        if unsafe(info.filename):
+                            rows.append((path, info.filename, None, None, "unsafe member name"))
+                            continue
+                        data = zf.read(info)
+                        rows.append((path, info.filename, len(data), data, None))
+                return rows
+            except Exception as exc:  # any failure to read the archive quarantines all of it
+                return [(path, None, None, None, f"unreadable archive: {type(exc).__name__}")]
 
+        for batch in batches:
+            rows = []
+            for path, content in zip(batch["path"], batch["content"]):
+                rows.extend(members(path, bytes(content) if content is not None else b""))
+            out = pd.DataFrame(rows, columns=["archive", "member", "size", "content", "problem"])
+            out["size"] = out["size"].astype("Int64")
+            yield out
 
-def _expand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive", "member", "size", "content", "problem"]
-    for batch in batches:
-        rows: list[tuple] = []
-        for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(_expand_one(path, bytes(content) if content is not None else b""))
-        out = pd.DataFrame(rows, columns=cols)
-        out["size"] = out["size"].astype("Int64")
-        yield out
+    return expand
 
 
 def expand_archives(files: DataFrame) -> DataFrame:
@@ -82,40 +81,43 @@ def expand_archives(files: DataFrame) -> DataFrame:
     ``spark.sql.execution.arrow.maxRecordsPerBatch``, so one executor holds
     only a few archives at a time.
     """
-    return files.select("path", "content").mapInPandas(_expand_batches, EXPANDED_SCHEMA)
+    return files.select("path", "content").mapInPandas(_expander(), EXPANDED_SCHEMA)
 
 
 MEMBER_FILES_SCHEMA = "archive string, member string, size bigint, file string"
 
 
-def member_file_path(target: str, archive: str, member: str) -> str:
-    """Where a member lands: ``<target>/<archive file name>/<member path>``.
+def _writer(target: str):
+    """The per-batch member writer, self-contained so it ships to Python workers by value.
 
-    Members are already checked to be relative without '..' segments, so
-    the path stays inside ``target``; two archives with the same file name
-    in different folders are told apart by a short hash of the archive path.
+    A member lands at ``<target>/<archive file name>-<hash>/<member path>``:
+    names were checked to be relative without '..' segments, so the path
+    stays inside ``target``, and two archives with the same file name in
+    different folders are told apart by a short hash of the archive path.
     """
-    import hashlib
-
-    stem = posixpath.basename(archive.rstrip("/")) or "archive"
-    tag = hashlib.sha1(archive.encode("utf-8")).hexdigest()[:8]
-    return posixpath.join(target.rstrip("/"), f"{stem}-{tag}", member)
 
+    def write(batches):
+        import hashlib
+        import posixpath
 
-def _write_batches(target: str):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
         from pyarrow import fs
 
+        def place(base, archive, member):
+            stem = posixpath.basename(archive.rstrip("/")) or "archive"
+            tag = hashlib.sha1(archive.encode("utf-8")).hexdigest()[:8]
+            return posixpath.join(base.rstrip("/"), f"{stem}-{tag}", member)
+
         filesystem, root = fs.FileSystem.from_uri(target)
         for batch in batches:
             out = []
             for archive, member, content in zip(batch["archive"], batch["member"], batch["content"]):
-                uri_path = member_file_path(root, archive, member)
-                filesystem.create_dir(posixpath.dirname(uri_path), recursive=True)
+                path = place(root, archive, member)
+                filesystem.create_dir(posixpath.dirname(path), recursive=True)
                 data = bytes(content) if content is not None else b""
-                with filesystem.open_output_stream(uri_path) as f:
+                with filesystem.open_output_stream(path) as f:
                     f.write(data)
-                out.append((archive, member, len(data), member_file_path(target, archive, member)))
+                out.append((archive, member, len(data), place(target, archive, member)))
             yield pd.DataFrame(out, columns=["archive", "member", "size", "file"])
 
     return write
@@ -130,7 +132,7 @@ def write_member_files(members: DataFrame, target: str) -> DataFrame:
     files for :func:`ledgerlake.sources.files.extract_scan`.
     """
     return members.select("archive", "member", "content").mapInPandas(
-        _write_batches(target), MEMBER_FILES_SCHEMA
+        _writer(target), MEMBER_FILES_SCHEMA
     )
 
 
