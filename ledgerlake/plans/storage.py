@@ -73,19 +73,42 @@ def _finished_batches(spark: SparkSession, progress: str) -> set[str]:
         return set()
 
 
-def with_load_batch(raw: DataFrame, unit: str = "year") -> DataFrame:
-    """Tag raw transactions with their landing batch: ``Ingested_At`` truncated to ``unit``."""
-    key = F.date_format(F.date_trunc(unit, F.col("Ingested_At")), "yyyy-MM-dd HH:mm:ss")
-    return raw.withColumn(BATCH, key)
+def batch_bounds(raw: DataFrame, unit: str = "year") -> list[tuple[str, dt.datetime, dt.datetime | None]]:
+    """``(key, start, end)`` of every landing batch, in landing order.
+
+    One row per batch (bounded by the time span, not the data) reaches the
+    driver. ``end`` is the next batch's start, NULL for the last.
+    """
+    starts = (
+        raw.select(F.date_trunc(unit, F.col("Ingested_At")).cast("timestamp_ntz").alias("start"))
+        .distinct()
+        .orderBy("start")
+        .collect()
+    )
+    bounds = [r.start for r in starts if r.start is not None]
+    return [
+        (b.strftime("%Y-%m-%d %H:%M:%S"), b, bounds[i + 1] if i + 1 < len(bounds) else None)
+        for i, b in enumerate(bounds)
+    ]
 
 
-def write_batch(keyed: DataFrame, batch: str, table: str) -> None:
+def write_batch(raw: DataFrame, batch: tuple, table: str) -> None:
     """Clean one landing batch and write it as its own partition of ``table``.
 
+    The batch is selected with a range on ``Ingested_At``, which the scan
+    pushes down (row groups and files outside the range are skipped).
     Dynamic partition overwrite replaces only this batch's partition, so
     writing a batch again leaves one copy of its rows.
     """
-    rows = transactions_recipe(keyed.filter(F.col(BATCH) == batch)).clean()
+    key, start, end = batch
+
+    def wall_clock(t: dt.datetime):
+        return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+    in_batch = F.col("Ingested_At") >= wall_clock(start)
+    if end is not None:
+        in_batch = in_batch & (F.col("Ingested_At") < wall_clock(end))
+    rows = transactions_recipe(raw.filter(in_batch).withColumn(BATCH, F.lit(key))).clean()
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -99,37 +122,32 @@ def incremental_transactions_load(
 ) -> DataFrame:
     """Load raw transactions into the clean table batch by batch in landing order.
 
-    A batch is all rows landed in one ``unit`` (``date_trunc`` of
-    ``Ingested_At``), so rows landed at the same instant always travel
-    together. Each batch is cleaned and written into its own partition
-    with dynamic partition overwrite: rerunning a batch replaces it rather
-    than doubling it. After the write commits, the batch is recorded in a
-    progress table; a restart skips recorded batches and redoes at most
-    the one that was in flight. ``stop_after`` ends the run after that
-    many new batches (to stop and resume a load on purpose).
-
-    Only the list of batch keys (one per ``unit`` of landing time) reaches
-    the driver.
+    A batch is all rows landed in one ``unit`` of ``Ingested_At``, so rows
+    landed at the same instant always travel together. Each batch is
+    cleaned and written into its own partition with dynamic partition
+    overwrite: rerunning a batch replaces it rather than doubling it.
+    After the write commits, the batch is recorded in a progress table; a
+    restart skips recorded batches and redoes at most the one that was in
+    flight. ``stop_after`` ends the run after that many new batches (to
+    stop and resume a load on purpose).
     """
     spark = raw.sparkSession
     table = ws.table_path("transactions_incremental")
     progress = ws.progress_path("transactions_incremental")
-    keyed = with_load_batch(raw, unit)
-    batches = [r[0] for r in keyed.select(BATCH).distinct().orderBy(BATCH).collect()]
     done = _finished_batches(spark, progress)
     loaded = 0
-    for batch in batches:
-        if batch in done:
+    for batch in batch_bounds(raw, unit):
+        if batch[0] in done:
             continue
         if stop_after is not None and loaded >= stop_after:
             break
-        write_batch(keyed, batch, table)
+        write_batch(raw, batch, table)
         spark.createDataFrame(
-            [(batch, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            [(batch[0], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "batch string, finished_at timestamp_ntz",
         ).write.mode("append").parquet(progress)
         loaded += 1
-    columns = [c for c in transactions_recipe(raw).clean().columns]
+    columns = transactions_recipe(raw).clean().columns
     try:
         return spark.read.parquet(table).select(*columns)
     except AnalysisException:

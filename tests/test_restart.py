@@ -34,9 +34,8 @@ def test_incremental_load_resumes_without_loss_or_doubles(spark):
     partial = storage.incremental_transactions_load(ws, raw, stop_after=2)
     assert 0 < partial.count()
     # A crash after writing the next batch but before recording it: the batch is written again on restart.
-    keyed = storage.with_load_batch(raw)
-    batches = sorted(r[0] for r in keyed.select(storage.BATCH).distinct().collect())
-    storage.write_batch(keyed, batches[2], ws.table_path("transactions_incremental"))
+    batches = storage.batch_bounds(raw)
+    storage.write_batch(raw, batches[2], ws.table_path("transactions_incremental"))
     full = storage.incremental_transactions_load(ws, raw)
     want = duck_rows(landing, TRANSACTIONS_CLEAN_SQL)
     assert_same_rows(spark_rows(full), want)
