@@ -28,8 +28,12 @@ def hour_bucket(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
-def magnitude_bucket(x: Column, steps_per_e: int = 20) -> Column:
-    """Bucket for a numeric order: a signed log-scale class, monotone in ``x``."""
+def magnitude_bucket(x: Column, steps_per_e: int = 100) -> Column:
+    """Bucket for a numeric order: a signed log-scale class, monotone in ``x``.
+
+    With 100 steps per e-fold a class spans about 1% of the value, so even
+    a dense band of one hot account is spread over many classes.
+    """
     level = F.floor(F.log1p(F.abs(x)) * steps_per_e)
     return F.signum(x) * level
 
