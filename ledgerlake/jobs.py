@@ -637,8 +637,9 @@ def customer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How unusual each transaction is for its account's amounts, channels and hours."""
-    raw = LandingTables(spark, landing_dir).transactions.withColumn("_txn_ts", F.col("Transaction_Date"))
-    return models.transaction_anomaly_scores(silver.silver_transactions(raw))
+    raw = LandingTables(spark, landing_dir).read("transactions_raw", position=False)
+    clean = silver.silver_transactions(raw.withColumn("_txn_ts", F.col("Transaction_Date")))
+    return models.transaction_anomaly_scores(clean)
 
 
 def archive_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:

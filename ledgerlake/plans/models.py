@@ -260,18 +260,23 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
 
     Three signals, each from per-account statistics:
 
-    * ``amount_z``: robust-ish z-score of log(1 + |amount|) against the
-      account's mean and standard deviation;
+    * ``amount_z``: z-score of log(1 + |amount|) against the account's mean
+      and sample standard deviation;
     * ``channel_rarity``: -log of the share of the account's rows on this
       channel;
     * ``hour_rarity``: -log of the share of the account's rows in this hour
       of day.
 
-    ``anomaly_score`` is their sum. Per-account statistics are partial
-    aggregates; channel and hour shares are folded into small per-account
-    maps (at most a few channels and 24 hours), so scoring needs a single
-    join on the account id, where adaptive execution splits the hot
-    settlement account's side.
+    ``anomaly_score`` is the sum of ``|amount_z|`` and the two rarities.
+
+    The profile is one linear plan: a grouping-sets aggregate computes the
+    (account, channel), (account, hour) and (account) levels in a single
+    pass with partial aggregation, and a second aggregate folds them into
+    one row per account (count, mean and deviation of the log amount, and
+    small maps of channel and hour counts: a few channels, 24 hours). The
+    transactions are read twice in all, for the profile and to score each
+    row with a single join on the account id, where adaptive execution
+    splits the hot settlement account's side.
     """
     t = transactions.withColumns(
         {
@@ -279,28 +284,44 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
             "log_amount": F.log1p(F.abs(F.col("amount"))),
         }
     )
-    stats = t.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("log_amount").alias("mean_log"),
-        F.stddev_samp("log_amount").alias("std_log"),
+    levels = t.groupingSets(
+        [["account_id", "channel"], ["account_id", "hour"], ["account_id"]],
+        "account_id",
+        "channel",
+        "hour",
+    ).agg(
+        F.grouping_id().alias("level"),
+        F.count(F.lit(1)).alias("n"),
+        F.count("log_amount").alias("n_log"),
+        F.sum("log_amount").alias("s"),
+        F.sum(F.col("log_amount") * F.col("log_amount")).alias("ss"),
     )
-    by_channel = (
-        t.groupBy("account_id", "channel")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("channel", "n"))).alias("channel_counts"))
+    by_channel, by_hour, whole = F.col("level") == 1, F.col("level") == 2, F.col("level") == 3
+    folded = levels.groupBy("account_id").agg(
+        F.max(F.when(whole, F.col("n"))).alias("rows"),
+        F.max(F.when(whole, F.col("n_log"))).alias("n_log"),
+        F.max(F.when(whole, F.col("s"))).alias("s_log"),
+        F.max(F.when(whole, F.col("ss"))).alias("ss_log"),
+        F.map_from_entries(
+            F.collect_list(F.when(by_channel, F.struct("channel", "n")))
+        ).alias("channel_counts"),
+        F.map_from_entries(
+            F.collect_list(F.when(by_hour & F.col("hour").isNotNull(), F.struct("hour", "n")))
+        ).alias("hour_counts"),
     )
-    by_hour = (
-        t.filter(F.col("hour").isNotNull())
-        .groupBy("account_id", "hour")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("hour_counts"))
+    n_log, s_log, ss_log = F.col("n_log"), F.col("s_log"), F.col("ss_log")
+    variance = F.when(n_log > 1, (ss_log - s_log * s_log / n_log) / (n_log - 1))
+    profile = folded.select(
+        "account_id",
+        "rows",
+        (s_log / n_log).alias("mean_log"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("std_log"),
+        "channel_counts",
+        "hour_counts",
     )
-    profile = stats.join(by_channel, "account_id").join(by_hour, "account_id", "left")
     scored = t.join(profile, "account_id")
     z = F.when(
-        F.col("std_log") > 0, (F.col("log_amount") - F.col("mean_log")) / F.col("std_log")
+        F.col("std_log") > 1e-12, (F.col("log_amount") - F.col("mean_log")) / F.col("std_log")
     ).otherwise(F.lit(0.0))
     channel_share = F.element_at("channel_counts", F.col("channel")) / F.col("rows")
     hour_share = F.element_at("hour_counts", F.col("hour")) / F.col("rows")
