@@ -77,30 +77,32 @@ def customer_profile(
 ) -> DataFrame:
     """One row per customer with accounts, balances, loans, latest score and activity.
 
-    Every side is first reduced to one row per customer (transactions to
-    one row per account, then rolled up through the account's owner), so
-    the joins are one-to-one on ``customer_id`` and no fact table is
-    fanned out.
+    Every side is first reduced to one row per customer, so the joins are
+    one-to-one on ``customer_id`` and no fact table is fanned out.
+    Transactions are counted per account (a partial aggregate) and
+    attached to the accounts before the per-customer roll-up, so accounts
+    are read once for both their own measures and the activity.
     """
-    acc = accounts.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("accounts"), F.sum("balance").alias("total_balance")
+    per_account = transactions.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+    acc = (
+        accounts.select("account_id", "customer_id", "balance")
+        .join(per_account, "account_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.sum("balance").alias("total_balance"),
+            F.sum("n").alias("transactions"),
+        )
     )
     lo = loans.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("loans"), F.sum("current_loan_amount").alias("total_loan")
     )
     score = latest_credit_score(credit).select("customer_id", F.col("credit_score").alias("latest_score"))
-    per_account = transactions.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
-    txn = (
-        per_account.join(accounts.select("account_id", "customer_id"), "account_id")
-        .groupBy("customer_id")
-        .agg(F.sum("n").alias("transactions"))
-    )
     out = (
         customers.select("customer_id")
         .join(acc, "customer_id", "left")
         .join(lo, "customer_id", "left")
         .join(score, "customer_id", "left")
-        .join(txn, "customer_id", "left")
     )
     return out.select(
         "customer_id",
