@@ -193,16 +193,19 @@ def customer_segments(
     Heavy-tailed measures are log-scaled, then standardised, so no single
     measure dominates the distance.
     """
-    acc = accounts.groupBy("customer_id").agg(
-        F.sum("balance").alias("balance"), F.count(F.lit(1)).alias("accounts")
-    )
     per_account = transactions.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.abs("amount")).alias("moved")
     )
-    txn = (
-        per_account.join(accounts.select("account_id", "customer_id"), "account_id")
+    acc = (
+        accounts.select("account_id", "customer_id", "balance")
+        .join(per_account, "account_id", "left")
         .groupBy("customer_id")
-        .agg(F.sum("n").alias("transactions"), F.sum("moved").alias("amount_moved"))
+        .agg(
+            F.sum("balance").alias("balance"),
+            F.count(F.lit(1)).alias("accounts"),
+            F.sum("n").alias("transactions"),
+            F.sum("moved").alias("amount_moved"),
+        )
     )
     lo = loans.filter(F.col("current_loan_amount") != SENTINEL_AMOUNT).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("loans"), F.sum("current_loan_amount").alias("loan_amount")
@@ -211,7 +214,6 @@ def customer_segments(
     base = (
         customers.select("customer_id")
         .join(acc, "customer_id", "left")
-        .join(txn, "customer_id", "left")
         .join(lo, "customer_id", "left")
         .join(score, "customer_id", "left")
     )
