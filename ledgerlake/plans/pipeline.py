@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import iso_date
-from ledgerlake.operators.quality import rule_counts
+from ledgerlake.operators.quality import (
+    counts_from_observation,
+    expect_or_drop,
+    observed_counts,
+    rule_counts,
+)
 from ledgerlake.plans import bronze, silver
 from ledgerlake.plans.silver import CLEAN_TABLES_SQL, ISO_DATE_SQL, with_clean_tables
 from ledgerlake.sinks.tables import create_views, show_views, store_table
-from ledgerlake.sources.files import with_stored_position
+from ledgerlake.sources.files import drop_position, with_stored_position
 from ledgerlake.workspace import Workspace
 
 # Report view name -> clean table it exposes.
@@ -47,6 +52,9 @@ def recipes(raw: dict[str, DataFrame]) -> list[silver.Recipe]:
     return [build(raw[kind]) for kind, (_, build) in LOAD_ORDER.items()]
 
 
+QUALITY_SCHEMA = "table_name string, rule string, action string, passed bigint, failed bigint"
+
+
 def quality_report(recipes_: list[silver.Recipe]) -> DataFrame:
     """``(table_name, rule, action, passed, failed)`` for every rule of every recipe."""
     parts = [rule_counts(r.checked(), r.rules, r.table) for r in recipes_]
@@ -76,13 +84,18 @@ def refresh(spark: SparkSession, ws: Workspace, extract_paths: dict[str, str]) -
     }
     built = recipes(raw)
     counts = []
+    quality_rows = []
     for recipe in built:
+        # The rules are counted while the clean table is written: one pass per table.
+        checked, observation = observed_counts(recipe.prepared, recipe.rules, recipe.table)
+        clean = drop_position(expect_or_drop(checked, recipe.rules))
         stored = store_table(
-            recipe.clean(), ws, recipe.table, recipe.comment, recipe.properties, recipe.partition_by
+            clean, ws, recipe.table, recipe.comment, recipe.properties, recipe.partition_by
         )
+        quality_rows.extend(counts_from_observation(observation, recipe.rules, recipe.table))
         counts.append((recipe.table, stored))
     store_table(
-        quality_report(built),
+        spark.createDataFrame(quality_rows, QUALITY_SCHEMA),
         ws,
         "quality_counts",
         "Passed and failed rows per data-quality rule of the clean tables",

@@ -102,7 +102,8 @@ def test_refresh_rerun_gives_same_tables(spark):
     ws = Workspace(spark, landing)
     views = {r.viewName for r in spark.sql(f"SHOW VIEWS IN {ws.database}").collect()}
     assert {"accounts", "branch", "credit", "customers", "loans", "transactions"} <= views
-    quality = {(r.table_name, r.rule): r.passed + r.failed for r in spark.table(ws.qualified("quality_counts")).collect()}
-    assert len(quality) == 10
+    stored = {(r.table_name, r.rule): (r.passed, r.failed) for r in spark.table(ws.qualified("quality_counts")).collect()}
+    report = {(r.table_name, r.rule): (r.passed, r.failed) for r in jobs.silver_quality_report(spark, landing).collect()}
+    assert stored == report and len(stored) == 10
     comment = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {ws.qualified('accounts_clean')}").collect() if r.col_name == "Comment"]
     assert comment and comment[0].data_type
