@@ -107,3 +107,27 @@ def test_refresh_rerun_gives_same_tables(spark):
     assert stored == report and len(stored) == 10
     comment = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {ws.qualified('accounts_clean')}").collect() if r.col_name == "Comment"]
     assert comment and comment[0].data_type
+
+
+def test_partitioned_write_reads_back_the_clean_rows(spark):
+    landing = fresh_landing()
+    ws = Workspace(spark, landing)
+    counts = jobs.transactions_partitioned_write(spark, landing)
+    back = spark.read.parquet(ws.table_path("transactions_by_month"))
+    want = duck_rows(landing, TRANSACTIONS_CLEAN_SQL)
+    columns = [c for c in jobs.Clean(spark, landing).transactions().columns]
+    assert_same_rows(spark_rows(back.select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in columns])), want)
+    assert sum(r.row_count for r in counts.collect()) == len(want)
+    nulls = [r for r in counts.collect() if r.year is None]
+    assert len(nulls) <= 1
+
+
+def test_compacted_files_respect_the_row_cap(spark):
+    landing = fresh_landing()
+    ws = Workspace(spark, landing)
+    clean = jobs.Clean(spark, landing).transactions()
+    out = storage.write_compacted_transactions(ws, clean, max_rows=200)
+    per_file = out.groupBy(F.col("_metadata.file_path")).count().collect()
+    assert max(r["count"] for r in per_file) <= 200
+    assert len(per_file) >= clean.count() // 200
+    assert_same_rows(spark_rows(out), duck_rows(landing, TRANSACTIONS_CLEAN_SQL))
