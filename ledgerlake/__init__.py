@@ -10,4 +10,4 @@ filters and projections into the scans and adaptive execution can size
 shuffles, handle skewed keys and pick broadcast joins from runtime sizes.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

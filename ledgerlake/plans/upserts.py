@@ -1,27 +1,48 @@
 """Current-state tables kept by merging batches: the latest version per key wins.
 
-Parquet tables cannot be updated in place, so a merge reads the stored
-state and the batch, keeps the winning row per key, checkpoints the
-result to the shared checkpoint folder (which also cuts its lineage to
-the files it is about to replace) and overwrites the table from there.
+Parquet files cannot be updated in place, so a current-state table is a
+series of snapshots: a Parquet table partitioned by ``version``. A merge
+reads the newest snapshot, keeps the winning row per key among it and the
+batch, and appends the result as the next version. Nothing is overwritten,
+so a merge that dies part way (a lost executor, a killed job) leaves the
+previous snapshot intact, and running it again merges from that snapshot.
 Merging is idempotent: re-applying a batch yields the same winners.
+
+Older snapshots stay until an operator expires them; they are also what
+makes a failed merge harmless.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.operators.cleaning import first_row_per_key
-from ledgerlake.sinks.tables import store_table
 from ledgerlake.workspace import Workspace
 
+VERSION = "version"
+
 
 def latest_per_key(rows: DataFrame, keys: list[str], newest_first: list[Column]) -> DataFrame:
     """One row per key, the first under ``newest_first`` (then row order)."""
     return first_row_per_key(rows, keys, newest_first)
 
 
+def current_snapshot(spark, path: str, columns: list[str]) -> tuple[DataFrame | None, int]:
+    """The newest committed snapshot under ``path`` and its version (0 when none)."""
+    try:
+        snapshots = spark.read.parquet(path)
+    except AnalysisException:
+        return None, 0
+    if VERSION not in snapshots.columns:
+        raise ValueError(f"{path} holds a table without {VERSION} snapshots")
+    newest = snapshots.agg(F.max(VERSION)).first()[0]
+    if newest is None:
+        return None, 0
+    return snapshots.filter(F.col(VERSION) == newest).select(*columns), int(newest)
+
+
 def merge_latest(
     ws: Workspace,
     table: str,
@@ -29,19 +50,21 @@ def merge_latest(
     keys: list[str],
     newest_first: list[Column],
 ) -> DataFrame:
-    """Merge ``batch`` into the stored current-state ``table`` and return it.
+    """Merge ``batch`` into the stored current-state ``table`` and return the new state.
 
     Stored rows come before batch rows when everything else ties, so an
     identical re-sent row does not displace the stored one.
     """
     spark = batch.sparkSession
     columns = batch.columns
-    try:
-        current = spark.read.parquet(ws.table_path(table)).select(*columns)
-        combined = current.unionByName(batch)
-    except AnalysisException:
-        combined = batch
-    merged = latest_per_key(combined, keys, newest_first).select(*columns).checkpoint()
-    return store_table(
-        merged, ws, table, f"Current state of {table}: latest version per key", {"quality": "silver"}
+    path = ws.table_path(table)
+    current, version = current_snapshot(spark, path, columns)
+    combined = batch if current is None else current.unionByName(batch)
+    merged = latest_per_key(combined, keys, newest_first).select(*columns)
+    (
+        merged.withColumn(VERSION, F.lit(version + 1))
+        .write.mode("append")
+        .partitionBy(VERSION)
+        .parquet(path)
     )
+    return spark.read.parquet(path).filter(F.col(VERSION) == version + 1).select(*columns)

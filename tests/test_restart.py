@@ -75,9 +75,8 @@ def test_transactions_upsert_same_at_once_or_in_ingestion_batches(spark):
     cut = raw.agg(F.percentile_approx("Ingested_At", 0.5)).first()[0]
     order = [F.col("ingested_at").desc_nulls_last()]
     for part in (raw.filter(F.col("Ingested_At") <= cut), raw.filter(F.col("Ingested_At") > cut)):
-        upserts.merge_latest(ws, "transactions_split", activity.transactions_current_state(part), ["transaction_id"], order)
+        split = upserts.merge_latest(ws, "transactions_split", activity.transactions_current_state(part), ["transaction_id"], order)
     at_once = jobs.transactions_upsert(spark, landing)
-    split = spark.table(ws.qualified("transactions_split"))
     assert_same_rows(spark_rows(split.select(*at_once.columns)), spark_rows(at_once))
     # Re-applying a batch changes nothing.
     again = upserts.merge_latest(
@@ -131,3 +130,17 @@ def test_compacted_files_respect_the_row_cap(spark):
     assert max(r["count"] for r in per_file) <= 200
     assert len(per_file) >= clean.count() // 200
     assert_same_rows(spark_rows(out), duck_rows(landing, TRANSACTIONS_CLEAN_SQL))
+
+
+def test_failed_merge_leaves_the_previous_snapshot(spark):
+    landing = fresh_landing(("accounts_raw",))
+    first = spark_rows(jobs.accounts_upsert(spark, landing))
+    ws = Workspace(spark, landing)
+    path = ws.table_path("accounts_current")
+    # A merge that died after writing part of its snapshot: files left outside any
+    # committed version partition are not read as state.
+    os.makedirs(os.path.join(path, "_temporary", "0"), exist_ok=True)
+    current, version = upserts.current_snapshot(spark, path, jobs.Clean(spark, landing).accounts().columns)
+    assert version == 1
+    assert_same_rows(spark_rows(current), first)
+    assert_same_rows(spark_rows(jobs.accounts_upsert(spark, landing)), first)
