@@ -63,31 +63,3 @@ def rule_counts(df: DataFrame, rules: list[Rule], table_name: str) -> DataFrame:
     ]
     return counts.select(F.inline(F.array(*rows)))
 
-
-def observed_counts(df: DataFrame, rules: list[Rule], name: str):
-    """Count passes and failures of ``rules`` while ``df`` is computed by some action.
-
-    Returns ``(observed_df, observation)``: run an action (such as a table
-    write) on ``observed_df`` or on a frame built from it, then
-    :func:`counts_from_observation` reads the counts. The rows are counted
-    where the observation sits, so filters applied after it (the ``drop``
-    rules) do not change the counts, and no extra pass over the data is
-    needed.
-    """
-    from pyspark.sql import Observation
-
-    observation = Observation(name)
-    aggs = []
-    for i, r in enumerate(rules):
-        aggs.append(F.count_if(r.passes()).alias(f"p{i}"))
-        aggs.append(F.count_if(~r.passes()).alias(f"f{i}"))
-    return df.observe(observation, *aggs), observation
-
-
-def counts_from_observation(observation, rules: list[Rule], table_name: str) -> list[tuple]:
-    """``(table_name, rule, action, passed, failed)`` rows from a finished observation."""
-    got = observation.get
-    return [
-        (table_name, r.name, r.action, int(got[f"p{i}"]), int(got[f"f{i}"]))
-        for i, r in enumerate(rules)
-    ]

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -32,6 +32,16 @@ from ledgerlake.plans.silver import SENTINEL_AMOUNT
 LOAN_FEATURES = ["amount", "amount_unknown"]
 
 
+def _reloaded(path: str) -> PipelineModel:
+    """The stored pipeline, for scoring.
+
+    A freshly fitted model keeps its training summary, which refers to the
+    session; scoring with the stored copy keeps the session out of the
+    tasks' closures.
+    """
+    return PipelineModel.load(path)
+
+
 def holdout(key: Column, folds: int = 5) -> Column:
     """True for the last of ``folds`` equal hash buckets of ``key``."""
     return F.pmod(F.xxhash64(key), F.lit(folds)) == folds - 1
@@ -88,6 +98,7 @@ def loan_default_model(loans: DataFrame, credit: DataFrame, model_path: str | No
     model = _loan_pipeline().fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
+        model = _reloaded(model_path)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(
         labelCol="label_num", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
@@ -170,6 +181,7 @@ def credit_score_imputation(
     final = pipeline.fit(known)
     if model_path:
         final.write().overwrite().save(model_path)
+        final = _reloaded(model_path)
     predicted = final.transform(targets).select(
         "customer_id", F.least(F.greatest(F.col("prediction"), F.lit(300.0)), F.lit(850.0)).alias("predicted_score")
     )
@@ -240,10 +252,11 @@ def customer_segments(
         ]
     )
     model = pipeline.fit(logged)
+    cost = model.stages[-1].summary.trainingCost
     if model_path:
         model.write().overwrite().save(model_path)
+        model = _reloaded(model_path)
     out = model.transform(logged).join(base.select("customer_id", *[F.col(c).alias(f"{c}_raw") for c in SEGMENT_FEATURES]), "customer_id")
-    kmeans = model.stages[-1]
     return ModelRun(
         out.select(
             "customer_id",
@@ -253,7 +266,7 @@ def customer_segments(
             F.coalesce(F.col("loans_raw"), F.lit(0)).cast("bigint").alias("loans"),
             F.col("score_raw").alias("latest_score"),
         ),
-        {"k": k, "training_cost": kmeans.summary.trainingCost},
+        {"k": k, "training_cost": cost},
     )
 
 
