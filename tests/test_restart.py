@@ -144,3 +144,12 @@ def test_failed_merge_leaves_the_previous_snapshot(spark):
     assert version == 1
     assert_same_rows(spark_rows(current), first)
     assert_same_rows(spark_rows(jobs.accounts_upsert(spark, landing)), first)
+
+
+def test_models_still_score_after_a_full_refresh_in_the_same_session(spark):
+    landing = fresh_landing(
+        ("accounts_raw", "branches_raw", "customers_raw", "transactions_raw", "loans_raw", "credits_raw")
+    )
+    jobs.banking_refresh(spark, landing).collect()
+    preds = jobs.loan_default_model(spark, landing).collect()
+    assert preds and all(0.0 <= r.probability <= 1.0 for r in preds)
