@@ -62,26 +62,31 @@ def _frequent_shingles(texts: DataFrame, words: int, most: int) -> tuple[np.ndar
 
 
 def _signatures(texts: DataFrame, frequent, words: int, percent: int) -> DataFrame:
-    """Size, set and group of each document, and the first shingles that a partner must share one of."""
+    """Size, set and group of each document, and the first shingles that a partner must share one of.
+
+    Within a batch only one document of a group lists them.
+    """
 
     def sign(batches):
         known, places = frequent.value
         for batch in batches:
-            rows = []
+            rows, listed = [], set()
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 own = shingles(text.as_py(), words)
                 at = np.searchsorted(known, own) if len(known) else np.zeros(len(own), np.int64)
                 often = known[np.minimum(at, len(known) - 1)] == own if len(known) else np.zeros(len(own), bool)
                 ordered = np.concatenate([own[~often], own[often][np.argsort(places[at[often]])]])
                 first = ordered[: len(own) - -(-percent * len(own) // 100) + 1] if len(own) else own
-                group = xxhash.xxh3_128_digest(np.append(first, np.uint64(len(own))).tobytes())
-                rows.append((doc_id, len(own), xxhash.xxh3_128_digest(own.tobytes()), group, first.view(np.int64)))
+                group = xxhash.xxh3_64_intdigest(np.append(first, np.uint64(len(own))).tobytes()) - (1 << 63)
+                new = doc_id is not None and group not in listed
+                rows.append((doc_id, len(own), xxhash.xxh3_128_digest(own.tobytes()), group, first.view(np.int64) if new else []))
+                listed |= {group} if new else set()
             columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
             arrays = [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)]
-            yield pa.record_batch(arrays, ["doc_id", "n", "set_id", "group_id", "first"])
+            yield pa.record_batch(arrays, ["doc_id", "n", "set_id", "grp", "first"])
 
-    return texts.mapInArrow(sign, "doc_id long, n long, set_id binary, group_id binary, first array<long>")
+    return texts.mapInArrow(sign, "doc_id long, n long, set_id binary, grp long, first array<long>")
 
 
 def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -121,17 +126,20 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, words: int =
     signed = stored(_signatures(texts, order, words, percent), "signatures")
     known = signed.where("n > 0 AND doc_id IS NOT NULL")
 
-    # One row per distinct set, named by its smallest doc_id, then one per group of them.
-    sets = known.groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("group_id").alias("group_id"))
-    groups = known.groupBy("group_id").agg(
-        F.min("doc_id").alias("grp"), F.first("n").alias("n"), F.first("first").alias("first"),
-        (F.min("set_id") != F.max("set_id")).alias("mixed"),
-    )
-    postings = groups.select("grp", "n", "mixed", F.posexplode("first").alias("pos", "key"))
-    leaders = postings.groupBy("key").agg(F.count("*").alias("held"), F.min(F.struct("pos", "n", "grp", "mixed")).alias("lead"))
-    shared = stored(postings.join(leaders.where("held > 1").drop("held"), "key"), "shared-shingles")
-    mixed = groups.where("mixed").select(F.col("grp").alias("a"), F.col("grp").alias("b"))
-    members = sets.join(groups.select("group_id", "grp"), "group_id").select("grp", "doc", "set_id")
+    # One row per distinct set, named by its smallest doc_id; sets of one group differ in a few cases.
+    sets = known.groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("grp").alias("grp"))
+    several_sets = sets.groupBy("grp").agg((F.count("*") > 1).alias("mixed")).where("mixed")
+    # Most keys are held once: counts alone tell, and rows that travel are kept narrow.
+    place = F.shiftleft("n", 32).bitwiseOR(F.col("pos").cast("long")).alias("place")
+    postings = known.select("grp", "n", F.posexplode("first").alias("pos", "key")).select("key", "grp", place)
+    repeated = postings.groupBy("key").count().where("count > 1").select("key")
+    held = postings.join(repeated, "key", "left_semi").distinct()
+    held = held.select("key", "grp", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).alias("pos"))
+    held = stored(held.join(several_sets, "grp", "left").fillna(False, ["mixed"]), "shared-shingles")
+    leaders = held.groupBy("key").agg(F.min(F.struct("pos", "n", "grp", "mixed")).alias("lead"), F.count("*").alias("groups"))
+    shared = stored(held.join(leaders.where("groups > 1").drop("groups"), "key"), "shared-leaders")
+    mixed = several_sets.select(F.col("grp").alias("a"), F.col("grp").alias("b"))
+    members = sets.select("grp", "doc", "set_id")
     wanted = shared.select("grp").union(mixed.select("a")).distinct()
     members = stored(members.join(wanted, "grp"), "members")
     needed = texts.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
