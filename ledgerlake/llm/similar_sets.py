@@ -23,6 +23,7 @@ WORDS = 5
 PERCENT = 80
 #: Frequent shingles that are told apart in the order, at most. It changes the work, never the result.
 FREQUENT = 1 << 20
+SLOTS = 1 << 20
 
 
 def shingles(text: bytes | None, words: int = WORDS) -> np.ndarray:
@@ -99,6 +100,18 @@ def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select(make("text").alias("made")).select("made.*")
 
 
+def _texts_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Texts of the documents in doc_a and doc_b.
+
+    Most others are sifted out where they are read: their ids hash to slots
+    that no wanted id has. The slots are a table of SLOTS short rows at most.
+    """
+    wanted = pairs.select(F.col("doc_a").alias("doc_id")).union(pairs.select("doc_b")).distinct()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int").alias("slot")
+    sifted = texts.withColumn("slot", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
+    return sifted.join(wanted, "doc_id", "left_semi")
+
+
 def _can_be_similar(percent: int) -> Column:
     """If a key is the first that two groups share, what follows it is all they can have in common."""
     common = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
@@ -128,6 +141,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, words: int =
 
     # One row per distinct set, named by its smallest doc_id; sets of one group differ in a few cases.
     sets = known.groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("grp").alias("grp"))
+    sets = stored(sets, "sets")
     several_sets = sets.groupBy("grp").agg((F.count("*") > 1).alias("mixed")).where("mixed")
     # Most keys are held once: counts alone tell, and rows that travel are kept narrow.
     place = F.shiftleft("n", 32).bitwiseOR(F.col("pos").cast("long")).alias("place")
@@ -139,17 +153,14 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, words: int =
     leaders = held.groupBy("key").agg(F.min(F.struct("pos", "n", "grp", "mixed")).alias("lead"), F.count("*").alias("groups"))
     shared = stored(held.join(leaders.where("groups > 1").drop("groups"), "key"), "shared-leaders")
     mixed = several_sets.select(F.col("grp").alias("a"), F.col("grp").alias("b"))
-    members = sets.select("grp", "doc", "set_id")
-    wanted = shared.select("grp").union(mixed.select("a")).distinct()
-    members = stored(members.join(wanted, "grp"), "members")
-    needed = texts.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    keys = stored(_shingle_sets(needed, words), "shingle-sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Pairs of groups (a, b) opened into their sets, with those that are similar."""
-        sides = [members.select(*(F.col(c).alias(f"{c}_{side}") for c in members.columns)) for side in "ab"]
+        sides = [sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("grp", "doc", "set_id"))) for side in "ab"]
         pairs = pairs.join(sides[0], F.col("a") == F.col("grp_a")).join(sides[1], F.col("b") == F.col("grp_b"))
-        pairs = pairs.where("set_id_a != set_id_b AND (a != b OR doc_a <= doc_b)").select("a", "b", "doc_a", "doc_b", "set_id_a", "set_id_b")
+        pairs = pairs.where("set_id_a != set_id_b AND (a != b OR doc_a <= doc_b)").drop("grp_a", "grp_b")
+        pairs = stored(pairs, "pairs")
+        keys = stored(_shingle_sets(_texts_of(texts, pairs), words), "shingle-sets")
         for side in "ab":
             pairs = pairs.join(keys.select(F.col("set_id").alias(f"set_id_{side}"), F.col("keys").alias(f"keys_{side}")), f"set_id_{side}")
         both, total = F.size(F.array_intersect("keys_a", "keys_b")), F.size("keys_a") + F.size("keys_b")
