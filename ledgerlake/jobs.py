@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import cleaning, columns
+from ledgerlake.operators.quality import rule_counts
 from ledgerlake.plans import (
     accounts,
     activity,
@@ -82,7 +83,7 @@ def _store_recipe(spark: SparkSession, landing_dir: str, recipe: silver.Recipe)
 
 def _bronze(spark: SparkSession, landing_dir: str, kind: str, table: str) -> DataFrame:
     ws = Workspace(spark, landing_dir)
-    return bronze.load_bronze(spark, ws, kind, LandingTables(spark, landing_dir).path(table))
+    return bronze.load_bronze(spark, ws, kind, LandingTables(spark, landing_dir).paths(table))
 
 
 def bronze_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -131,9 +132,20 @@ def silver_branches(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Clean customers (one row per customer), stored as customers_clean; bad phones are only counted."""
-    raw = LandingTables(spark, landing_dir)
-    return _store_recipe(spark, landing_dir, silver.customers_recipe(raw.customers))
+    """Clean customers (one row per customer), stored as customers_clean.
+
+    Bad phones stay; how many rows passed and failed each rule is stored as
+    customers_quality.
+    """
+    recipe = silver.customers_recipe(LandingTables(spark, landing_dir).customers)
+    store_table(
+        rule_counts(recipe.checked(), recipe.rules, recipe.table),
+        Workspace(spark, landing_dir),
+        "customers_quality",
+        "Passed and failed rows per data-quality rule of the clean customers",
+        {"quality": "silver"},
+    )
+    return _store_recipe(spark, landing_dir, recipe)
 
 
 def silver_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -249,8 +261,9 @@ def type_aware_fill(spark: SparkSession, landing_dir: str) -> DataFrame:
 # Pipeline --------------------------------------------------------------------
 
 
-def _extract_paths(landing_dir: str) -> dict[str, str]:
-    return {kind: f"{landing_dir.rstrip('/')}/{name}.parquet" for kind, (name, _) in pipeline.LOAD_ORDER.items()}
+def _extract_paths(spark: SparkSession, landing_dir: str) -> dict[str, list[str]]:
+    landed = LandingTables(spark, landing_dir)
+    return {kind: landed.paths(name) for kind, (name, _) in pipeline.LOAD_ORDER.items()}
 
 
 def silver_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -271,7 +284,7 @@ def report_views(spark: SparkSession, landing_dir: str) -> DataFrame:
 def banking_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Run the whole load (raw, clean, quality counts, views); row count per clean table."""
     ws = Workspace(spark, landing_dir)
-    return pipeline.refresh(spark, ws, _extract_paths(landing_dir))
+    return pipeline.refresh(spark, ws, _extract_paths(spark, landing_dir))
 
 
 # Landing area ------------------------------------------------------------------
@@ -347,13 +360,8 @@ def accounts_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge accounts into the current-state table (latest KYC update wins) and return it."""
     ws = Workspace(spark, landing_dir)
     batch = accounts.accounts_current_state(LandingTables(spark, landing_dir).accounts)
-    return upserts.merge_latest(
-        ws,
-        "accounts_current",
-        batch,
-        ["account_id"],
-        [F.col("last_kyc_updated").desc_nulls_last()],
-    )
+    newest_first = [F.col(accounts.KYC_TIME).desc_nulls_last()]
+    return upserts.merge_latest(ws, "accounts_current", batch, ["account_id"], newest_first).drop(accounts.KYC_TIME)
 
 
 # Customers ---------------------------------------------------------------------
@@ -555,7 +563,7 @@ def transactions_incremental_load(spark: SparkSession, landing_dir: str) -> Data
 def _transactions_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     raw = LandingTables(spark, landing_dir)
     schema = raw.read("transactions_raw", position=False).schema
-    return streams.landing_stream(spark, landing_dir, schema, glob="transactions_raw*.parquet")
+    return streams.landing_stream(spark, raw.pattern("transactions_raw"), schema, raw.suffix("transactions_raw"))
 
 
 def _stream_output(spark: SparkSession, ws: Workspace, name: str, columns: list[str] | None = None) -> DataFrame:

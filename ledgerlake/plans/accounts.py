@@ -64,17 +64,21 @@ def accounts_per_customer(accounts: DataFrame) -> DataFrame:
     )
 
 
+KYC_TIME = "kyc_updated_at"
+
+
 def accounts_current_state(raw: DataFrame) -> DataFrame:
     """Clean accounts where a re-sent row with a later KYC time replaces older ones.
 
     Rows are cleaned as the clean accounts (ids required) but not
     deduplicated; the winner per account is then the latest raw
     ``Last_KYC_Updated`` timestamp (NULL oldest), then the first in stored
-    order.
+    order. The timestamp stays as ``kyc_updated_at``, so that later merges
+    can tell two reviews of one day apart.
     """
     recipe = accounts_recipe(raw.withColumn("_kyc_ts", F.col("Last_KYC_Updated")), dedup=False)
     latest = first_row_per_key(recipe.passed(), ["account_id"], [F.col("_kyc_ts").desc_nulls_last()])
-    return drop_position(latest).drop("_kyc_ts")
+    return drop_position(latest).withColumnRenamed("_kyc_ts", KYC_TIME)
 
 
 def _nfc_udf():

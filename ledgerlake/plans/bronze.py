@@ -40,13 +40,13 @@ BRONZE_TABLES = {
 }
 
 
-def read_extract(spark: SparkSession, path: str, sanitize_names: bool = False, schema=None) -> DataFrame:
+def read_extract(spark: SparkSession, path: str | list[str], sanitize_names: bool = False, schema=None) -> DataFrame:
     """Read one landed extract with its header and types, names optionally sanitised."""
     df = extract_scan(spark, path, schema)
     return sanitize_column_names(df) if sanitize_names else df
 
 
-def load_bronze(spark: SparkSession, ws: Workspace, kind: str, path: str, schema=None) -> DataFrame:
+def load_bronze(spark: SparkSession, ws: Workspace, kind: str, path: str | list[str], schema=None) -> DataFrame:
     """Load the extract at ``path`` into its raw table; a rerun replaces it."""
     spec = BRONZE_TABLES[kind]
     df = read_extract(spark, path, spec.sanitize_names, schema)

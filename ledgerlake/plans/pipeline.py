@@ -63,17 +63,18 @@ def report_views(spark: SparkSession, ws: Workspace) -> DataFrame:
     return listed.join(mapping, "view_name")
 
 
-def refresh(spark: SparkSession, ws: Workspace, extract_paths: dict[str, str]) -> DataFrame:
+def refresh(spark: SparkSession, ws: Workspace, extract_paths: dict[str, list[str]]) -> DataFrame:
     """Load every landed extract, build every clean table, count rules, create views.
 
     ``extract_paths`` maps each bronze kind (accounts, branches,
-    customers, transactions, loans, credit) to its landed file. Returns
+    customers, transactions, loans, credit) to its landed files. Clean tables
+    follow the landed files' row order, which stored tables don't keep. Returns
     the row count of each stored clean table, read back from storage.
     """
-    raw = {
-        kind: with_stored_position(bronze.load_bronze(spark, ws, kind, path))
-        for kind, path in extract_paths.items()
-    }
+    raw = {}
+    for kind, paths in extract_paths.items():
+        bronze.load_bronze(spark, ws, kind, paths)
+        raw[kind] = with_stored_position(bronze.read_extract(spark, paths, bronze.BRONZE_TABLES[kind].sanitize_names))
     built = recipes(raw)
     counts = []
     for recipe in built:

@@ -66,48 +66,49 @@ def append_evolving_loans(
     return read_merged(clean_loans.sparkSession, path).select(*clean_loans.columns)
 
 
-def _finished_batches(spark: SparkSession, progress: str) -> set[str]:
+def loaded_until(spark: SparkSession, progress: str) -> dt.datetime | None:
+    """The greatest landing time of all finished batches."""
     try:
-        return {r[0] for r in spark.read.parquet(progress).select("batch").collect()}
+        return spark.read.parquet(progress).agg(F.max("loaded_until")).first()[0]
     except AnalysisException:
-        return set()
+        return None
 
 
-def batch_bounds(raw: DataFrame, unit: str = "year") -> list[tuple[str, dt.datetime, dt.datetime | None]]:
-    """``(key, start, end)`` of every landing batch, in landing order.
+def batch_bounds(
+    raw: DataFrame, unit: str = "year", after: dt.datetime | None = None
+) -> list[tuple[dt.datetime | None, dt.datetime]]:
+    """``(after, until)`` of every batch still to load, in landing order.
 
+    A batch holds what landed in one ``unit`` of time, later than ``after``.
     One row per batch (bounded by the time span, not the data) reaches the
-    driver. ``end`` is the next batch's start, NULL for the last.
+    driver.
     """
-    starts = (
-        raw.select(F.date_trunc(unit, F.col("Ingested_At")).cast("timestamp_ntz").alias("start"))
-        .distinct()
-        .orderBy("start")
-        .collect()
-    )
-    bounds = [r.start for r in starts if r.start is not None]
-    return [
-        (b.strftime("%Y-%m-%d %H:%M:%S"), b, bounds[i + 1] if i + 1 < len(bounds) else None)
-        for i, b in enumerate(bounds)
-    ]
+    landed = raw.select(F.col("Ingested_At").cast("timestamp_ntz").alias("at"))
+    if after is not None:
+        landed = landed.filter(F.col("at") > _wall_clock(after))
+    ends = landed.groupBy(F.date_trunc(unit, F.col("at")).alias("start")).agg(F.max("at").alias("until"))
+    untils = sorted(r.until for r in ends.collect() if r.until is not None)
+    return list(zip([after, *untils[:-1]], untils, strict=True)) if untils else []
+
+
+def _wall_clock(t: dt.datetime):
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def write_batch(raw: DataFrame, batch: tuple, table: str) -> None:
+def write_batch(raw: DataFrame, batch: tuple[dt.datetime | None, dt.datetime], table: str) -> None:
     """Clean one landing batch and write it as its own partition of ``table``.
 
     The batch is selected with a range on ``Ingested_At``, which the scan
-    pushes down (row groups and files outside the range are skipped).
-    Dynamic partition overwrite replaces only this batch's partition, so
-    writing a batch again leaves one copy of its rows.
+    pushes down (row groups and files outside the range are skipped). The
+    partition is named by where the batch starts, and dynamic partition
+    overwrite replaces only that one: a batch that was in flight is written
+    anew, with whatever landed meanwhile, and never doubled.
     """
-    key, start, end = batch
-
-    def wall_clock(t: dt.datetime):
-        return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-
-    in_batch = F.col("Ingested_At") >= wall_clock(start)
-    if end is not None:
-        in_batch = in_batch & (F.col("Ingested_At") < wall_clock(end))
+    after, until = batch
+    in_batch = F.col("Ingested_At") <= _wall_clock(until)
+    if after is not None:
+        in_batch = in_batch & (F.col("Ingested_At") > _wall_clock(after))
+    key = after.strftime("%Y-%m-%d %H:%M:%S.%f") if after is not None else "start"
     rows = transactions_recipe(raw.filter(in_batch).withColumn(BATCH, F.lit(key))).clean()
     (
         rows.write.mode("overwrite")
@@ -122,31 +123,20 @@ def incremental_transactions_load(
 ) -> DataFrame:
     """Load raw transactions into the clean table batch by batch in landing order.
 
-    A batch is all rows landed in one ``unit`` of ``Ingested_At``, so rows
-    landed at the same instant always travel together. Each batch is
-    cleaned and written into its own partition with dynamic partition
-    overwrite: rerunning a batch replaces it rather than doubling it.
-    After the write commits, the batch is recorded in a progress table; a
-    restart skips recorded batches and redoes at most the one that was in
-    flight. ``stop_after`` ends the run after that many new batches (to
+    A run takes what landed after the greatest ``Ingested_At`` loaded so far,
+    in batches of one ``unit`` of landing time. Each batch is cleaned and
+    written into its own partition, and its greatest ``Ingested_At`` is
+    recorded after the write commits; a restart redoes at most the batch that
+    was in flight. ``stop_after`` ends the run after that many batches (to
     stop and resume a load on purpose).
     """
     spark = raw.sparkSession
     table = ws.table_path("transactions_incremental")
     progress = ws.progress_path("transactions_incremental")
-    done = _finished_batches(spark, progress)
-    loaded = 0
-    for batch in batch_bounds(raw, unit):
-        if batch[0] in done:
-            continue
-        if stop_after is not None and loaded >= stop_after:
-            break
+    for batch in batch_bounds(raw, unit, loaded_until(spark, progress))[:stop_after]:
         write_batch(raw, batch, table)
-        spark.createDataFrame(
-            [(batch[0], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "batch string, finished_at timestamp_ntz",
-        ).write.mode("append").parquet(progress)
-        loaded += 1
+        done = spark.createDataFrame([(batch[1],)], "loaded_until timestamp_ntz")
+        done.write.mode("append").parquet(progress)
     columns = transactions_recipe(raw).clean().columns
     try:
         return spark.read.parquet(table).select(*columns)

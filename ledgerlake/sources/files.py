@@ -41,13 +41,13 @@ def json_multiline_scan(spark: SparkSession, path: str, schema: StructType | str
     return reader.json(path)
 
 
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def parquet_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.parquet(*([path] if isinstance(path, str) else path))
 
 
-def extract_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read one landed extract, choosing the reader from the file suffix."""
-    suffix = posixpath.splitext(path.rstrip("/"))[1].lower()
+def extract_scan(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read one landed extract (a path, or several of one format), choosing the reader from the suffix."""
+    suffix = posixpath.splitext((path if isinstance(path, str) else path[0]).rstrip("/"))[1].lower()
     if suffix == ".csv":
         return csv_scan(spark, path, schema)
     if suffix == ".json":
@@ -93,7 +93,11 @@ def drop_position(df: DataFrame) -> DataFrame:
 
 
 class LandingTables:
-    """The raw tables of one landing folder, each read as ``<name>.parquet``.
+    """The raw tables of one landing folder.
+
+    An extract is every file or folder of part files called ``<name>`` or
+    ``<name>_<anything>`` with the suffix .parquet, .csv or .json; all parts
+    have one format. Loads and streams find them the same way.
 
     Each access builds a fresh lazy scan with the stored position attached;
     nothing is read until an action runs.
@@ -114,11 +118,25 @@ class LandingTables:
         self.spark = spark
         self.landing_dir = landing_dir.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.landing_dir}/{name}.parquet"
+    def _landed(self, name: str, suffix: str) -> list[str]:
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.landing_dir}/{name}{{,_*}}{suffix}")
+        files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(status.getPath().toString() for status in files.globStatus(pattern) or ())
+
+    def suffix(self, name: str) -> str:
+        """The format in which the extract landed; Parquet if nothing is there yet."""
+        return next((s for s in (".parquet", ".csv", ".json") if self._landed(name, s)), ".parquet")
+
+    def pattern(self, name: str) -> str:
+        """A path pattern for the extract's files, present and to come."""
+        return f"{self.landing_dir}/{name}{{,_*}}{self.suffix(name)}"
+
+    def paths(self, name: str) -> list[str]:
+        """The extract's files and folders in order of name."""
+        return self._landed(name, self.suffix(name)) or [f"{self.landing_dir}/{name}.parquet"]
 
     def read(self, name: str, position: bool = True) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        df = extract_scan(self.spark, self.paths(name))
         return with_stored_position(df) if position else df
 
     @property

@@ -22,16 +22,18 @@ from ledgerlake.plans.silver import TRANSACTIONS_CLEAN_SQL, transactions_recipe
 
 def landing_stream(
     spark: SparkSession,
-    folder: str,
+    pattern: str,
     schema: StructType,
-    glob: str = "*",
+    suffix: str = ".parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw transaction files arriving in ``folder`` (matching ``glob``), oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Raw transaction files arriving under ``pattern``, oldest first: single files and folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if suffix == ".csv":
+        return reader.option("header", True).csv(pattern)
+    return reader.parquet(pattern)
 
 
 def _run(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | None = None, mode: str = "append") -> None:

@@ -49,15 +49,16 @@ class Workspace:
     A workspace is keyed by the landing folder it loads and the library
     version, so two landing folders never share tables or streaming
     progress, while reruns over the same landing folder find (and replace
-    or resume) their own state. A new library version starts new state
+    or resume) their own state. Its database holds the tables and views of
+    that landing folder alone. A new library version starts new state
     rather than merging into tables written under different rules.
     """
 
-    def __init__(self, spark: SparkSession, landing_dir: str, database: str = "banking"):
+    def __init__(self, spark: SparkSession, landing_dir: str, database: str | None = None):
         self.spark = spark
         self.landing_dir = landing_dir.rstrip("/")
-        self.database = database
         key = hashlib.sha1(self.landing_dir.encode("utf-8")).hexdigest()[:12]
+        self.database = database or f"banking_{key}"
         self.root = posixpath.join(shared_root(spark), "ledgerlake", f"v{__version__}", key)
 
     def path(self, *parts: str) -> str:

@@ -132,18 +132,72 @@ def test_compacted_files_respect_the_row_cap(spark):
     assert_same_rows(spark_rows(out), duck_rows(landing, TRANSACTIONS_CLEAN_SQL))
 
 
-def test_failed_merge_leaves_the_previous_snapshot(spark):
+def test_unrecorded_version_is_not_read_as_state(spark):
     landing = fresh_landing(("accounts_raw",))
     first = spark_rows(jobs.accounts_upsert(spark, landing))
     ws = Workspace(spark, landing)
     path = ws.table_path("accounts_current")
-    # A merge that died after writing part of its snapshot: files left outside any
-    # committed version partition are not read as state.
-    os.makedirs(os.path.join(path, "_temporary", "0"), exist_ok=True)
-    current, version = upserts.current_snapshot(spark, path, jobs.Clean(spark, landing).accounts().columns)
-    assert version == 1
-    assert_same_rows(spark_rows(current), first)
+    # A merge that died half way: some of its rows are written, its version isn't recorded.
+    half = spark.read.parquet(path).filter("version = 1").drop("version").limit(20)
+    half.write.parquet(os.path.join(path, "version=2"))
+    assert upserts.recorded_sets(spark, ws.progress_path("accounts_current")) == [1]
     assert_same_rows(spark_rows(jobs.accounts_upsert(spark, landing)), first)
+    assert upserts.recorded_sets(spark, ws.progress_path("accounts_current")) == [1, 2]
+
+
+def test_later_review_of_the_same_day_wins_and_sets_fold(spark):
+    ws = Workspace(spark, fresh_landing(("accounts_raw",)))
+    order = [F.col("at").desc_nulls_last()]
+    for hour, balance in (("09", 1), ("17", 2), ("12", 3)):
+        batch = spark.createDataFrame([(7, f"2024-03-01 {hour}:00:00", balance)], "id int, at string, balance int")
+        state = upserts.merge_latest(ws, "reviews", batch, ["id"], order, fold_after=2)
+    assert [r.balance for r in state.collect()] == [2]
+    assert upserts.recorded_sets(spark, ws.progress_path("reviews")) == [4]
+
+
+def test_rows_that_land_later_in_a_loaded_year_are_loaded(spark):
+    landing = fresh_landing()
+    ws = Workspace(spark, landing)
+    raw = jobs.LandingTables(spark, landing).read("transactions_raw", position=False)
+    half = raw.filter(F.col("Ingested_At") < F.lit("2021-06-15 10:00:00").cast("timestamp_ntz"))
+    some = storage.incremental_transactions_load(ws, half).count()
+    whole = storage.incremental_transactions_load(ws, raw)
+    assert 0 < some < whole.count()
+    assert_same_rows(spark_rows(whole), duck_rows(landing, TRANSACTIONS_CLEAN_SQL))
+
+
+def test_every_layout_of_an_extract_gives_the_same_rows(spark):
+    source = fresh_landing(("transactions_raw", "accounts_raw", "branches_raw", "customers_raw", "loans_raw", "credits_raw"))
+    rows = spark.read.parquet(f"{source}/transactions_raw.parquet").filter("Description NOT LIKE '%\\n%' OR Description IS NULL")
+    want = rows.filter("Transaction_Id IS NOT NULL").count()
+    folder, files = tempfile.mkdtemp(), tempfile.mkdtemp()
+    rows.repartition(3).write.parquet(f"{folder}/transactions_raw.parquet")
+    rows.filter("AccountId % 2 = 0").write.parquet(f"{files}/transactions_raw.parquet")
+    rows.filter("AccountId % 2 != 0 OR AccountId IS NULL").write.parquet(f"{files}/transactions_raw_0002.parquet")
+    for landing in (folder, files):
+        assert jobs.LandingTables(spark, landing).transactions.count() == rows.count()
+        batch, stream = jobs.silver_transactions(spark, landing), jobs.transactions_stream_ingest(spark, landing)
+        assert batch.count() == stream.count() <= want
+
+
+def test_refresh_loads_csv_and_json_and_leaves_other_landings_alone(spark):
+    source = fresh_landing(("transactions_raw", "accounts_raw", "branches_raw", "customers_raw", "loans_raw", "credits_raw"))
+    jobs.banking_refresh(spark, source).collect()
+    before = spark.table(f"{Workspace(spark, source).database}.accounts").count()
+    text = tempfile.mkdtemp()
+    for name in ("transactions_raw", "accounts_raw", "branches_raw", "customers_raw", "loans_raw"):
+        spark.read.parquet(f"{source}/{name}.parquet").limit(50).write.option("header", True).csv(f"{text}/{name}.csv")
+    spark.read.parquet(f"{source}/credits_raw.parquet").limit(50).coalesce(1).write.json(f"{text}/credits_raw.json")
+    counts = {r.table_name: r.row_count for r in jobs.banking_refresh(spark, text).collect()}
+    assert len(counts) == 6 and all(n > 0 for n in counts.values())
+    assert spark.table(f"{Workspace(spark, source).database}.accounts").count() == before
+
+
+def test_customers_record_their_quality_counts(spark):
+    landing = fresh_landing(("transactions_raw", "accounts_raw", "branches_raw", "customers_raw", "loans_raw", "credits_raw"))
+    jobs.silver_customers(spark, landing)
+    stored = {tuple(r) for r in spark.table(Workspace(spark, landing).qualified("customers_quality")).collect()}
+    assert stored == {tuple(r) for r in jobs.silver_quality_report(spark, landing).collect() if r.table_name == "customers_clean"}
 
 
 def test_models_still_score_after_a_full_refresh_in_the_same_session(spark):
