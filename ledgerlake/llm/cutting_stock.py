@@ -81,5 +81,5 @@ def plan_sequences(histogram: dict[int, int], capacity: int, gap: float = 1e-3)
                 plan.append((pattern, copies))
                 left = left - copies * pattern
         plan += _filled_in_turn(widths, left, capacity)
-    rows = np.array([p for p, _ in plan], np.int64).reshape(-1, len(widths))
+    rows = np.array([p for p, _ in plan], np.int64).reshape(len(plan), len(widths))
     return widths, rows, np.array([n for _, n in plan], np.int64)

@@ -92,8 +92,8 @@ class LineIndex:
         self.levels = []
 
 
-@F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
 def _without(text: pa.Array, dropped: pa.Array) -> pa.Array:
+    """Each text without its dropped lines, and how many lines it had and lost."""
     texts, counts, cuts = [], [], []
     for value, keys in zip(text, dropped, strict=True):
         lines = (value.as_py() or b"").split(b"\n")
@@ -131,7 +131,8 @@ def dedup_lines(documents: DataFrame, batches: int = 4) -> DataFrame:
     drops = reduce(DataFrame.union, repeated).groupBy("doc_id").agg(F.collect_list("line").alias("_lines"))
     drops = drops.withColumnRenamed("doc_id", "_owner")
     joined = documents.join(drops, documents["doc_id"] == drops["_owner"], "left")
-    cut = joined.withColumn("_cut", _without(documents["text"].cast("binary"), F.col("_lines")))
+    without = F.arrow_udf(_without, "struct<text: string, n_lines: long, n_dropped: long>")
+    cut = joined.withColumn("_cut", without(documents["text"].cast("binary"), F.col("_lines")))
     added = {name: F.col(f"_cut.{name}") for name in ("text", "n_lines", "n_dropped")}
     return cut.withColumns(added).drop("_cut", "_owner", "_lines")
 

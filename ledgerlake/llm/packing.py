@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +68,9 @@ def pack_documents(
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).cast("int"))
     earlier = Window.partitionBy("width").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     ranks = pieces.groupBy("group", "width").count()
-    ranks = ranks.select("group", "width", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
+    # Each group reads its first rank of every width from a row without length, next to its pieces.
+    first = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start")
+    ranks = ranks.select("group", "width", first, F.lit(0).cast("long").alias("length"))
 
     first_sequence = np.cumsum([0, *copies])
     plan = {}
@@ -77,12 +80,13 @@ def pack_documents(
         plan[width] = (np.cumsum([0, *each * copies[takes]]), each, first_sequence[takes])
     shared_plan = documents.sparkSession.sparkContext.broadcast(plan)
 
-    def place(rows: pa.Table, firsts: pa.Table) -> pa.Table:
+    def place(rows: pa.Table) -> pa.Table:
+        firsts, rows = rows.filter(pc.field("length") == 0), rows.filter(pc.field("length") > 0)
         order = [(name, "ascending") for name in ("width", "doc_id", "start", "ids_crc32")]
         rows = rows.sort_by(order)
         width = rows["width"].to_numpy()
         sequence = np.empty(len(width), np.int64)
-        for w, first in zip(firsts["width"].to_pylist(), firsts["first"].to_pylist(), strict=True):
+        for w, first in zip(firsts["width"].to_pylist(), firsts["start"].to_pylist(), strict=True):
             a, b = np.searchsorted(width, [w, w + 1])
             starts, each, sequences = shared_plan.value[w]
             rank = np.arange(first, first + b - a)
@@ -91,7 +95,7 @@ def pack_documents(
         return rows.drop_columns(["width", "group"]).append_column("sequence_id", pa.array(sequence))
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long"
-    placed = pieces.groupBy("group").cogroup(ranks.groupBy("group")).applyInArrow(place, schema)
+    placed = pieces.unionByName(ranks, allowMissingColumns=True).groupBy("group").applyInArrow(place, schema)
     before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
