@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_models import gram_counts, models
-from ledgerlake.llm.shared import worker_cache
+from ledgerlake.llm.shared import stored, worker_cache
 
 LOSSES = "struct<n_tokens: long, target_loss: double, background_loss: double>"
 
@@ -59,7 +59,8 @@ def language_model_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns doc_id, n_tokens, target_loss, background_loss and score.
     """
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
+    # Stored first: Spark then knows how large the ids are before it chooses to broadcast them or to shuffle the texts.
+    good = stored(labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct(), "good-ids")
     docs = documents.select("doc_id", "text")
     target = docs.join(good, F.col("doc_id") == F.col("_good"), "left_semi")
     return cross_entropy_difference(docs, target, docs).drop("text")
