@@ -4,25 +4,25 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_models import gram_counts, models
 from ledgerlake.llm.shared import id_hash, worker_cache
 
-#: Documents of each language that are learned from, at most.
+#: Documents of each language that are learned from, about, where there are more.
 SAMPLE = 3_000
 UNKNOWN = "und"
 
 
 def language_sample(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """lang and text of up to ``sample`` documents of each language, drawn by a hash of the id."""
+    """lang and text of about ``sample`` documents of each language, drawn by a hash of the id; of a rarer language, all."""
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    by_draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = known.select("doc_id", "lang").withColumn("draw", F.row_number().over(by_draw)).where(F.col("draw") <= sample)
-    # A few thousand ids for each language.
-    chosen = F.broadcast(ids.select(F.col("doc_id").alias("_chosen")).distinct())
-    return known.join(chosen, F.col("doc_id") == F.col("_chosen")).select("lang", "text")
+    share = F.lit(1.0)
+    for lang, n in known.groupBy("lang").count().where(F.col("count") > sample).collect():
+        share = F.when(F.col("lang") == lang, sample / n).otherwise(share)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(1 << 40)
+    return known.where(draw < share).select("lang", "text")
 
 
 def language_model(sample: DataFrame):
