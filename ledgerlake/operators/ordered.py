@@ -28,6 +28,11 @@ def hour_bucket(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
+def month_bucket(ts: Column) -> Column:
+    """Bucket for a timestamp order over years: its month, so a usual key has few buckets."""
+    return F.date_trunc("month", ts)
+
+
 def magnitude_bucket(x: Column, steps_per_e: int = 100) -> Column:
     """Bucket for a numeric order: a signed log-scale class, monotone in ``x``.
 

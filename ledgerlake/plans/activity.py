@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import first_row_per_key
 from ledgerlake.operators.graph import connected_components
-from ledgerlake.operators.ordered import hour_bucket, magnitude_bucket, rank_and_running_sum
+from ledgerlake.operators.ordered import magnitude_bucket, month_bucket, rank_and_running_sum
 from ledgerlake.plans.silver import CURRENT_TRANSACTIONS_SQL, transactions_recipe, with_clean_tables
 from ledgerlake.sources.files import drop_position
 
@@ -149,16 +149,17 @@ def dormant_accounts(transactions: DataFrame, accounts: DataFrame, idle_days: in
 def duplicate_transaction_report(raw: DataFrame) -> DataFrame:
     """Transaction ids landed more than once: exact repeats or conflicting versions.
 
-    Rows are first grouped on all columns (NULLs compare equal), which
-    turns each distinct version into one row with its copy count; a
-    second grouping on the id counts versions. Both are partial
-    aggregates, so a file landed twice costs no extra shuffle volume.
+    A version is known by its landing time and a 64-bit hash of all columns
+    (NULLs compare equal), so descriptions are not shuffled. Copies of a
+    version are counted first, then versions of an id.
     """
     cols = [c for c in raw.columns if not c.startswith("_")]
+    # The hash skips NULLs, so where they stand is hashed as well.
+    version = F.xxhash64(*cols, *(F.col(c).isNull() for c in cols)).alias("_version")
     versions = (
-        raw.select(*cols)
-        .filter(F.col("Transaction_Id").isNotNull())
-        .groupBy(*cols)
+        raw.filter(F.col("Transaction_Id").isNotNull())
+        .select("Transaction_Id", "Ingested_At", version)
+        .groupBy("Transaction_Id", "Ingested_At", "_version")
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     per_id = versions.groupBy(F.col("Transaction_Id").alias("transaction_id")).agg(
@@ -184,7 +185,7 @@ def running_balance(current: DataFrame) -> DataFrame:
     :func:`transactions_current_state`) carrying the raw timestamp in
     ``_txn_ts``. Credits add, every other type subtracts. The running sum
     is computed by :func:`rank_and_running_sum`, which splits the hot
-    settlement account over many tasks by hour of the transaction.
+    settlement account over many tasks by month of the transaction.
     """
     done = current.filter(
         F.col("transaction_date").isNotNull()
@@ -197,7 +198,7 @@ def running_balance(current: DataFrame) -> DataFrame:
         rows,
         ["account_id"],
         [F.col("_txn_ts"), F.col("transaction_id")],
-        hour_bucket(F.col("_txn_ts")),
+        month_bucket(F.col("_txn_ts")),
         value="signed",
         sum_col="running_total",
     )
@@ -218,23 +219,28 @@ def top_accounts_per_branch(transactions: DataFrame, accounts: DataFrame, top: i
 def account_medians(transactions: DataFrame) -> DataFrame:
     """Exact median amount per account without gathering an account in one task.
 
-    Rows are numbered within each account in amount order by
-    :func:`rank_and_running_sum` (split by amount magnitude class, so the
-    hot account is spread over many tasks); the median is the mean of the
-    one or two middle rows.
+    Amounts are counted per account and magnitude class first. The counts
+    tell which one or two classes hold the middle rows, and only the rows of
+    those are ordered; the median is the mean of the one or two middle rows.
     """
-    amounts = transactions.select("account_id", "transaction_id", "amount")
-    counts = amounts.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = rank_and_running_sum(
-        amounts,
-        ["account_id"],
-        [F.col("amount"), F.col("transaction_id")],
-        magnitude_bucket(F.col("amount")),
-        rank_col="_r",
-    )
-    middle = ranked.join(counts, "account_id").filter(
-        (F.col("_r") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_r") == F.ceil((F.col("_n") + 1) / 2))
+    amounts = transactions.select("account_id", "amount", magnitude_bucket(F.col("amount")).alias("_class"))
+    account = Window.partitionBy("account_id")
+    before = account.orderBy("_class").rowsBetween(Window.unboundedPreceding, -1)
+    rows = F.sum("_n").over(account)
+    counts = amounts.groupBy("account_id", "_class").agg(F.count(F.lit(1)).alias("_n")).select(
+        "account_id",
+        "_class",
+        "_n",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.floor((rows + 1) / 2).alias("_low"),
+        F.ceil((rows + 1) / 2).alias("_high"),
     )
+    central = counts.filter(
+        (F.col("_before") < F.col("_high")) & (F.col("_before") + F.col("_n") >= F.col("_low"))
+    ).drop("_n")
+    rank = F.row_number().over(Window.partitionBy("account_id", "_class").orderBy("amount")) + F.col("_before")
+    middle = amounts.join(central, ["account_id", "_class"]).withColumn("_rank", rank)
+    middle = middle.filter((F.col("_rank") == F.col("_low")) | (F.col("_rank") == F.col("_high")))
     return middle.groupBy("account_id").agg(F.avg("amount").alias("median"))
 
 
@@ -325,17 +331,12 @@ def transfer_network_components(transactions: DataFrame) -> DataFrame:
         F.col("node").alias("account_id"), F.coalesce("component", "node").alias("component_id")
     )
     per_account = edges.groupBy("account_id").agg(F.sum("amount").alias("moved"))
-    volume = (
-        per_account.join(placed, "account_id")
+    totals = (
+        placed.join(per_account, "account_id", "left")
         .groupBy("component_id")
-        .agg(F.sum("moved").alias("volume"))
-    )
-    sizes = placed.groupBy("component_id").agg(F.count(F.lit(1)).alias("accounts"))
-    return (
-        placed.join(sizes, "component_id")
-        .join(volume, "component_id", "left")
-        .select("account_id", "component_id", "accounts", "volume")
+        .agg(F.count(F.lit(1)).alias("accounts"), F.sum("moved").alias("volume"))
     )
+    return placed.join(totals, "component_id").select("account_id", "component_id", "accounts", "volume")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import drop_exact_repeats
-from ledgerlake.operators.ordered import previous_value
 from ledgerlake.plans.silver import with_clean_tables
 
 # Credit bands by lower bound, highest first; anything lower is 'poor'.
@@ -54,9 +53,9 @@ def credit_score_changes(credit: DataFrame) -> DataFrame:
     pulls = drop_exact_repeats(
         credit.filter(F.col("score_date").isNotNull() & F.col("credit_score").isNotNull())
     ).select("customer_id", "score_date", "credit_score", "bureau")
-    order = [F.col("score_date"), F.col("credit_score"), F.col("bureau")]
-    by_month = F.trunc(F.col("score_date"), "month")
-    with_prev = previous_value(pulls, ["customer_id"], order, by_month, "credit_score", "previous_score")
+    # A customer has a handful of pulls, so one task can order them.
+    in_order = Window.partitionBy("customer_id").orderBy("score_date", "credit_score", "bureau")
+    with_prev = pulls.withColumn("previous_score", F.lag("credit_score").over(in_order))
     return with_prev.filter(F.col("previous_score").isNotNull()).select(
         "customer_id",
         "score_date",

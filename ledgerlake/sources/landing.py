@@ -31,7 +31,7 @@ def file_manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def _expander():
+def _expander(batch_bytes: int):
     """The per-batch expansion function, self-contained so it ships to Python
     workers by value (workers need nothing from this package installed)."""
 
@@ -42,46 +42,61 @@ def _expander():
         import pandas as pd
 
         def unsafe(name):
-            return name.startswith("/") or ".." in name.replace("\\", "/").split("/")
+            return name.startswith("/") or ".." in name.split("/")
+
+        def checked(content):
+            """The archive and its files, once every safe one has been read to its end without keeping it."""
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            files = [info for info in archive.infolist() if not info.is_dir()]
+            for info in files:
+                if not unsafe(info.filename):
+                    with archive.open(info) as member:
+                        while member.read(1 << 20):
+                            pass
+            return archive, files
 
         def members(path, content):
             try:
-                rows = []
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        if unsafe(info.filename):
-                            rows.append((path, info.filename, None, None, "unsafe member name"))
-                            continue
-                        data = zf.read(info)
-                        rows.append((path, info.filename, len(data), data, None))
-                return rows
+                archive, files = checked(content)
             except Exception as exc:  # any failure to read the archive quarantines all of it
-                return [(path, None, None, None, f"unreadable archive: {type(exc).__name__}")]
+                yield path, None, None, None, f"unreadable archive: {type(exc).__name__}"
+                return
+            for info in files:
+                if unsafe(info.filename):
+                    yield path, info.filename, None, None, "unsafe member name"
+                else:
+                    yield path, info.filename, info.file_size, archive.read(info), None
+
+        def frame(rows):
+            out = pd.DataFrame(rows, columns=["archive", "member", "size", "content", "problem"])
+            out["size"] = out["size"].astype("Int64")
+            return out
 
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for path, content in zip(batch["path"], batch["content"]):
-                rows.extend(members(path, bytes(content) if content is not None else b""))
-            out = pd.DataFrame(rows, columns=["archive", "member", "size", "content", "problem"])
-            out["size"] = out["size"].astype("Int64")
-            yield out
+                for row in members(path, bytes(content) if content is not None else b""):
+                    rows.append(row)
+                    held += row[2] or 0
+                    if held >= batch_bytes:
+                        yield frame(rows)
+                        rows, held = [], 0
+            yield frame(rows)
 
     return expand
 
 
-def expand_archives(files: DataFrame) -> DataFrame:
+def expand_archives(files: DataFrame, batch_bytes: int = 64 << 20) -> DataFrame:
     """Every member of every ZIP, plus one row per problem.
 
     Members are ``(archive, member, size, content)`` with ``problem``
     NULL. An unreadable or truncated archive gives a single row with a
     problem and no members; an unsafe member name gives a problem row for
-    that member. Folder entries give nothing. Rows per batch are capped by
-    ``spark.sql.execution.arrow.maxRecordsPerBatch``, so one executor holds
-    only a few archives at a time.
+    that member. Folder entries give nothing. A task passes members on as
+    soon as it holds ``batch_bytes`` of them, so beside the packed archives
+    it keeps no more than that and one member.
     """
-    return files.select("path", "content").mapInPandas(_expander(), EXPANDED_SCHEMA)
+    return files.select("path", "content").mapInPandas(_expander(batch_bytes), EXPANDED_SCHEMA)
 
 
 MEMBER_FILES_SCHEMA = "archive string, member string, size bigint, file string"
@@ -108,7 +123,8 @@ def _writer(target: str):
             tag = hashlib.sha1(archive.encode("utf-8")).hexdigest()[:8]
             return posixpath.join(base.rstrip("/"), f"{stem}-{tag}", member)
 
-        filesystem, root = fs.FileSystem.from_uri(target)
+        # Hadoop says s3a:// where pyarrow says s3://.
+        filesystem, root = fs.FileSystem.from_uri("s3" + target[3:] if target.startswith("s3a:") else target)
         for batch in batches:
             out = []
             for archive, member, content in zip(batch["archive"], batch["member"], batch["content"]):

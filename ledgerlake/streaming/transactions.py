@@ -48,14 +48,15 @@ def _run(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | No
     writer.start(sink).awaitTermination()
 
 
-def ingest(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def ingest(stream: DataFrame, sink: str, checkpoint: str, pieces: int = 4) -> None:
     """Clean every arriving row and append it to the clean table at ``sink``.
 
-    Rows are grouped by (year, month) before the partitioned sink, so each
-    micro-batch writes one file per partition it touches rather than one
-    per task and partition.
+    Rows are grouped by (year, month) before the partitioned sink, each month
+    in ``pieces`` by a hash of the transaction id: a micro-batch writes at
+    most that many files per partition, and a busy month as many tasks.
     """
-    clean = transactions_recipe(stream).clean().repartition("year", "month")
+    piece = F.pmod(F.xxhash64("transaction_id"), F.lit(pieces))
+    clean = transactions_recipe(stream).clean().repartition("year", "month", piece)
     _run(clean, sink, checkpoint, ["year", "month"])
 
 

@@ -195,6 +195,17 @@ def test_expand_archives_quarantines_bad_input(spark):
     assert all(r.ok for r in sizes.collect())
 
 
+def test_large_members_leave_in_small_batches(spark):
+    # Made-up archives: many members beyond the batch size, a backslash in a name, and one member with a damaged byte.
+    members = {f"m{k}.bin": bytes([65 + k]) * 5_000 for k in range(20)} | {"a\\..\\b.csv": b"1"}
+    good = _zip(members)
+    damaged = good.replace(b"T" * 5_000, b"T" * 4_999 + b"!")
+    files = spark.createDataFrame([("good.zip", good), ("bad.zip", damaged)], "path string, content binary")
+    rows = landing.expand_archives(files, batch_bytes=8_000).collect()
+    assert {r.member: bytes(r.content) for r in rows if r.archive == "good.zip"} == members
+    assert [(r.member, r.problem) for r in rows if r.archive == "bad.zip"] == [(None, "unreadable archive: BadZipFile")]
+
+
 def test_manifest_reconcile_statuses(spark):
     rows = [
         ("landing", "same", 10), ("uploaded", "same", 10),
