@@ -80,24 +80,41 @@ def _signatures(texts: DataFrame, frequent, words: int, percent: int) -> DataFra
                 first = ordered[: len(own) - -(-percent * len(own) // 100) + 1] if len(own) else own
                 group = xxhash.xxh3_64_intdigest(np.append(first, np.uint64(len(own))).tobytes()) - (1 << 63)
                 new = doc_id is not None and group not in listed
-                rows.append((doc_id, len(own), xxhash.xxh3_128_digest(own.tobytes()), group, first.view(np.int64) if new else []))
+                rows.append((doc_id, len(own), int((~often).sum()), xxhash.xxh3_128_digest(own.tobytes()), group, first.view(np.int64) if new else []))
                 listed |= {group} if new else set()
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
             arrays = [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)]
-            yield pa.record_batch(arrays, ["doc_id", "n", "set_id", "grp", "first"])
+            yield pa.record_batch(arrays, ["doc_id", "n", "rare", "set_id", "grp", "first"])
 
-    return texts.mapInArrow(sign, "doc_id long, n long, set_id binary, grp long, first array<long>")
+    return texts.mapInArrow(sign, "doc_id long, n long, rare long, set_id binary, grp long, first array<long>")
 
 
-def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
-    @F.arrow_udf("struct<set_id: binary, keys: array<long>>")
-    def make(text: pa.Array) -> pa.Array:
-        own = [shingles(value.as_py(), words) for value in text]
-        ids = pa.array([xxhash.xxh3_128_digest(keys.tobytes()) for keys in own], pa.binary())
-        return pa.StructArray.from_arrays([ids, pa.array([keys.view(np.int64) for keys in own], pa.list_(pa.int64()))], ["set_id", "keys"])
+def _texts_by_set(texts: DataFrame, words: int) -> DataFrame:
+    """Texts with the id of their shingle set, each set once a batch."""
 
-    return texts.select(make("text").alias("made")).select("made.*")
+    def name(batches):
+        for batch in batches:
+            ids = [xxhash.xxh3_128_digest(shingles(text.as_py(), words).tobytes()) for text in batch.column(0)]
+            first = pa.array(sorted({set_id: row for row, set_id in reversed(list(enumerate(ids)))}.values()), pa.int64())
+            yield pa.record_batch([pa.array(ids, pa.binary()).take(first), batch.column(0).take(first)], ["set_id", "text"])
+
+    return texts.select("text").mapInArrow(name, "set_id binary, text binary")
+
+
+def _similar(percent: int, words: int):
+    @F.arrow_udf("boolean")
+    def similar(text_a: pa.Array, text_b: pa.Array) -> pa.Array:
+        found, last, b = [], None, None
+        for left, right in zip(text_a, text_b, strict=True):
+            a, right = shingles(left.as_py(), words), right.as_py()
+            if right != last:  # copies of one text come in a row
+                last, b = right, shingles(right, words)
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            found.append((100 + percent) * both >= percent * (len(a) + len(b)))
+        return pa.array(found, pa.bool_())
+
+    return similar("text_a", "text_b")
 
 
 def _texts_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -112,6 +129,13 @@ def _texts_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return sifted.join(wanted, "doc_id", "left_semi")
 
 
+def _shared(postings: DataFrame) -> DataFrame:
+    """Postings of the keys that several groups hold, each with the most ordinary of these groups."""
+    several = (F.min("grp") != F.max("grp")).alias("several")
+    leaders = postings.groupBy("key").agg(F.min(F.struct("place", "grp")).alias("lead"), several)
+    return postings.join(leaders.where("several").drop("several"), "key")
+
+
 def _can_be_similar(percent: int) -> Column:
     """If a key is the first that two groups share, what follows it is all they can have in common."""
     common = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
@@ -142,37 +166,37 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, words: int =
     # One row per distinct set, named by its smallest doc_id; sets of one group differ in a few cases.
     sets = known.groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("grp").alias("grp"))
     sets = stored(sets, "sets")
-    several_sets = sets.groupBy("grp").agg((F.count("*") > 1).alias("mixed")).where("mixed")
-    # Most keys are held once: counts alone tell, and rows that travel are kept narrow.
-    place = F.shiftleft("n", 32).bitwiseOR(F.col("pos").cast("long")).alias("place")
-    postings = known.select("grp", "n", F.posexplode("first").alias("pos", "key")).select("key", "grp", place)
-    repeated = postings.groupBy("key").count().where("count > 1").select("key")
-    held = postings.join(repeated, "key", "left_semi").distinct()
-    held = held.select("key", "grp", F.shiftright("place", 32).alias("n"), F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).alias("pos"))
-    held = stored(held.join(several_sets, "grp", "left").fillna(False, ["mixed"]), "shared-shingles")
-    leaders = held.groupBy("key").agg(F.min(F.struct("pos", "n", "grp", "mixed")).alias("lead"), F.count("*").alias("groups"))
-    shared = stored(held.join(leaders.where("groups > 1").drop("groups"), "key"), "shared-leaders")
+    several_sets = sets.groupBy("grp").count().where("count > 1").select("grp")
     mixed = several_sets.select(F.col("grp").alias("a"), F.col("grp").alias("b"))
 
+    # A rare key has few holders, most of them one: its rows travel once, and are counted and joined where they arrive.
+    place = F.shiftleft(F.col("pos").cast("long"), 32).bitwiseOR(F.col("n")).alias("place")
+    postings = known.select("grp", "n", "rare", F.posexplode("first").alias("pos", "key"))
+    rare, often = (postings.where(which).select("key", "grp", place) for which in ("pos < rare", "pos >= rare"))
+    shared = _shared(rare.repartition("key")).union(_shared(often)).distinct()
+    size, pos = (lambda c: F.col(c).bitwiseAND(F.lit((1 << 32) - 1))), (lambda c: F.shiftright(c, 32))
+    lead = F.struct(pos("lead.place").alias("pos"), size("lead.place").alias("n"), F.col("lead.grp").alias("grp"))
+    shared = stored(shared.select("key", "grp", size("place").alias("n"), pos("place").alias("pos"), lead.alias("lead")), "shared-shingles")
+
     def verified(pairs: DataFrame) -> DataFrame:
         """Pairs of groups (a, b) opened into their sets, with those that are similar."""
         sides = [sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("grp", "doc", "set_id"))) for side in "ab"]
         pairs = pairs.join(sides[0], F.col("a") == F.col("grp_a")).join(sides[1], F.col("b") == F.col("grp_b"))
         pairs = pairs.where("set_id_a != set_id_b AND (a != b OR doc_a <= doc_b)").drop("grp_a", "grp_b")
         pairs = stored(pairs, "pairs")
-        keys = stored(_shingle_sets(_texts_of(texts, pairs), words), "shingle-sets")
+        named = _texts_by_set(_texts_of(texts, pairs), words)
         for side in "ab":
-            pairs = pairs.join(keys.select(F.col("set_id").alias(f"set_id_{side}"), F.col("keys").alias(f"keys_{side}")), f"set_id_{side}")
-        both, total = F.size(F.array_intersect("keys_a", "keys_b")), F.size("keys_a") + F.size("keys_b")
-        return pairs.where((100 + percent) * both >= percent * total).select("a", "b", "doc_a", "doc_b")
+            pairs = pairs.join(named.select(F.col("set_id").alias(f"set_id_{side}"), F.col("text").alias(f"text_{side}")), f"set_id_{side}")
+        return pairs.where(_similar(percent, words)).select("a", "b", "doc_a", "doc_b")
 
     a, b = shared.alias("a"), F.col("lead")
     to_lead = shared.select(F.struct("n", "pos").alias("a"), b.alias("b"), "grp").where(F.col("grp") != F.col("b.grp"))
     to_lead = to_lead.where(_can_be_similar(percent)).select(F.col("grp").alias("a"), F.col("b.grp").alias("b")).distinct()
     near_lead = stored(verified(to_lead), "links")
     settled = near_lead.select(F.col("a").alias("grp"), F.col("b").alias("leader")).distinct()
-    single = shared.where("NOT mixed AND NOT lead.mixed").withColumn("leader", F.col("lead.grp"))
-    settled = single.join(settled, ["grp", "leader"], "left_semi").select("key", "grp")
+    settled = settled.join(several_sets, "grp", "left_anti")
+    settled = settled.join(several_sets.withColumnRenamed("grp", "leader"), "leader", "left_anti")
+    settled = shared.withColumn("leader", F.col("lead.grp")).join(settled, ["grp", "leader"], "left_semi").select("key", "grp")
     leading = shared.where("grp = lead.grp").select("key", "grp")
     rest = shared.join(settled.union(leading), ["key", "grp"], "left_anti")
     open_pairs = rest.alias("a").join(a.select("key", "grp", "n", "pos", "lead").alias("b"), "key")
