@@ -592,16 +592,13 @@ def transactions_stream_dedup(spark: SparkSession, landing_dir: str) -> DataFram
 
 
 def branch_daily_totals_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Stream daily transaction totals per branch, closing days after three days."""
+    """Stream daily transaction totals per branch, closing days after three days and counting later rows apart."""
     ws = Workspace(spark, landing_dir)
     stream = _transactions_stream(spark, landing_dir)
-    streams.branch_daily_totals(
-        stream,
-        silver_accounts(spark, landing_dir),
-        ws.table_path("branch_daily_totals"),
-        ws.progress_path("branch_daily_totals"),
-    )
-    return _stream_output(spark, ws, "branch_daily_totals")
+    log = ws.table_path("branch_daily_arrivals")
+    accounts = silver_accounts(spark, landing_dir)
+    streams.branch_daily_arrivals(stream, accounts, log, ws.progress_path("branch_daily_arrivals"))
+    return streams.closed_days(spark, log)
 
 
 # Models --------------------------------------------------------------------------

@@ -12,7 +12,7 @@ time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -108,29 +108,62 @@ def first_copies(spark: SparkSession, log: str, schema: StructType) -> DataFrame
     )
 
 
-def branch_daily_totals(
-    stream: DataFrame, accounts: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days"
-) -> None:
-    """Daily count and amount per branch, each day emitted once it closes.
+def branch_daily_arrivals(stream: DataFrame, accounts: DataFrame, log: str, checkpoint: str) -> None:
+    """Record what each micro-batch brings, as a count and amount per day and branch.
 
-    A day closes when the watermark (the latest transaction date seen
-    minus ``lateness``) passes it; rows arriving later than that are
-    dropped from the totals by design. Branches come from a stream-static
-    join with the clean accounts; pass the stored clean table, so each
-    micro-batch reads it rather than recomputing the deduplication.
+    A micro-batch owns one folder of ``log``, so a replay replaces what it
+    wrote before. Branches come from a stream-static join with the clean
+    accounts; pass the stored clean table, so each micro-batch reads it
+    rather than recomputing the deduplication.
     """
     clean = transactions_recipe(stream).clean().filter(F.col("transaction_date").isNotNull())
-    events = clean.withColumn("day_start", F.col("transaction_date").cast("timestamp"))
-    placed = events.join(accounts.select("account_id", "branch_id"), "account_id")
-    totals = (
-        placed.withWatermark("day_start", lateness)
-        .groupBy("day_start", "branch_id")
-        .agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("total_amount"))
-        .select(
-            F.to_date("day_start").alias("day"), "branch_id", "transactions", "total_amount"
+    placed = clean.join(accounts.select("account_id", "branch_id"), "account_id")
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy(F.col("transaction_date").alias("day"), "branch_id").agg(
+            F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount")
+        )
+        totals.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+
+    (
+        placed.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(record)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
+def closed_days(spark: SparkSession, log: str, lateness_days: int = 3) -> DataFrame:
+    """Totals of the days that have closed, with the rows that came too late for them.
+
+    A day closes once a transaction ``lateness_days`` or more after it has
+    arrived, and then its totals stay as they are. Rows of later
+    micro-batches are counted in ``late_transactions`` and ``late_amount``
+    instead, so both together are all rows of the day.
+    """
+    arrivals = spark.read.parquet(log)
+    # One row per micro-batch, so one task orders them all.
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    batches = arrivals.groupBy("batch").agg(F.max("day").alias("latest"))
+    batches = batches.select("batch", F.max("latest").over(earlier).alias("latest_before"))
+    latest = arrivals.agg(F.max("day")).scalar()
+    late = F.coalesce(F.col("day") <= F.date_sub("latest_before", lateness_days), F.lit(False))
+
+    def count(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("transactions")).otherwise(0))
+
+    return (
+        arrivals.filter(F.col("day") <= F.date_sub(latest, lateness_days))
+        .join(batches, "batch")
+        .groupBy("day", "branch_id")
+        .agg(
+            count(~late).alias("transactions"),
+            F.sum(F.when(~late, F.col("amount"))).alias("total_amount"),
+            count(late).alias("late_transactions"),
+            F.sum(F.when(late, F.col("amount"))).alias("late_amount"),
         )
     )
-    _run(totals, sink, checkpoint)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests: the

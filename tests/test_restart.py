@@ -166,6 +166,25 @@ def test_rows_that_land_later_in_a_loaded_year_are_loaded(spark):
     assert_same_rows(spark_rows(whole), duck_rows(landing, TRANSACTIONS_CLEAN_SQL))
 
 
+def test_daily_totals_and_late_rows_are_all_rows_of_closed_days(spark):
+    landing = fresh_landing(("transactions_raw", "accounts_raw"))
+    rest = _split_by_ingestion(landing)
+    before = {(r.day, r.branch_id): r for r in jobs.branch_daily_totals_stream(spark, landing).collect()}
+    assert before and all(r.late_transactions == 0 for r in before.values())
+    half = rest.num_rows // 2
+    for k, part in enumerate((rest.slice(0, half), rest.slice(half))):
+        pq.write_table(part, os.path.join(landing, f"transactions_raw_000{k + 2}.parquet"))
+        after = {(r.day, r.branch_id): r for r in jobs.branch_daily_totals_stream(spark, landing).collect()}
+    for key, row in before.items():
+        assert (after[key].transactions, after[key].total_amount) == (row.transactions, row.total_amount)
+    assert sum(r.late_transactions for r in after.values()) > 0
+    placed = jobs.silver_transactions(spark, landing).join(jobs.silver_accounts(spark, landing), "account_id")
+    want = placed.groupBy("transaction_date", "branch_id").count().collect()
+    closed = max(day for day, _ in after)
+    want = {(r[0], r[1]): r[2] for r in want if r[0] is not None and r[0] <= closed}
+    assert {key: r.transactions + r.late_transactions for key, r in after.items()} == want
+
+
 def test_every_layout_of_an_extract_gives_the_same_rows(spark):
     source = fresh_landing(("transactions_raw", "accounts_raw", "branches_raw", "customers_raw", "loans_raw", "credits_raw"))
     rows = spark.read.parquet(f"{source}/transactions_raw.parquet").filter("Description NOT LIKE '%\\n%' OR Description IS NULL")
