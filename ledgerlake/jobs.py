@@ -585,8 +585,8 @@ def transactions_stream_dedup(spark: SparkSession, landing_dir: str) -> DataFram
     """Stream transactions keeping the first landed copy of each id."""
     ws = Workspace(spark, landing_dir)
     stream = _transactions_stream(spark, landing_dir)
-    log = ws.table_path("transactions_first_copy_log")
-    streams.dedup(stream, log, ws.progress_path("transactions_first_copy"))
+    log = ws.table_path("transactions_first_copies")
+    streams.dedup(stream, log, ws.progress_path("transactions_first_copies"))
     schema = Clean(spark, landing_dir).transactions().schema
     return streams.first_copies(spark, log, schema).select(*schema.fieldNames())
 

@@ -12,6 +12,8 @@ time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,6 +50,11 @@ def _run(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | No
     writer.start(sink).awaitTermination()
 
 
+def _run_batches(df: DataFrame, record: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer.foreachBatch(record).start().awaitTermination()
+
+
 def ingest(stream: DataFrame, sink: str, checkpoint: str, pieces: int = 4) -> None:
     """Clean every arriving row and append it to the clean table at ``sink``.
 
@@ -61,34 +68,25 @@ def ingest(stream: DataFrame, sink: str, checkpoint: str, pieces: int = 4) -> No
 
 
 def dedup(stream: DataFrame, log: str, checkpoint: str) -> None:
-    """Keep, per transaction id, the copy landed first; record changes in ``log``.
-
-    A streaming aggregation keeps one state entry per id holding the
-    earliest-landed row seen so far (``min_by`` on ``ingested_at``), in
-    the state store, partitioned by id across the cluster and restored
-    from the checkpoint after a restart. In update mode each micro-batch
-    emits only the ids it touched, and they are appended to ``log``.
-    :func:`first_copies` reads the table back as the per-id minimum over
-    the log, so the answer does not depend on how rows are split into
-    micro-batches or ordered within one, and a replayed micro-batch adds
-    nothing new. Everything runs in the JVM.
+    """Keep, per transaction id, the copy landed first of each micro-batch in ``log``.
+
+    :func:`first_copies` reads the table back as the first copy over all
+    micro-batches, so the answer does not depend on how rows are split into
+    them, and the stream itself keeps no state that grows with the ids. A
+    micro-batch owns one folder of ``log``, so a replay replaces what it
+    wrote before.
     """
     clean = transactions_recipe(stream).clean()
-    firsts = clean.groupBy("transaction_id").agg(
-        F.min_by(F.struct(*clean.columns), F.col("ingested_at")).alias("first")
-    )
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.select("first.*").write.mode("append").parquet(log)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        _first_landed(batch, clean.columns).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+
+    _run_batches(clean, record, checkpoint)
 
-    (
-        firsts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+
+def _first_landed(rows: DataFrame, columns: list[str]) -> DataFrame:
+    first = F.min_by(F.struct(*columns), F.col("ingested_at")).alias("first")
+    return rows.groupBy("transaction_id").agg(first).select("first.*")
 
 
 def first_copies(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
@@ -101,11 +99,7 @@ def first_copies(spark: SparkSession, log: str, schema: StructType) -> DataFrame
         rows = spark.read.parquet(log)
     except AnalysisException:
         rows = spark.createDataFrame([], schema)
-    return (
-        rows.groupBy("transaction_id")
-        .agg(F.min_by(F.struct(*columns), F.col("ingested_at")).alias("first"))
-        .select("first.*")
-    )
+    return _first_landed(rows, columns)
 
 
 def branch_daily_arrivals(stream: DataFrame, accounts: DataFrame, log: str, checkpoint: str) -> None:
@@ -125,13 +119,7 @@ def branch_daily_arrivals(stream: DataFrame, accounts: DataFrame, log: str, chec
         )
         totals.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
-    (
-        placed.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(record)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    _run_batches(placed, record, checkpoint)
 
 
 def closed_days(spark: SparkSession, log: str, lateness_days: int = 3) -> DataFrame:
