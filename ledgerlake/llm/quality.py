@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from ledgerlake.llm.shared import id_hash, worker_cache
 #: Labelled documents of each kind that are learned from, at most: half for the dictionaries, half to calibrate.
 SAMPLE = 8_000
 DICTIONARY_BYTES = 1 << 20
+#: Bytes of text that a dictionary takes from one place, at least, where a text's share allows.
+STRETCH = 1024
 LEVEL = 3
 #: Score from which a document counts as good.
 ACCEPTED = 0.3
@@ -33,13 +37,21 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int = SAMPL
 
 
 def _dictionary(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
-    """Stretches from all over the texts, as many from each as fit."""
+    """Stretches at even distances over each text, as many from each as fit.
+
+    A hash of the text shifts them, so however few fit, all parts of texts are equally likely to be learned from.
+    """
     each = max(64, size // max(1, len(texts)))
+    pieces = max(1, each // STRETCH)
+    width = each // pieces - 1
     stretches = []
     for text in texts:
-        pieces = max(1, min(4, each // 256, len(text) // 256))
-        starts = np.linspace(0, max(0, len(text) - each // pieces), pieces).astype(int)
-        stretches += [text[a : a + each // pieces] for a in starts]
+        if len(text) < each:
+            stretches.append(text)
+            continue
+        shift = zlib.crc32(text) / (1 << 32)
+        starts = ((np.arange(pieces) + shift) * ((len(text) - width + 1) / pieces)).astype(int)
+        stretches += [text[a : a + width] for a in starts]
     return b"\n".join(stretches)[:size]
 
 

@@ -18,7 +18,7 @@ from ledgerlake.llm.language import predicted_languages
 from ledgerlake.llm.line_dedup import LineIndex, dedup_lines, line_dedup_digest
 from ledgerlake.llm.lm_scoring import cross_entropy_difference
 from ledgerlake.llm.packing import pack_documents
-from ledgerlake.llm.quality import quality_scores
+from ledgerlake.llm.quality import _dictionary, quality_scores
 from ledgerlake.llm.similar_sets import similar_documents
 from ledgerlake.llm.token_counts import apply_edits, with_token_tree
 from ledgerlake.llm.token_store import token_store_digest
@@ -210,6 +210,13 @@ def test_learned_scores_hold_on_unseen_documents(spark, sf001, nothing):
     assert quality_scores(nothing, labels).collect() == predicted_languages(nothing.selectExpr("*", "'en' AS lang")).collect() == []
 
 
+@pytest.mark.parametrize("n", [10, 400, 4_000])
+def test_dictionaries_learn_from_all_parts_of_texts(n):
+    learned = _dictionary([b"%08d" % k + b"a" * 3_000 + b"b" * 3_000 + b"c" * 3_000 for k in range(n)])
+    assert len(learned) > 0.95 * min(1 << 20, n * 9_000)
+    assert all(0.25 < learned.count(part) / len(learned) < 0.42 for part in (b"a", b"b", b"c"))
+
+
 def test_odd_texts_have_defined_scores(spark, documents, nothing):
     labelled = documents.selectExpr("*", "if(doc_id % 2 = 0, 'xx', null) AS lang")
     rows = {r.doc_id: r for r in predicted_languages(labelled).collect()}
