@@ -17,6 +17,8 @@ DICTIONARY_BYTES = 1 << 20
 #: Bytes of text that a dictionary takes from one place, at least, where a text's share allows.
 STRETCH = 1024
 LEVEL = 3
+#: Bytes compressed at once: after more, a text's own words take the dictionary's place and at last push it out of reach.
+SLICE = 1 << 14
 #: Score from which a document counts as good.
 ACCEPTED = 0.3
 
@@ -66,6 +68,13 @@ def _compressors(dictionaries: tuple[bytes, bytes]) -> list:
     return made
 
 
+def _saved(compressors: list, text: bytes) -> int:
+    """Bytes that the second compressor saves against the first over all slices of a text."""
+    slices = [text[a : a + SLICE] for a in range(0, len(text), SLICE)]
+    bad, good = (sum(len(c.compress(part)) for part in slices) for c in compressors)
+    return bad - good
+
+
 def _calibrated(gains: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve through the labels (a few Newton steps, lightly shrunk)."""
     x, weights = np.stack([gains, np.ones(len(gains))], axis=1), np.zeros(2)
@@ -103,9 +112,8 @@ class QualityModel:
         def measure(text: pa.Array) -> pa.Array:
             if "compressors" not in cache.value:
                 cache.value["compressors"] = _compressors(dictionaries.value)
-            bad, good = cache.value["compressors"]
-            values = [value.as_py() or b"" for value in text]
-            return pa.array([(len(bad.compress(v)) - len(good.compress(v))) / (len(v) + 64) for v in values], pa.float64())
+            values = (value.as_py() or b"" for value in text)
+            return pa.array([_saved(cache.value["compressors"], v) / (len(v) + 64) for v in values], pa.float64())
 
         return F.arrow_udf(measure, "double")(F.col(text).cast("binary"))
 

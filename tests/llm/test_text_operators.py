@@ -18,7 +18,7 @@ from ledgerlake.llm.language import predicted_languages
 from ledgerlake.llm.line_dedup import LineIndex, dedup_lines, line_dedup_digest
 from ledgerlake.llm.lm_scoring import cross_entropy_difference
 from ledgerlake.llm.packing import pack_documents
-from ledgerlake.llm.quality import _dictionary, quality_scores
+from ledgerlake.llm.quality import _compressors, _dictionary, _saved, quality_scores
 from ledgerlake.llm.similar_sets import similar_documents
 from ledgerlake.llm.token_counts import apply_edits, with_token_tree
 from ledgerlake.llm.token_store import token_store_digest
@@ -217,6 +217,16 @@ def test_dictionaries_learn_from_all_parts_of_texts(n):
     assert all(0.25 < learned.count(part) / len(learned) < 0.42 for part in (b"a", b"b", b"c"))
 
 
+def test_every_part_of_a_long_text_counts_for_its_quality():
+    rng = random.Random(6)
+    words = [[rng.randbytes(8).hex().encode() for _ in range(2_000)] for _ in range(3)]
+    bad, good, neutral = (lambda n, w=w: b" ".join(rng.choices(w, k=n)) for w in words)
+    compressors = _compressors((bad(20_000), good(20_000)))
+    passage, rest = good(20_000), neutral(200_000)
+    first, last = _saved(compressors, passage + rest), _saved(compressors, rest + passage)
+    assert first > 10_000 and 0.9 * first < last < 1.1 * first
+
+
 def test_odd_texts_have_defined_scores(spark, documents, nothing):
     labelled = documents.selectExpr("*", "if(doc_id % 2 = 0, 'xx', null) AS lang")
     rows = {r.doc_id: r for r in predicted_languages(labelled).collect()}
