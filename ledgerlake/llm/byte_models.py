@@ -41,7 +41,7 @@ def gram_counts(texts: DataFrame) -> Counts:
     }
 
 
-def _smoothed(counts: np.ndarray, shorter: np.ndarray, interpolate: bool) -> np.ndarray:
+def _smoothed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Next-byte probabilities; what a context hasn't seen is left to the context one byte shorter.
 
     A context escapes as often as it has met new bytes: seen kinds / (seen + kinds).
@@ -50,7 +50,7 @@ def _smoothed(counts: np.ndarray, shorter: np.ndarray, interpolate: bool) -> np.
     total = counts.sum(axis=-1, keepdims=True) + kinds
     escape = np.divide(kinds, total, out=np.ones_like(total), where=total > 0)
     seen = np.divide(counts, total, out=np.zeros_like(counts), where=total > 0)
-    return seen + escape * shorter if interpolate else np.where(counts > 0, seen, escape * shorter)
+    return np.where(counts > 0, seen, escape * shorter)
 
 
 class ByteModels:
@@ -60,7 +60,7 @@ class ByteModels:
     symbol, since no context tells them apart.
     """
 
-    def __init__(self, counts: Counts, interpolate: bool = False):
+    def __init__(self, counts: Counts):
         self.kinds = list(counts)
         grams = np.unique(np.concatenate([g for g, _ in counts.values()]))
         met = np.unique([grams >> shift & 255 for shift in (24, 16, 8, 0)])
@@ -80,11 +80,11 @@ class ByteModels:
             three = np.bincount((b * size + c) * size + d, n, size**3).reshape(-1, size)
             rows = np.searchsorted(contexts, (a * size + b) * size + c)
             four = np.bincount(rows * size + d, n, len(contexts) * size).reshape(-1, size)
-            p = _smoothed(one, np.full(size, 1 / 256), interpolate)
-            p = _smoothed(two, p, interpolate)
-            p = _smoothed(three, np.tile(p, (size, 1)), interpolate)
+            p = _smoothed(one, np.full(size, 1 / 256))
+            p = _smoothed(two, p)
+            p = _smoothed(three, np.tile(p, (size, 1)))
             self.bits[: size * size, :, k] = -np.log2(p)
-            self.bits[size * size :, :, k] = -np.log2(_smoothed(four, p[contexts % size**2], interpolate))
+            self.bits[size * size :, :, k] = -np.log2(_smoothed(four, p[contexts % size**2]))
         self.bits = self.bits.reshape(-1, len(counts))
 
     def code_lengths(self, text: bytes) -> np.ndarray:
@@ -97,8 +97,8 @@ class ByteModels:
         return total
 
 
-def models(cache: dict, counts, interpolate: bool = False) -> ByteModels:
+def models(cache: dict, counts) -> ByteModels:
     """The worker's models, built once from broadcast counts."""
     if "models" not in cache:
-        cache["models"] = ByteModels(counts.value, interpolate)
+        cache["models"] = ByteModels(counts.value)
     return cache["models"]

@@ -2,56 +2,115 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.byte_models import gram_counts, models
-from ledgerlake.llm.shared import stored, worker_cache
+from ledgerlake.llm.shared import stored
+
+KINDS = ("target", "background")
+#: Stands before the first word of a text and after its last.
+EDGE = 0
+
+
+def _word_pairs():
+    """A function from a text column to its words, each with the word before it, as 64-bit hashes.
+
+    Words are what stands between white space. The end of a text counts as a word. Null or empty text has none.
+    """
+
+    def pairs(text: pa.Array) -> pa.Array:
+        lists = pc.utf8_split_whitespace(pc.fill_null(text, "").cast(pa.large_string()))
+        sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+        found = lists.flatten().dictionary_encode()
+        known = [int.from_bytes(hashlib.blake2b(w.encode(), digest_size=8).digest(), "little", signed=True) if w else EDGE for w in found.dictionary.to_pylist()]
+        words, owner = np.array(known, np.int64)[found.indices.to_numpy()], np.repeat(np.arange(len(text)), sizes)
+        # White space at either end of a text leaves an empty word there.
+        words, owner = words[words != EDGE], owner[words != EDGE]
+        filled = (pc.binary_length(pc.fill_null(text, "")).to_numpy(zero_copy_only=False) > 0).astype(np.int64)
+        ends = np.cumsum(np.bincount(owner, minlength=len(text)) + filled)
+        word = np.full(ends[-1] if len(ends) else 0, EDGE, np.int64)
+        inner = np.ones(len(word), bool)
+        inner[ends[filled > 0] - 1] = False
+        word[inner] = words
+        first = np.concatenate([[EDGE], word])[: len(word)]
+        both = pa.StructArray.from_arrays([pa.array(first), pa.array(word)], ["first", "word"])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), both)
 
-LOSSES = "struct<n_tokens: long, target_loss: double, background_loss: double>"
+    return F.arrow_udf(pairs, "array<struct<first: long, word: long>>")
+
+
+def _kinds_met(count: str, rate: float) -> Column:
+    """How many of a row's sequences, 0 to 1, a sample of the corpus at this rate is expected to hold."""
+    return 1 - F.pow(F.lit(1 - rate), F.col(count))
+
+
+def _pair_bits(texts: DataFrame) -> DataFrame | None:
+    """pair, and the bits that each model needs for its word after the one before; None if a corpus is empty.
+
+    ``texts`` has text, target and background: how often the text counts for either.
+    """
+    pairs = texts.select(F.explode(_word_pairs()("text")).alias("p"), *KINDS).groupBy("p.first", "p.word")
+    pairs = stored(pairs.agg(*(F.sum(k).alias(k) for k in KINDS)), "word-pairs")
+    totals = pairs.agg(*(F.sum(k).alias(k) for k in KINDS)).first()
+    if not all(totals):
+        return None
+    rates = {k: min(totals) / totals[k] for k in KINDS}
+    # Both tables are stored, so that Spark can split a common word's rows in the joins below.
+    words = stored(pairs.groupBy("word").agg(*(F.sum(k).alias(f"{k}_word") for k in KINDS)), "words")
+    size, *met = words.agg(F.count("*"), *(F.sum(_kinds_met(f"{k}_word", rates[k])) for k in KINDS)).first()
+    contexts = pairs.groupBy("first").agg(
+        *(F.sum(F.col(k) * rates[k]).alias(f"{k}_seen") for k in KINDS), *(F.sum(_kinds_met(k, rates[k])).alias(f"{k}_met") for k in KINDS)
+    )
+    joined = pairs.join(stored(contexts, "contexts"), "first").join(words, "word")
+    bits = []
+    for k, kinds in zip(KINDS, met, strict=True):
+        alone = (F.col(f"{k}_word") * rates[k] + kinds / size) / (min(totals) + kinds)
+        after = (F.col(k) * rates[k] + F.col(f"{k}_met") * alone) / (F.col(f"{k}_seen") + F.col(f"{k}_met"))
+        bits.append((-F.log2(F.when(F.col(f"{k}_seen") > 0, after).otherwise(alone))).cast("float").alias(f"{k}_bits"))
+    return joined.select(F.xxhash64("first", "word").alias("_pair"), *bits)
 
 
 def cross_entropy_difference(documents: DataFrame, target: DataFrame, background: DataFrame) -> DataFrame:
     """How much better the target's model predicts each document than the background's.
 
     ``target`` and ``background`` have a text column; every whole text is
-    counted. Both models predict bytes from the three before, share the bytes
-    of both corpora as their vocabulary and are smoothed alike. The larger
-    corpus's counts are scaled down to the smaller one's total first, so that
-    neither model wins by having seen more.
-
-    Returns the rows and columns of ``documents`` with n_tokens, target_loss
-    and background_loss (bits a token) and score (target less background:
-    below 0 is nearer to the target); columns of those names are replaced.
-    Null or empty text, or an empty corpus, gives null losses.
+    counted. Both models predict words from the word before, share the words
+    of all texts as their vocabulary and are smoothed alike: a context leaves
+    to the words' own frequencies as much as it has met new words. The larger
+    corpus's counts are scaled down to the smaller one's total, as fractions,
+    so that neither model wins by having seen more and no pair is lost. The
+    counts grow with the corpora and stay distributed.
+
+    Returns the rows and columns of ``documents`` with n_tokens (words, and
+    the end of the text), target_loss and background_loss (bits a token) and
+    score (target less background: below 0 is nearer to the target); columns
+    of those names are replaced. Null or empty text, or an empty corpus,
+    gives null losses.
     """
-    spark = documents.sparkSession
-    kinds = [df.select(F.lit(kind).alias("kind"), F.col("text").cast("binary").alias("text")) for kind, df in (("target", target), ("background", background))]
-    learned = gram_counts(kinds[0].union(kinds[1]).where("text IS NOT NULL"))
-    least = min((n.sum() for _, n in learned.values()), default=0)
-    matched = {}
-    for kind in ("target", "background"):
-        if len(learned) == 2:
-            grams, n = learned[kind]
-            n = np.round(n * (least / n.sum()))
-            matched[kind] = (grams[n > 0], n[n > 0])
-    counts, cache, ready = spark.sparkContext.broadcast(matched), worker_cache(spark), len(matched) == 2
-
-    def losses(text: pa.Array) -> pa.Array:
-        rows = []
-        for value in text:
-            value = value.as_py() or b""
-            bits = models(cache.value, counts, interpolate=True).code_lengths(value) / len(value) if value and ready else (None, None)
-            rows.append({"n_tokens": len(value), "target_loss": bits[0], "background_loss": bits[1]})
-        kind = [("n_tokens", pa.int64()), ("target_loss", pa.float64()), ("background_loss", pa.float64())]
-        return pa.array(rows, pa.struct(kind))
-
-    scored = documents.withColumn("_losses", F.arrow_udf(losses, LOSSES)(documents["text"].cast("binary")))
-    names = ("n_tokens", "target_loss", "background_loss")
-    added = {name: F.col(f"_losses.{name}") for name in names}
-    return scored.withColumns(added).withColumn("score", F.col("target_loss") - F.col("background_loss")).drop("_losses")
+    weighted = lambda df, t, b: df.select(F.col("text").cast("string").alias("text"), F.lit(t).alias("target"), F.lit(b).alias("background"))
+    texts = weighted(target, 1, 0).union(weighted(background, 0, 1))
+    if documents is not background:  # their words need bits too
+        texts = texts.union(weighted(documents, 0, 0))
+    bits = _pair_bits(texts)
+    added = ("n_tokens", "target_loss", "background_loss", "score")
+    kept = [c for c in documents.columns if c not in added]
+    rows = documents.select(*kept, F.monotonically_increasing_id().alias("_row"), _word_pairs()(F.col("text").cast("string")).alias("_pairs"))
+    rows = rows.select(*kept, "_row", F.posexplode_outer("_pairs").alias("_place", "_p"))
+    # A document's columns travel with its first word only.
+    leads = F.coalesce("_place", F.lit(0)) == 0
+    pair = F.when(F.col("_p").isNotNull(), F.xxhash64("_p.first", "_p.word")).alias("_pair")
+    rows = rows.select("_row", pair, *(F.when(leads, F.col(c)).alias(c) for c in kept))
+    none = F.lit(None).cast("float")
+    rows = rows.withColumns({f"{k}_bits": none for k in KINDS}) if bits is None else rows.join(bits, "_pair", "left")
+    scored = rows.groupBy("_row").agg(
+        *(F.first(c, ignorenulls=True).alias(c) for c in kept), F.count("_pair").alias("n_tokens"), *(F.avg(f"{k}_bits").alias(f"{k}_loss") for k in KINDS)
+    )
+    return scored.drop("_row").withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def language_model_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -227,6 +227,40 @@ def test_every_part_of_a_long_text_counts_for_its_quality():
     assert first > 10_000 and 0.9 * first < last < 1.1 * first
 
 
+def test_likeness_follows_words_and_their_order(spark):
+    """Made-up texts; both corpora have the same words, and the background has them in another order."""
+    corpus = lambda *texts: spark.createDataFrame([(t,) for t in texts], "text string")
+    target, background = ["north wind blows cold"] * 3, ["cold blows wind north"] * 30 + ["once seen"]
+    documents = [" north wind\nblows cold ", "cold blows wind north", "once seen", "never met", " ", "", None]
+    rows = {r.text: r for r in cross_entropy_difference(corpus(*documents), corpus(*target), corpus(*background)).collect()}
+
+    def bits(text, mine, other):
+        """The same model, counted in plain Python."""
+        ends = lambda t: list(zip(["", *t.split()], [*t.split(), ""], strict=True))
+        pairs, others = (collections.Counter(p for t in c for p in ends(t)) for c in (mine, other))
+        words = collections.Counter()
+        for (_, w), n in pairs.items():
+            words[w] += n
+        rate = min(pairs.total(), others.total()) / pairs.total()
+        met = lambda counts: sum(1 - (1 - rate) ** n for n in counts)
+        size = len({w for t in [*mine, *other, *filter(None, documents)] for _, w in ends(t)})
+        total = 0
+        for v, w in ends(text):
+            p = (rate * words[w] + met(words.values()) / size) / (rate * pairs.total() + met(words.values()))
+            after = [n for (a, _), n in pairs.items() if a == v]
+            if after:
+                p = (rate * pairs[v, w] + met(after) * p) / (rate * sum(after) + met(after))
+            total -= np.log2(p)
+        return total / len(ends(text))
+
+    for text in documents[:5]:
+        assert rows[text].n_tokens == len(text.split()) + 1
+        assert rows[text].target_loss == pytest.approx(bits(text, target, background), rel=1e-5)
+        assert rows[text].background_loss == pytest.approx(bits(text, background, target), rel=1e-5)
+    assert rows[documents[0]].score < -0.5 and rows[documents[1]].score > 0.5 and rows["once seen"].score > 0
+    assert rows[""].score is None and rows[None].score is None and len(rows) == len(documents)
+
+
 def test_odd_texts_have_defined_scores(spark, documents, nothing):
     labelled = documents.selectExpr("*", "if(doc_id % 2 = 0, 'xx', null) AS lang")
     rows = {r.doc_id: r for r in predicted_languages(labelled).collect()}
