@@ -32,11 +32,16 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> D
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates, and one row of each id."""
-    groups = similar_documents(docs)
-    first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id IS NULL")).select(docs.columns)
+    """Keep the row of smallest id of each group of near-duplicate texts.
+
+    Different texts under one id are told apart; rows without an id all stay.
+    """
+    named = docs.where("doc_id IS NOT NULL").withColumn("_text_id", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(named.select(F.col("_text_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("_text_id"), "component_id")
+    ids = named.select("_text_id", "doc_id").distinct()
+    first = groups.distinct().join(ids, "_text_id").groupBy("component_id").agg(F.min(F.struct("doc_id", "_text_id")).alias("first"))
+    kept = named.join(first.select("first._text_id"), "_text_id", "left_semi").dropDuplicates(["_text_id"])
+    return kept.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

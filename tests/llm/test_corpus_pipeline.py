@@ -14,3 +14,11 @@ def test_pipeline_runs_stage_by_stage(spark, sf001):
         assert 0.5 * before < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert packed.where("start = 0").count() == docs.count()
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    text = lambda word: " ".join(f"{word}{k}" for k in range(40))
+    rows = [(1, text("a")), (2, text("a")), (2, text("b")), (2, text("b")), (2, text("c")), (3, text("c") + " more"), (None, text("a")), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[2], rows[4], *rows[6:]]))
