@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.decontamination import contamination_digest, find_contamination
@@ -261,6 +262,15 @@ def test_likeness_follows_words_and_their_order(spark):
     assert rows[""].score is None and rows[None].score is None and len(rows) == len(documents)
 
 
+def test_what_a_large_corpus_holds_once_still_counts_for_it(spark):
+    """Made-up texts; the background is a hundred times the target."""
+    corpus = lambda *texts: spark.createDataFrame([(t,) for t in texts], "text string")
+    background = ["a plain line of common words"] * 200 + ["xqzj kvwp"]
+    scored = cross_entropy_difference(corpus("xqzj kvwp", "jzqx pwvk"), corpus(*background[:2]), corpus(*background))
+    once, never = (scored.where(F.col("text") == text).first() for text in ("xqzj kvwp", "jzqx pwvk"))
+    assert once.background_loss < never.background_loss - 0.001 and once.score > never.score + 0.001
+
+
 def test_odd_texts_have_defined_scores(spark, documents, nothing):
     labelled = documents.selectExpr("*", "if(doc_id % 2 = 0, 'xx', null) AS lang")
     rows = {r.doc_id: r for r in predicted_languages(labelled).collect()}
