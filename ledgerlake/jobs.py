@@ -21,9 +21,11 @@ from ledgerlake.plans import (
     bronze,
     credit,
     customers,
+    deliveries,
     integrity,
     loans,
     models,
+    month_end,
     pipeline,
     reports,
     silver,
@@ -333,6 +335,27 @@ def _file_uri(path: str) -> str:
     return "file://" + path
 
 
+def _deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return LandingTables(spark, landing_dir).read("landed_extracts", position=False)
+
+
+def landed_extracts_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load every delivered archive of extracts into raw and clean tables, in a
+    database of their own; records and control total per archive and table."""
+    ws = Workspace(spark, f"{landing_dir.rstrip('/')}/landed_extracts")
+    return deliveries.refresh_from_deliveries(ws, _deliveries(spark, landing_dir))
+
+
+def delivery_withdrawal(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the delivered archives, then withdraw the one delivered last; every table's
+    rows and control total before and after. The tables are apart from those of
+    :func:`landed_extracts_refresh`, which keep the delivery."""
+    ws = Workspace(spark, f"{landing_dir.rstrip('/')}/landed_extracts/corrected")
+    landed = _deliveries(spark, landing_dir)
+    deliveries.refresh_from_deliveries(ws, landed)
+    return deliveries.withdraw_delivery(ws, deliveries.latest_delivery(ws, landed))
+
+
 # Accounts ----------------------------------------------------------------------
 
 
@@ -364,6 +387,16 @@ def accounts_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     return upserts.merge_latest(ws, "accounts_current", batch, ["account_id"], newest_first).drop(accounts.KYC_TIME)
 
 
+def accounts_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Merge the accounts extract into the stored versions and rebuild table
+    accounts_history: every version with the time span in which it was valid."""
+    ws = Workspace(spark, landing_dir)
+    batch = accounts.account_versions(LandingTables(spark, landing_dir).accounts)
+    versions = upserts.merge_latest(ws, "accounts_versions", batch, ["account_id", accounts.VALID_FROM], [])
+    history = accounts.accounts_history(versions)
+    return store_table(history, ws, "accounts_history", "Every version of every account, with its time span", {"quality": "silver"})
+
+
 # Customers ---------------------------------------------------------------------
 
 
@@ -390,6 +423,20 @@ def customer_identity_clusters(spark: SparkSession, landing_dir: str) -> DataFra
     return customers.customer_identity_clusters(LandingTables(spark, landing_dir).read("customers_raw", False))
 
 
+def customer_master(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One record per person with the accounts and loans of all of the person's customer
+    ids; which id belongs to whom is stored as table customer_persons."""
+    clean = Clean(spark, landing_dir)
+    persons = store_table(
+        customer_identity_clusters(spark, landing_dir).select("customer_id", F.col("cluster_id").alias("person_id")),
+        Workspace(spark, landing_dir),
+        "customer_persons",
+        "The person behind each customer id",
+        {"quality": "silver"},
+    )
+    return customers.customer_master(persons, clean.customers(), clean.accounts(), clean.loans())
+
+
 # Loans -------------------------------------------------------------------------
 
 
@@ -404,6 +451,18 @@ def branch_loan_exposure(spark: SparkSession, landing_dir: str) -> DataFrame:
     return loans.branch_loan_exposure(clean.loans(), clean.accounts())
 
 
+def branch_loan_exposure_by_city(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loan amount per canonical city of the home branches."""
+    exposure = branch_loan_exposure(spark, landing_dir)
+    return loans.branch_loan_exposure_by_city(exposure, Clean(spark, landing_dir).branches())
+
+
+def loan_score_at_sanction(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each loan with the credit score known on the day it was sanctioned."""
+    clean = Clean(spark, landing_dir)
+    return loans.loan_score_at_sanction(clean.loans(), clean.credit())
+
+
 def debt_to_income(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Debt-to-income ratio and band per borrower."""
     return loans.debt_to_income(Clean(spark, landing_dir).loans())
@@ -456,6 +515,12 @@ def branch_monthly_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
     return activity.branch_monthly_volume(clean.transactions(), clean.accounts())
 
 
+def month_end_restatement(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each branch's monthly figures as known at the close and after late and corrected rows."""
+    raw = LandingTables(spark, landing_dir).transactions
+    return month_end.month_end_restatement(silver.transactions_recipe(raw).passed(), Clean(spark, landing_dir).accounts())
+
+
 def approx_active_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Estimated distinct active accounts per branch and month."""
     clean = Clean(spark, landing_dir)

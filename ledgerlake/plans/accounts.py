@@ -107,6 +107,34 @@ def branch_city_normalization(branches: DataFrame) -> DataFrame:
     )
 
 
+VALID_FROM = "valid_from"
+
+
+def account_versions(raw: DataFrame) -> DataFrame:
+    """Clean accounts as one row per account and KYC time (``valid_from``), the first of it in stored order."""
+    recipe = accounts_recipe(raw.withColumn(VALID_FROM, F.col("Last_KYC_Updated")), dedup=False)
+    versions = first_row_per_key(recipe.passed(), ["account_id", VALID_FROM])
+    return drop_position(versions).drop("last_kyc_updated")
+
+
+def accounts_history(versions: DataFrame) -> DataFrame:
+    """When each version of each account was valid.
+
+    A version holds from its KYC time (NULL: since ever) until the next one's; the
+    newest has no end. A version that repeats the one before it is no change and
+    merges into it.
+    """
+    # An account is reviewed now and then, so one task can order its versions.
+    in_order = Window.partitionBy("account_id").orderBy(F.col(VALID_FROM).asc_nulls_first())
+    content = F.struct(*(c for c in versions.columns if c != VALID_FROM))
+    repeats = F.lag(content).over(in_order).eqNullSafe(content)
+    changes = versions.withColumn("_repeats", repeats).filter(~F.col("_repeats")).drop("_repeats")
+    following = F.lead(F.struct(VALID_FROM)).over(in_order)
+    return changes.withColumn("_next", following).select(
+        *changes.columns, F.col(f"_next.{VALID_FROM}").alias("valid_to"), F.col("_next").isNull().alias("is_current")
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 KYC_OVERDUE_SQL = with_clean_tables(
@@ -161,6 +189,28 @@ FROM (
 WHERE rk = 1
 """
 
+ACCOUNTS_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT * EXCLUDE (pos, rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, valid_from ORDER BY pos) AS rk
+    FROM (
+      SELECT AccountId AS account_id, CustomerId AS customer_id,
+             coalesce(nullif(AccountType, '?'), 'missing data') AS accounttype, Branch_Id AS branch_id,
+             {ISO_DATE_SQL.format(x="nullif(Account_Created, '?')")} AS account_created, Balance AS balance,
+             coalesce(nullif(Account_Status, '?'), 'missing data') AS account_status,
+             Last_KYC_Updated AS valid_from, pos
+      FROM (SELECT *, row_number() OVER () AS pos FROM accounts_raw)
+      WHERE AccountId IS NOT NULL AND CustomerId IS NOT NULL))
+  WHERE rk = 1),
+changes AS (
+  SELECT * EXCLUDE (before) FROM (
+    SELECT *, lag((customer_id, accounttype, branch_id, account_created, balance, account_status)) OVER w AS before
+    FROM versions WINDOW w AS (PARTITION BY account_id ORDER BY valid_from NULLS FIRST))
+  WHERE before IS DISTINCT FROM (customer_id, accounttype, branch_id, account_created, balance, account_status))
+SELECT *, lead(valid_from) OVER w AS valid_to, lead(true) OVER w IS NULL AS is_current
+FROM changes WINDOW w AS (PARTITION BY account_id ORDER BY valid_from NULLS FIRST)
+"""
+
 BRANCH_CITY_NORMALIZATION_SQL = with_clean_tables(
     """
 SELECT canonical, count(DISTINCT bank_city) AS spellings, count(DISTINCT branch_id) AS branches

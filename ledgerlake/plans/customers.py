@@ -155,6 +155,35 @@ def customer_identity_clusters(raw_customers: DataFrame) -> DataFrame:
     return placed.join(sizes, "cluster_id").select("customer_id", "cluster_id", "size")
 
 
+def usable(value: Column) -> Column:
+    """Whether a field says anything: not NULL, blank, '?' or 'missing data'."""
+    return value.isNotNull() & ~F.trim(value.cast("string")).isin("", "?", MISSING_TEXT)
+
+
+def customer_master(persons: DataFrame, customers: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
+    """One record per person, over all of the person's customer ids.
+
+    ``persons`` has customer_id and person_id. Each field comes from the smallest
+    customer id that has a usable one. Accounts and loans are totalled per
+    customer before they meet the persons.
+    """
+    acc = accounts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("accounts"), F.sum("balance").alias("balance"))
+    lo = loans.groupBy("customer_id").agg(F.count(F.lit(1)).alias("loans"), F.sum("current_loan_amount").alias("loan"))
+    rows = customers.join(persons, "customer_id").join(acc, "customer_id", "left").join(lo, "customer_id", "left")
+
+    def first(field: str) -> Column:
+        return F.min(F.when(usable(F.col(field)), F.struct("customer_id", field)))[field].alias(field)
+
+    return rows.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("customer_ids"),
+        *map(first, ("customer_name", "customer_phone", "email", "dob", "city")),
+        F.coalesce(F.sum("accounts"), F.lit(0)).alias("accounts"),
+        F.sum("balance").alias("total_balance"),
+        F.coalesce(F.sum("loans"), F.lit(0)).alias("loans"),
+        F.coalesce(F.sum("loan"), F.lit(0)).cast("bigint").alias("total_loan"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 CUSTOMER_AGE_BANDS_SQL = with_clean_tables(
@@ -186,6 +215,39 @@ FROM (SELECT *, regexp_replace(customer_phone, '[^0-9]', '', 'g') AS digits FROM
     "customers_clean",
 )
 
+def _first_usable_sql(field: str) -> str:
+    return (
+        f"min(struct_pack(id := c.customer_id, v := {field})) "
+        f"FILTER (trim(CAST({field} AS VARCHAR)) NOT IN ('', '?', 'missing data')).v AS {field}"
+    )
+
+
+CUSTOMER_MASTER_SQL = with_clean_tables(
+    f"""
+WITH persons AS (WITH RECURSIVE keys AS (
+  SELECT DISTINCT Customer_Id AS id, 'p' || regexp_replace(Customer_Phone, '[^0-9]', '', 'g') AS k FROM customers_raw
+  WHERE Customer_Id IS NOT NULL AND length(regexp_replace(Customer_Phone, '[^0-9]', '', 'g')) >= 9
+  UNION SELECT DISTINCT Customer_Id, 'e' || lower(trim(Email)) FROM customers_raw
+  WHERE Customer_Id IS NOT NULL AND contains(Email, '@')),
+links AS (SELECT DISTINCT a.id, b.id AS other FROM keys a JOIN keys b ON a.k = b.k),
+reach AS (SELECT customer_id AS id, customer_id AS other FROM customers_clean
+          UNION SELECT r.id, l.other FROM reach r JOIN links l ON r.other = l.id)
+SELECT id AS customer_id, min(other) AS person_id FROM reach GROUP BY id),
+acc AS (SELECT customer_id, count(*) AS n, sum(balance) AS total FROM accounts_clean GROUP BY 1),
+lo AS (SELECT customer_id, count(*) AS n, sum(current_loan_amount) AS total FROM loans_clean GROUP BY 1)
+SELECT person_id, count(*) AS customer_ids,
+       {", ".join(map(_first_usable_sql, ("customer_name", "customer_phone", "email", "dob", "city")))},
+       CAST(coalesce(sum(acc.n), 0) AS BIGINT) AS accounts, sum(acc.total) AS total_balance,
+       CAST(coalesce(sum(lo.n), 0) AS BIGINT) AS loans, CAST(coalesce(sum(lo.total), 0) AS BIGINT) AS total_loan
+FROM customers_clean c JOIN persons USING (customer_id)
+LEFT JOIN acc USING (customer_id) LEFT JOIN lo USING (customer_id)
+GROUP BY person_id
+""",
+    "customers_clean",
+    "accounts_clean",
+    "loans_clean",
+)
+
 CUSTOMER_PROFILE_SQL = with_clean_tables(
     f"""
 WITH acc AS (SELECT customer_id, count(*) AS accounts, sum(balance) AS total_balance

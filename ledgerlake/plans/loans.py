@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import drop_exact_repeats
-from ledgerlake.plans.silver import SENTINEL_AMOUNT, with_clean_tables
+from ledgerlake.plans.accounts import canonical_city
+from ledgerlake.plans.silver import MISSING_TEXT, SENTINEL_AMOUNT, with_clean_tables
 
 # Debt-to-income bands by upper bound (exclusive); anything higher is 'high'.
 DTI_BANDS = [("low", 0.2), ("medium", 0.4)]
@@ -116,6 +117,42 @@ def loan_audit_sample(loans: DataFrame, per_stratum: int = 50, seed: int = 17) -
     )
 
 
+def branch_loan_exposure_by_city(exposure: DataFrame, branches: DataFrame) -> DataFrame:
+    """The exposure of all branches of a city, under the city's one canonical spelling.
+
+    A branch listed under several cities counts for the first of them by name, and
+    for 'missing data' only if it has no other. Unknown branches go to a NULL city.
+    """
+    city = canonical_city(F.col("bank_city"))
+    cities = branches.select("branch_id", city.alias("city")).groupBy("branch_id").agg(
+        F.coalesce(F.min(F.when(F.col("city") != MISSING_TEXT, F.col("city"))), F.min("city")).alias("city")
+    )
+    return exposure.join(cities, "branch_id", "left").groupBy("city").agg(
+        F.count("branch_id").alias("branches"), *(F.sum(c).cast("bigint").alias(c) for c in ("customers", "loans", "total_amount"))
+    )
+
+
+def loan_score_at_sanction(loans: DataFrame, credit: DataFrame) -> DataFrame:
+    """Each loan with its customer's latest credit score on or before the day it was sanctioned.
+
+    A customer's pulls are gathered as one score a day (the highest), so what a
+    loan is joined to has at most as many entries as the bureau has had days, and
+    a customer with very many loans can be spread over tasks.
+    """
+    known = credit.filter(F.col("credit_score").isNotNull() & F.col("score_date").isNotNull())
+    daily = known.groupBy("customer_id", "score_date").agg(F.max("credit_score").alias("credit_score"))
+    pulls = daily.groupBy("customer_id").agg(F.collect_list(F.struct("score_date", "credit_score")).alias("pulls"))
+    distinct = loans.select("loan_id", "customer_id", "loan_sanctioned_date").distinct()
+    earlier = F.filter("pulls", lambda pull: pull["score_date"] <= F.col("loan_sanctioned_date"))
+    found = distinct.join(pulls, "customer_id", "left").withColumn("pull", F.array_max(earlier))
+    return found.select(
+        *distinct.columns,
+        "pull.credit_score",
+        "pull.score_date",
+        F.date_diff("loan_sanctioned_date", "pull.score_date").alias("score_age_days"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 LOAN_STATUS_BY_PURPOSE_SQL = with_clean_tables(
@@ -128,8 +165,7 @@ FROM (SELECT DISTINCT * FROM loans_clean) GROUP BY purpose, term
     "loans_clean",
 )
 
-BRANCH_LOAN_EXPOSURE_SQL = with_clean_tables(
-    """
+_EXPOSURE_SQL = """
 WITH known AS (SELECT DISTINCT * FROM loans_clean
                WHERE current_loan_amount <> 99999999 AND customer_id <> 0),
 per_customer AS (SELECT customer_id, count(*) AS loans, sum(current_loan_amount) AS amount
@@ -143,9 +179,40 @@ SELECT h.branch_id, count(*) AS customers, CAST(sum(p.loans) AS BIGINT) AS loans
        CAST(sum(p.amount) AS BIGINT) AS total_amount
 FROM per_customer p LEFT JOIN home h ON p.customer_id = h.customer_id
 GROUP BY h.branch_id
+"""
+
+BRANCH_LOAN_EXPOSURE_SQL = with_clean_tables(_EXPOSURE_SQL, "loans_clean", "accounts_clean")
+
+BRANCH_LOAN_EXPOSURE_BY_CITY_SQL = with_clean_tables(
+    f"""
+WITH exposure AS ({_EXPOSURE_SQL}),
+cities AS (
+  SELECT branch_id, coalesce(min(canonical) FILTER (canonical <> 'missing data'), min(canonical)) AS city
+  FROM (SELECT branch_id,
+               CASE WHEN bank_city = 'missing data' THEN bank_city
+                    ELSE lower(nfc_normalize(regexp_replace(trim(bank_city), '\\s+', ' ', 'g'))) END AS canonical
+        FROM branch_clean)
+  GROUP BY branch_id)
+SELECT city, count(e.branch_id) AS branches, CAST(sum(customers) AS BIGINT) AS customers,
+       CAST(sum(loans) AS BIGINT) AS loans, CAST(sum(total_amount) AS BIGINT) AS total_amount
+FROM exposure e LEFT JOIN cities c ON e.branch_id = c.branch_id GROUP BY city
 """,
     "loans_clean",
     "accounts_clean",
+    "branch_clean",
+)
+
+LOAN_SCORE_AT_SANCTION_SQL = with_clean_tables(
+    """
+SELECT l.loan_id, l.customer_id, l.loan_sanctioned_date, c.credit_score, c.score_date,
+       CAST(l.loan_sanctioned_date - c.score_date AS INT) AS score_age_days
+FROM (SELECT DISTINCT loan_id, customer_id, loan_sanctioned_date FROM loans_clean) l
+ASOF LEFT JOIN (SELECT customer_id, score_date, max(credit_score) AS credit_score FROM credit_clean
+                WHERE credit_score IS NOT NULL AND score_date IS NOT NULL GROUP BY ALL) c
+  ON l.customer_id = c.customer_id AND l.loan_sanctioned_date >= c.score_date
+""",
+    "loans_clean",
+    "credit_clean",
 )
 
 DEBT_TO_INCOME_SQL = with_clean_tables(

@@ -17,6 +17,7 @@ RAW_TABLES = (
     "credits_raw",
     "file_listings",
     "landed_archives",
+    "loans_partition_2_raw",
 )
 
 

@@ -13,6 +13,7 @@ from ledgerlake.plans import (
     customers,
     integrity,
     loans,
+    month_end,
     pipeline,
     storage,
 )
@@ -38,6 +39,11 @@ CASES = {
     "monthly_new_accounts": accounts.MONTHLY_NEW_ACCOUNTS_SQL,
     "accounts_per_customer": accounts.ACCOUNTS_PER_CUSTOMER_SQL,
     "branch_city_normalization": accounts.BRANCH_CITY_NORMALIZATION_SQL,
+    "accounts_history": accounts.ACCOUNTS_HISTORY_SQL,
+    "branch_loan_exposure_by_city": loans.BRANCH_LOAN_EXPOSURE_BY_CITY_SQL,
+    "customer_master": customers.CUSTOMER_MASTER_SQL,
+    "loan_score_at_sanction": loans.LOAN_SCORE_AT_SANCTION_SQL,
+    "month_end_restatement": month_end.MONTH_END_RESTATEMENT_SQL,
     "accounts_upsert": accounts.ACCOUNTS_UPSERT_SQL,
     "customer_age_bands": customers.CUSTOMER_AGE_BANDS_SQL,
     "contact_quality_report": customers.CONTACT_QUALITY_REPORT_SQL,
