@@ -653,7 +653,7 @@ def transactions_stream_dedup(spark: SparkSession, landing_dir: str) -> DataFram
     log = ws.table_path("transactions_first_copies")
     streams.dedup(stream, log, ws.progress_path("transactions_first_copies"))
     schema = Clean(spark, landing_dir).transactions().schema
-    return streams.first_copies(spark, log, schema).select(*schema.fieldNames())
+    return streams.first_copies(spark, log, schema)
 
 
 def branch_daily_totals_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -670,10 +670,12 @@ def branch_daily_totals_stream(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 def loan_default_model(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Train a charge-off model, store it, and score the held-out fifth of loans."""
+    """Train a charge-off model on both loan extracts, store it, and score the held-out fifth of loans."""
     ws = Workspace(spark, landing_dir)
     clean = Clean(spark, landing_dir)
-    run = models.loan_default_model(clean.loans(), clean.credit(), ws.model_path("loan_default"))
+    second = silver.silver_loans(clean.raw.read("loans_partition_2_raw", position=False))
+    both = clean.loans().unionByName(second)
+    run = models.loan_default_model(both, clean.credit(), ws.model_path("loan_default"))
     models.save_metrics(spark, ws.model_path("loan_default_metrics"), run.metrics)
     return run.predictions
 

@@ -16,20 +16,33 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import drop_exact_repeats
 from ledgerlake.plans.credit import latest_credit_score
 from ledgerlake.plans.silver import SENTINEL_AMOUNT
-
-# Loan attributes used to predict a charge-off. In the landed data the only
-# stable signal is the amount: loans with the "unknown amount" sentinel and
-# the largest loans are charged off more often; other attributes add noise.
-LOAN_FEATURES = ["amount", "amount_unknown"]
+from ledgerlake.workspace import shared_root
+
+# Loan attributes used to predict a charge-off.
+LOAN_NUMBERS = [
+    "amount",
+    "amount_unknown",
+    "long_term",
+    "annual_income",
+    "monthly_debt",
+    "debt_to_income",
+    "months_since_last_delinquent",
+    "years_of_credit_history",
+    "number_of_open_accounts",
+    "current_credit_balance",
+    "credit_score",
+]
+LOAN_LABELS = ["home_ownership", "purpose", "years_in_current_job"]
 
 
 def _reloaded(path: str) -> PipelineModel:
@@ -54,59 +67,67 @@ class ModelRun:
 
 
 def loan_features(loans: DataFrame, credit: DataFrame) -> DataFrame:
-    """One row per loan: attributes, the customer's latest score and the label.
+    """One row per distinct clean loan row: label, attributes and the customer's latest score.
 
-    The sentinel amount becomes ``amount_unknown`` = 1 with ``amount`` 0.
+    The sentinel amount becomes ``amount_unknown`` = 1 with ``amount`` 0; an
+    unknown score is 0, which no known one is.
     """
     latest = latest_credit_score(credit).select("customer_id", "credit_score")
-    base = drop_exact_repeats(loans).filter(F.col("loan_id").isNotNull())
     unknown = F.col("current_loan_amount") == SENTINEL_AMOUNT
-    return base.join(latest, "customer_id", "left").select(
-        "loan_id",
-        (F.col("loan_status") == "Charged Off").alias("label"),
-        F.when(unknown, F.lit(0.0)).otherwise(F.col("current_loan_amount").cast("double")).alias("amount"),
-        unknown.cast("double").alias("amount_unknown"),
-        "term",
-        "home_ownership",
-        "purpose",
-        F.col("annual_income").cast("double"),
-        F.col("monthly_debt").cast("double"),
-        F.col("credit_score").cast("double"),
-    )
+    derived = {
+        "label": (F.col("loan_status") == "Charged Off").cast("double"),
+        "amount": F.when(unknown, F.lit(0)).otherwise(F.col("current_loan_amount")),
+        "amount_unknown": unknown,
+        "long_term": F.coalesce(F.col("term") == "Long Term", F.lit(False)),
+        "debt_to_income": F.when(F.col("annual_income") > 0, F.col("monthly_debt") * 12 / F.col("annual_income")).otherwise(0),
+        "credit_score": F.coalesce("credit_score", F.lit(0)),
+    }
+    rows = drop_exact_repeats(loans).join(latest, "customer_id", "left").withColumns(derived)
+    return rows.select("loan_id", "label", *(F.col(c).cast("double").alias(c) for c in LOAN_NUMBERS), *LOAN_LABELS)
 
 
-def _loan_pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=LOAN_FEATURES, outputCol="features"),
-            RandomForestClassifier(
-                labelCol="label_num", featuresCol="features", maxDepth=3, numTrees=50, seed=7
-            ),
-        ]
-    )
+def loan_checksum(loan_id: Column) -> Column:
+    """CRC-32 of a loan id, by which loans are dealt into folds: the same on every run and machine."""
+    return F.crc32(loan_id.cast("binary"))
 
 
 def loan_default_model(loans: DataFrame, credit: DataFrame, model_path: str | None = None) -> ModelRun:
-    """Train on four fifths of loans (by hashed loan id), score the last fifth.
+    """Learn from four fifths of the loans which are charged off, and score the last fifth.
+
+    The depth of the forest is chosen by cross-validation among the loans it learns
+    from. The fitted pipeline is saved to ``model_path`` when given.
 
-    The fitted pipeline is saved to ``model_path`` when given; the metrics
-    hold the test-set area under the ROC curve.
+    Returns loan_id, label and probability, one row per scored loan: a loan that
+    landed with several contents is charged off if any of them says so, and has their
+    mean probability. The metrics hold the area under the ROC curve of these rows.
     """
-    data = loan_features(loans, credit).withColumn("label_num", F.col("label").cast("double"))
-    test_flag = holdout(F.col("loan_id"))
-    train, test = data.filter(~test_flag), data.filter(test_flag)
-    model = _loan_pipeline().fit(train)
+    shared_root(loans.sparkSession)
+    data = loan_features(loans, credit).checkpoint()  # every fit reads it again
+    held_out = loan_checksum(F.col("loan_id")) % 5 == 4
+    indexed = [f"{c}_index" for c in LOAN_LABELS]
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, minInstancesPerNode=10, seed=7)
+    stages = [
+        StringIndexer(inputCols=LOAN_LABELS, outputCols=indexed, handleInvalid="keep"),
+        VectorAssembler(inputCols=LOAN_NUMBERS + indexed, outputCol="features"),
+        forest,
+    ]
+    validator = CrossValidator(
+        estimator=Pipeline(stages=stages),
+        estimatorParamMaps=ParamGridBuilder().addGrid(forest.maxDepth, [4, 8]).build(),
+        evaluator=BinaryClassificationEvaluator(labelCol="label"),
+        numFolds=3,
+        foldCol="fold",
+        parallelism=3,
+    )
+    fold = F.floor(loan_checksum(F.col("loan_id")) / 5 % 3).cast("int")
+    model = validator.fit(data.filter(~held_out).withColumn("fold", fold)).bestModel
     if model_path:
         model.write().overwrite().save(model_path)
         model = _reloaded(model_path)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(
-        labelCol="label_num", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
-    ).evaluate(scored)
-    predictions = scored.select(
-        "loan_id", "label", vector_to_array("probability")[1].alias("probability")
-    )
-    return ModelRun(predictions, {"test_auc": auc})
+    scored = model.transform(data.filter(held_out)).withColumn("chance", vector_to_array("probability")[1])
+    per_loan = scored.groupBy("loan_id").agg(F.max("label").alias("label"), F.avg("chance").alias("probability"))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability").evaluate(per_loan)
+    return ModelRun(per_loan.withColumn("label", F.col("label") == 1), {"test_auc": auc})
 
 
 def customer_features(loans: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -68,38 +68,34 @@ def ingest(stream: DataFrame, sink: str, checkpoint: str, pieces: int = 4) -> No
 
 
 def dedup(stream: DataFrame, log: str, checkpoint: str) -> None:
-    """Keep, per transaction id, the copy landed first of each micro-batch in ``log``.
+    """Store in ``log``, once per transaction id, the copy that landed first.
 
-    :func:`first_copies` reads the table back as the first copy over all
-    micro-batches, so the answer does not depend on how rows are split into
-    them, and the stream itself keeps no state that grows with the ids. A
-    micro-batch owns one folder of ``log``, so a replay replaces what it
-    wrote before.
+    Files are read in the order in which they arrive, so an id that an earlier
+    micro-batch stored is settled: only the ids of those are read again, and the
+    stream itself keeps no state that grows with them. A micro-batch owns one
+    folder of ``log``, so a replay replaces what it wrote before.
     """
     clean = transactions_recipe(stream).clean()
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        _first_landed(batch, clean.columns).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        first = F.min_by(F.struct(*clean.columns), F.col("ingested_at")).alias("first")
+        copies = batch.groupBy("transaction_id").agg(first).select("first.*")
+        earlier = first_copies(batch.sparkSession, log, clean.schema, before=batch_id).select("transaction_id")
+        copies.join(earlier, "transaction_id", "left_anti").write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
     _run_batches(clean, record, checkpoint)
 
 
-def _first_landed(rows: DataFrame, columns: list[str]) -> DataFrame:
-    first = F.min_by(F.struct(*columns), F.col("ingested_at")).alias("first")
-    return rows.groupBy("transaction_id").agg(first).select("first.*")
-
-
-def first_copies(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
-    """The first landed copy of each transaction id, from the dedup log.
+def first_copies(spark: SparkSession, log: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The first landed copy of each transaction id, as stored by :func:`dedup` (``before`` a micro-batch).
 
     Before any micro-batch has written to the log the table is empty.
     """
-    columns = schema.fieldNames()
     try:
         rows = spark.read.parquet(log)
     except AnalysisException:
-        rows = spark.createDataFrame([], schema)
-    return _first_landed(rows, columns)
+        return spark.createDataFrame([], schema)
+    return (rows if before is None else rows.filter(F.col("batch") < before)).select(*schema.fieldNames())
 
 
 def branch_daily_arrivals(stream: DataFrame, accounts: DataFrame, log: str, checkpoint: str) -> None:

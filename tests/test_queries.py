@@ -6,6 +6,7 @@ import io
 import math
 import re
 import zipfile
+import zlib
 
 import duckdb
 import pandas as pd
@@ -145,12 +146,21 @@ def test_loan_audit_sample_is_a_stratified_draw(spark, landing_dir):
     assert set(sample.loan_id) <= clean_ids
 
 
-def test_loan_default_model_scores_the_hashed_test_fifth(spark):
-    landing = data_dir("sf0.01")
+def test_loan_default_model_scores_exactly_the_held_out_loans(spark):
+    landing = data_dir("sf0.1")
     preds = jobs.loan_default_model(spark, landing).toPandas()
+    loans = duck_rows(
+        landing,
+        """SELECT Loan_ID, bool_or(Loan_Status = 'Charged Off')
+           FROM (SELECT * FROM loans_raw UNION ALL SELECT * FROM loans_partition_2_raw) WHERE Loan_ID IS NOT NULL GROUP BY 1""",
+    )
+    want = {loan_id: label for loan_id, label in loans if zlib.crc32(loan_id.encode()) % 5 == 4}
+    assert len(preds) == len(want) and dict(zip(preds.loan_id, preds.label)) == want
     assert preds.probability.between(0, 1).all()
-    assert preds.loan_id.is_unique
-    assert 0.1 < len(preds) / 1000 < 0.35
+    # Area under the ROC curve: how often a charged-off loan ranks above another one.
+    ranks = preds.probability.rank()
+    bad = preds.label.sum()
+    assert (ranks[preds.label].sum() - bad * (bad + 1) / 2) / (bad * (len(preds) - bad)) >= 0.6
 
 
 def test_credit_score_imputation_beats_the_mean_bar(spark):

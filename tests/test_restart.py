@@ -61,6 +61,8 @@ def test_stream_ingest_and_dedup_resume_after_restart(spark):
     pq.write_table(rest, os.path.join(landing, "transactions_raw_0002.parquet"))
     ingested = jobs.transactions_stream_ingest(spark, landing)
     first_copies = jobs.transactions_stream_dedup(spark, landing)
+    stored = spark.read.parquet(Workspace(spark, landing).table_path("transactions_first_copies"))
+    assert stored.count() == stored.select("transaction_id").distinct().count()
     full = fresh_landing()
     assert_same_rows(spark_rows(ingested), duck_rows(full, TRANSACTIONS_CLEAN_SQL))
     assert_same_rows(spark_rows(first_copies), duck_rows(full, streams.FIRST_LANDED_COPY_SQL))
@@ -221,7 +223,7 @@ def test_customers_record_their_quality_counts(spark):
 
 def test_models_still_score_after_a_full_refresh_in_the_same_session(spark):
     landing = fresh_landing(
-        ("accounts_raw", "branches_raw", "customers_raw", "transactions_raw", "loans_raw", "credits_raw")
+        ("accounts_raw", "branches_raw", "customers_raw", "transactions_raw", "loans_raw", "loans_partition_2_raw", "credits_raw")
     )
     jobs.banking_refresh(spark, landing).collect()
     preds = jobs.loan_default_model(spark, landing).collect()
