@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from ledgerlake.llm.decontamination import contamination_digest, find_contamination
 from ledgerlake.llm.language import predicted_languages
 from ledgerlake.llm.line_dedup import LineIndex, dedup_lines, line_dedup_digest
-from ledgerlake.llm.lm_scoring import cross_entropy_difference
+from ledgerlake.llm.lm_scoring import VOCABULARY, cross_entropy_difference, language_model_scores
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import _compressors, _dictionary, _saved, quality_scores
 from ledgerlake.llm.similar_sets import similar_documents
@@ -238,20 +238,13 @@ def test_likeness_follows_words_and_their_order(spark):
     def bits(text, mine, other):
         """The same model, counted in plain Python."""
         ends = lambda t: list(zip(["", *t.split()], [*t.split(), ""], strict=True))
-        pairs, others = (collections.Counter(p for t in c for p in ends(t)) for c in (mine, other))
-        words = collections.Counter()
-        for (_, w), n in pairs.items():
-            words[w] += n
-        rate = min(pairs.total(), others.total()) / pairs.total()
-        met = lambda counts: sum(1 - (1 - rate) ** n for n in counts)
-        size = len({w for t in [*mine, *other, *filter(None, documents)] for _, w in ends(t)})
+        pairs = collections.Counter(p for t in mine for p in ends(t))
+        size = lambda corpus: sum(len(t.encode()) for t in corpus)
+        rate = min(size(mine), size(other)) / size(mine)
         total = 0
         for v, w in ends(text):
-            p = (rate * words[w] + met(words.values()) / size) / (rate * pairs.total() + met(words.values()))
-            after = [n for (a, _), n in pairs.items() if a == v]
-            if after:
-                p = (rate * pairs[v, w] + met(after) * p) / (rate * sum(after) + met(after))
-            total -= np.log2(p)
+            after = sum(n for (a, _), n in pairs.items() if a == v)
+            total -= np.log2((rate * pairs[v, w] + 1) / (rate * after + VOCABULARY))
         return total / len(ends(text))
 
     for text in documents[:5]:
@@ -271,6 +264,29 @@ def test_what_a_large_corpus_holds_once_still_counts_for_it(spark):
     assert once.background_loss < never.background_loss - 0.001 and once.score > never.score + 0.001
 
 
+def test_documents_are_scored_by_the_counts_of_others(spark, texts, monkeypatch):
+    """All documents as background and the good ones as target, with what they hold cut into many shares."""
+    monkeypatch.setattr("ledgerlake.llm.lm_scoring.TEXT_PER_SHARE", 10_000)
+    rows = [(k, text) for k, (_, text) in enumerate(texts)]
+    documents = spark.createDataFrame([(*row, 1.0) for row in rows], "doc_id long, text string, target_bits double").repartition(5)
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(0, len(rows), 2)] * 2, "doc_id long, quality int")
+    good = {k for k, _ in rows if k % 2 == 0 and k % 3}
+    got = {r.doc_id: r for r in language_model_scores(documents, labels).collect()}
+    assert sorted(got) == [k for k, _ in rows]
+    ends = lambda t: list(zip(["", *t.split()], [*t.split(), ""], strict=True)) if t else []
+    held = {k: collections.Counter(ends(t)) for k, t in rows}
+    heads = {k: collections.Counter(v for v, _ in ends(t)) for k, t in rows}
+    size = lambda ids: sum(len((rows[k][1] or "").encode()) for k in ids)
+    for name, ids in (("target_loss", good), ("background_loss", set(held))):
+        rate = size(good) / size(ids)
+        pairs, firsts = (sum((c[k] for k in ids), collections.Counter()) for c in (held, heads))
+        for k, text in rows:
+            own = k in ids
+            bits = [np.log2(rate * (firsts[v] - own * heads[k][v]) + VOCABULARY) - np.log2(rate * (pairs[v, w] - own * held[k][v, w]) + 1) for v, w in ends(text)]
+            assert got[k].n_tokens == len(bits)
+            assert got[k][name] == (pytest.approx(np.mean(bits), rel=1e-5) if bits else None)
+
+
 def test_odd_texts_have_defined_scores(spark, documents, nothing):
     labelled = documents.selectExpr("*", "if(doc_id % 2 = 0, 'xx', null) AS lang")
     rows = {r.doc_id: r for r in predicted_languages(labelled).collect()}
