@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import decontamination, language, line_dedup, lm_scoring, neighbours, packing, quality, similar_sets, token_store
+from ledgerlake.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    lm_scoring,
+    neighbours,
+    packing,
+    quality,
+    similar_sets,
+    source_audit,
+    token_store,
+)
 
 
 def vocabulary(name: str) -> str:
@@ -61,3 +72,8 @@ def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return similar_sets.similar_documents(_table(spark, corpus_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that set each apart."""
+    return source_audit.source_divergence(_table(spark, corpus_dir, "documents"))
