@@ -39,12 +39,12 @@ def _runs(block: int):
     def index(batches):
         held, size = [], 0
         for batch in batches:
-            words, owner = word_lists(folded(batch.column("text"), LETTERS))
-            if not len(words):
+            known, place, owner = word_lists(folded(batch.column("text"), LETTERS))
+            if not len(place):
                 continue
-            pair, n = np.unique(owner * len(words.dictionary) + words.indices.to_numpy().astype(np.int64), return_counts=True)
-            row, word = np.divmod(pair, len(words.dictionary))
-            columns = [batch.column("lang").take(pa.array(row)), words.dictionary.take(pa.array(word)).cast(pa.string()), batch.column("source").take(pa.array(row))]
+            pair, n = np.unique(owner * len(known) + place, return_counts=True)
+            row, word = np.divmod(pair, len(known))
+            columns = [batch.column("lang").take(pa.array(row)), known.take(pa.array(word)), batch.column("source").take(pa.array(row))]
             held.append(_merged(pa.table([*columns, pa.array(n), pa.array(np.ones(len(n), np.int64))], [*KEYS, "n", "docs"])))
             size += held[-1].num_rows
             if size >= block:

@@ -3,8 +3,8 @@
 One edit breaks at most one of two letter pairs that don't overlap. So of two words
 one edit apart, the one whose rare pairs reach less far into the common ones still
 shares one of its two pivots with the rarest pairs of the other. That edit also
-leaves all thirds of the word but one as they are, at the same distance from the
-start or from the end, so words meet only if they agree on a pivot and on two thirds.
+leaves all quarters of the word but one as they are, at the same distance from the
+start or from the end, so words meet only if they agree on a pivot and three quarters.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.shared import stored
@@ -29,6 +28,8 @@ MORE_FREQUENT = 10
 PAIR_BITS = 16
 #: Pairs of which one edit can break two, and one more.
 PREFIX = 3
+#: A word is cut into this many parts, of which one edit changes one.
+PARTS = 4
 
 
 def document_words(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -40,21 +41,22 @@ def document_words(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
 
     def count(batches):
         for batch in batches:
-            words, owner = word_lists(folded(batch.column(1), LETTERS, latin=True))
-            known = words.dictionary.cast(pa.string())
-            place = words.indices.to_numpy()
-            long = pc.greater_equal(pc.utf8_length(known), min_length).to_numpy(zero_copy_only=False)[place] if len(place) else np.zeros(0, bool)
-            pair, n = np.unique(owner[long] * max(len(known), 1) + place[long].astype(np.int64), return_counts=True)
+            known, place, owner = word_lists(folded(batch.column(1), LETTERS, latin=True))
+            long = pc.greater_equal(pc.utf8_length(known), min_length).to_numpy(zero_copy_only=False)[place]
+            pair, n = np.unique(owner[long] * max(len(known), 1) + place[long], return_counts=True)
             row, word = np.divmod(pair, max(len(known), 1))
             yield pa.record_batch([batch.column(0).take(pa.array(row)), known.take(pa.array(word)), pa.array(n, pa.int64())], ["doc_id", "word", "n"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(count, "doc_id long, word string, n long")
 
 
-def letter_pairs(word: str) -> list[int]:
-    """The word's letter pairs from left to right, as slots of a bounded table."""
-    codes = [ord(c) for c in word]
-    return [(a * 0x9E37 + b * 0x79B1) % (1 << PAIR_BITS) for a, b in zip(codes[:-1], codes[1:], strict=True)]
+def letter_pairs(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The letter pairs of all words in a row, as slots of a bounded table, and where each word's begin."""
+    letters = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+    ends = np.flatnonzero(letters == 0)
+    slots = (letters[:-1] * 0x9E37 + letters[1:] * 0x79B1) % (1 << PAIR_BITS)
+    slots = np.delete(slots, np.concatenate([ends - 1, ends[:-1]]))
+    return slots, np.concatenate([[0], ends + 1 - 2 * np.arange(1, len(ends) + 1)])
 
 
 def _pair_counts(words: DataFrame) -> np.ndarray:
@@ -63,8 +65,7 @@ def _pair_counts(words: DataFrame) -> np.ndarray:
     def count(batches):
         counts = np.zeros(1 << PAIR_BITS, np.int64)
         for batch in batches:
-            for word in batch.column(0).to_pylist():
-                counts[letter_pairs(word)] += 1
+            counts += np.bincount(letter_pairs(batch.column(0).to_pylist())[0], minlength=1 << PAIR_BITS)
         found = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(found), pa.array(counts[found])], ["pair", "n"])
 
@@ -74,58 +75,52 @@ def _pair_counts(words: DataFrame) -> np.ndarray:
     return counts
 
 
-def pivots(pairs: list[int], cost: list[int]) -> tuple[int, int]:
-    """Places of the two cheapest pairs that don't overlap, among the ``PREFIX`` cheapest.
+def pivots(rarest: list[tuple[int, int]]) -> tuple[int, int]:
+    """The two cheapest pairs that don't overlap, as their places; ``rarest`` has place and cost in order of place.
 
-    Goes through them from left to right and keeps the cheapest one that ended before.
+    Goes through them from left to right and keeps the cheapest one that has ended before.
     """
-    rarest = sorted(sorted(range(len(pairs)), key=lambda k: (cost[k], pairs[k], k))[:PREFIX])
-    best, before, waiting = (math.inf, 0, 0), (math.inf, 0), []
-    for place in rarest:
-        while waiting and waiting[0] <= place - 2:
-            first = waiting.pop(0)
-            before = min(before, (cost[first], first))
-        best = min(best, (before[0] + cost[place], before[1], place))
-        waiting.append(place)
+    best, before, ended = (math.inf, 0, 0), (math.inf, 0), 0
+    for place, cost in rarest:
+        while rarest[ended][0] <= place - 2:
+            before = min(before, rarest[ended][::-1])
+            ended += 1
+        best = min(best, (before[0] + cost, before[1], place))
     return best[1:]
 
 
-def untouched(word: str, length: int) -> list[str]:
-    """What an edit leaves of a word in the two thirds it doesn't touch; thirds are those of the partner's ``length``."""
-    third, end = length // 3, len(word)
-    return ["<" + word[end - (length - third) :], word[:third] + "-" + word[end - third :], word[: length - third] + ">"]
+def _with_rare_pairs(words: DataFrame) -> DataFrame:
+    """Words with their pivots and their rarest pairs."""
+    counts = _pair_counts(words)
 
+    def choose(batches):
+        for batch in batches:
+            slots, starts = letter_pairs(batch.column(0).to_pylist())
+            costs, slots, chosen, rarest = counts[slots].tolist(), slots.tolist(), [], []
+            for start, end in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+                order = sorted(zip(costs[start:end], slots[start:end], range(start, end), strict=True))
+                chosen.append({slots[place] for place in pivots(sorted((place, cost) for cost, _, place in order[:PREFIX]))})
+                # Pairs as rare as the last of the prefix belong to it, wherever they stand.
+                last = order[PREFIX - 1][:2]
+                rarest.append({pair for cost, pair, _ in order if (cost, pair) <= last})
+            lists = (pa.array(map(list, x), pa.list_(pa.int32())) for x in (chosen, rarest))
+            yield pa.record_batch([*batch.columns, *lists], ["word", "n", "pivots", "rarest"])
 
-ENTRY = "word string, n long, pivot boolean, key long"
+    return stored(words.select("word", "n").mapInArrow(choose, "word string, n long, pivots array<int>, rarest array<int>"), "rare-pairs")
 
 
-def _entries(counts: np.ndarray):
-    """Where each word looks by its pivots, and where it is found by its rarest pairs."""
+def _places(pairs: str, lengths: Column) -> Column:
+    """Where a word looks, or is found: one key for each of its pairs, lengths of a partner, and part that may differ.
 
-    def enter(batches):
-        for batch in batches:
-            rows, keys, is_pivot = [], [], []
-
-            def add(row, word, length, shown, pivot):
-                for rest in untouched(word, length):
-                    for pair in shown:
-                        rows.append(row)
-                        is_pivot.append(pivot)
-                        keys.append(xxhash.xxh3_64_intdigest(f"{pair} {length} {rest}") - (1 << 63))
-
-            for row, word in enumerate(batch.column(0).to_pylist()):
-                pairs = letter_pairs(word)
-                cost = counts[pairs].tolist()
-                last = sorted(zip(cost, pairs, strict=True))[PREFIX - 1]
-                add(row, word, len(word), {pairs[k] for k in pivots(pairs, cost)}, True)
-                # Pairs as rare as the last of the prefix belong to it, wherever they stand.
-                prefix = {p for c, p in zip(cost, pairs, strict=True) if (c, p) <= last}
-                for length in range(len(word) - 1, len(word) + 2):
-                    add(row, word, length, prefix, False)
-            at = pa.array(rows, pa.int64())
-            yield pa.record_batch([batch.column(0).take(at), batch.column(1).take(at), pa.array(is_pivot, pa.bool_()), pa.array(keys, pa.int64())], ["word", "n", "pivot", "key"])
+    The parts before that one are read from the word's start and those after it from its end.
+    """
+
+    def keys(pair: Column, length: Column) -> Column:
+        cuts = [F.floor(length * k / PARTS).cast("int") for k in range(PARTS + 1)]
+        rest = [(F.left("word", low), F.right("word", length - high)) for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+        return F.array(*(F.xxhash64(pair, length, F.lit(part), *same) for part, same in enumerate(rest)))
 
-    return enter
+    return F.explode(F.flatten(F.transform(pairs, lambda pair: F.flatten(F.transform(lengths, lambda length: keys(pair, length))))))
 
 
 def _roots(forms: DataFrame, steps: int) -> DataFrame:
@@ -154,14 +149,16 @@ def spelling_variants(words: DataFrame, min_length: int = MIN_LENGTH, min_count:
         raise ValueError("shorter words may have no two letter pairs apart among their rarest")
     rows = words.where(F.char_length("word") >= min_length).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     kept = stored(rows, "words")
-    entries = kept.mapInArrow(_entries(_pair_counts(kept)), ENTRY)
-    looking = entries.where("pivot").select("key", F.col("word").alias("a"), F.col("n").alias("a_n"))
-    found = entries.where("NOT pivot").select("key", F.col("word").alias("b"), F.col("n").alias("b_n"))
-    near = looking.join(found, "key").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
-    near = stored(near.select("a", "a_n", "b", "b_n"), "near-words")
-    both = near.union(near.select("b", "b_n", "a", "a_n")).distinct()
-    first = F.min(F.struct((-F.col("b_n")).alias("less"), F.col("b").alias("form")))
-    about = both.groupBy(F.col("a").alias("word")).agg(F.count("*").alias("n_near"), first.alias("first"))
+    pairs, length = _with_rare_pairs(kept), F.char_length("word")
+    looking = pairs.select(_places("pivots", F.array(length - 1, length, length + 1)).alias("key"), F.col("word").alias("a"), F.col("n").alias("a_n"))
+    found = pairs.select(_places("rarest", F.array(length)).alias("key"), F.col("word").alias("b"), F.col("n").alias("b_n"))
+    # A word has many keys: their number, not that of the words, decides what can be broadcast.
+    near = looking.hint("merge").join(found, "key").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
+    word_a, word_b = (F.struct(F.col(c).alias("word"), F.col(f"{c}_n").alias("n")) for c in "ab")
+    near = near.select(F.least(word_a, word_b).alias("a"), F.greatest(word_a, word_b).alias("b")).distinct()
+    both = near.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x"))
+    first = F.min(F.struct((-F.col("x.b.n")).alias("less"), F.col("x.b.word").alias("form")))
+    about = both.groupBy("x.a.word").agg(F.count("*").alias("n_near"), first.alias("first"))
     usual = -F.col("first.less") >= more * F.col("n")
     about = kept.join(about, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(usual, F.col("first.form")).alias("form"), F.when(usual, -F.col("first.less")).alias("form_n")

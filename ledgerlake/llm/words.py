@@ -36,10 +36,12 @@ def folded(text: pa.Array, kept: bytes = DIGITS + LETTERS, latin: bool = False)
     return pa.LargeStringArray.from_buffers(len(text), offsets, pa.py_buffer(clean), offset=text.offset)
 
 
-def word_lists(folded_text: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words of folded texts in a row, and the text that each is in."""
+def word_lists(folded_text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of folded texts, and for each word in a row: its place among these, and the text it is in."""
     lists = pc.ascii_split_whitespace(folded_text)
     owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64))
     words = lists.flatten().dictionary_encode()
-    full = pc.binary_length(words.dictionary).to_numpy(zero_copy_only=False)[words.indices.to_numpy()] > 0 if len(words) else np.zeros(0, bool)
-    return words.filter(pa.array(full)), owner[full]
+    known, place = words.dictionary.cast(pa.string()), words.indices.to_numpy().astype(np.int64)
+    # Spaces at either end of a text leave an empty word there.
+    empty = pc.index(known, "").as_py()
+    return (known, place, owner) if empty < 0 else (known, place[place != empty], owner[place != empty])

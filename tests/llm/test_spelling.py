@@ -64,9 +64,6 @@ def test_words_are_runs_of_latin_letters(spark):
 def test_pivots_are_the_cheapest_that_do_not_overlap():
     rng = random.Random(1)
     for _ in range(300):
-        cost = [rng.randint(1, 9) for _ in range(rng.randint(6, 12))]
-        pairs = list(range(len(cost)))
-        rarest = sorted(pairs, key=lambda k: (cost[k], k))[:3]
-        a, b = pivots(pairs, cost)
-        assert a in rarest and b in rarest and b - a >= 2
-        assert cost[a] + cost[b] == min(cost[x] + cost[y] for x in rarest for y in rarest if y - x >= 2)
+        rarest = [(place, rng.randint(1, 9)) for place in sorted(rng.sample(range(12), 3))]
+        cost, (a, b) = dict(rarest), pivots(rarest)
+        assert b - a >= 2 and cost[a] + cost[b] == min(cost[x] + cost[y] for x in cost for y in cost if y - x >= 2)
