@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.llm import (
     decontamination,
     language,
+    license_notices,
     line_dedup,
     lm_scoring,
     neighbours,
@@ -77,3 +78,8 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How far the sources of each language are from each other, and the terms that set each apart."""
     return source_audit.source_divergence(_table(spark, corpus_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The licences that each document names."""
+    return license_notices.license_digest(_table(spark, corpus_dir, "documents"))
