@@ -22,7 +22,9 @@ from ledgerlake.llm.words import LETTERS, folded, word_lists
 #: Documents of a language that must hold a term for it to count.
 MIN_DOCUMENTS = 10
 #: Postings that a task holds before it passes a run on.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
+#: Documents whose words are numbered together.
+AT_ONCE = 2_500
 TOP_TERMS = 10
 #: Shares are in billionths.
 UNIT = 3
@@ -38,18 +40,28 @@ def _merged(postings: pa.Table) -> pa.Table:
 def _runs(block: int):
     def index(batches):
         held, size = [], 0
-        for batch in batches:
+        for batch in (b.slice(k, AT_ONCE) for b in batches for k in range(0, b.num_rows, AT_ONCE)):
             known, place, owner = word_lists(folded(batch.column("text"), LETTERS))
             if not len(place):
                 continue
-            pair, n = np.unique(owner * len(known) + place, return_counts=True)
-            row, word = np.divmod(pair, len(known))
-            columns = [batch.column("lang").take(pa.array(row)), known.take(pa.array(word)), batch.column("source").take(pa.array(row))]
-            held.append(_merged(pa.table([*columns, pa.array(n), pa.array(np.ones(len(n), np.int64))], [*KEYS, "n", "docs"])))
+            # Terms are numbers until each group of documents has added up its own.
+            lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+            group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+            in_document, n = np.unique(owner * len(known) + place, return_counts=True)
+            row, term = np.divmod(in_document, len(known))
+            posting, at = np.unique(group[row] * len(known) + term, return_inverse=True)
+            group, term = np.divmod(posting, len(known))
+            lang_place, source_place = np.divmod(group, len(source.dictionary))
+            columns = [lang.dictionary.take(pa.array(lang_place)), known.take(pa.array(term)), source.dictionary.take(pa.array(source_place))]
+            counts = (pa.array(np.bincount(at, weights).astype(np.int64)) for weights in (n, None))
+            held.append(pa.table([*columns, *counts], [*KEYS, "n", "docs"]))
             size += held[-1].num_rows
             if size >= block:
-                yield from _merged(pa.concat_tables(held)).to_batches()
-                held, size = [], 0
+                held = [_merged(pa.concat_tables(held))]
+                size = held[0].num_rows
+            if size >= block / 2 and len(held) == 1:
+                yield from held.pop().to_batches()
+                size = 0
         if held:
             yield from _merged(pa.concat_tables(held)).to_batches()
 
