@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from ledgerlake.llm.cutting_stock import plan_sequences
 from ledgerlake.llm.shared import stored, worker_cache
 from ledgerlake.llm.tokens import encoder
 
-#: Widths are counted in steps of so many ids, which keeps the linear program small.
+#: Widths are counted in steps of so many ids at most, which keeps the linear program small.
 GRAIN = 16
 #: Pieces ranked together in one task.
 GROUP_PIECES = 200_000
@@ -61,9 +62,10 @@ def pack_documents(
     sequence_id and offset (in the sequence, without gaps).
     """
     pieces = stored(cut_documents(documents, vocabulary, length, end_id), "pieces")
-    pieces = pieces.withColumn("width", F.ceil(F.col("length") / GRAIN).cast("int"))
+    grain = math.gcd(length, GRAIN)  # a sequence is a whole number of steps
+    pieces = pieces.withColumn("width", F.ceil(F.col("length") / grain).cast("int"))
     histogram = {row.width: row["count"] for row in pieces.groupBy("width").count().collect()}
-    widths, patterns, copies = plan_sequences(histogram, -(-length // GRAIN))
+    widths, patterns, copies = plan_sequences(histogram, length // grain)
     groups = max(64, sum(histogram.values()) // group_pieces)
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).cast("int"))
     earlier = Window.partitionBy("width").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)

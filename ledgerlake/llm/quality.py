@@ -38,23 +38,28 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int = SAMPL
     return texts.join(chosen, F.col("doc_id") == F.col("_chosen")).select("doc_id", "text", "quality", "part")
 
 
-def _dictionary(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
-    """Stretches at even distances over each text, as many from each as fit.
+def _share(texts: int, size: int = DICTIONARY_BYTES) -> int:
+    """Bytes that each of so many texts may fill of a dictionary."""
+    return max(64, size // max(1, texts))
+
+
+def _excerpt(text: bytes, most: int) -> bytes:
+    """Stretches at even distances over a text, as many as fit into ``most`` bytes.
 
     A hash of the text shifts them, so however few fit, all parts of texts are equally likely to be learned from.
     """
-    each = max(64, size // max(1, len(texts)))
-    pieces = max(1, each // STRETCH)
-    width = each // pieces - 1
-    stretches = []
-    for text in texts:
-        if len(text) < each:
-            stretches.append(text)
-            continue
-        shift = zlib.crc32(text) / (1 << 32)
-        starts = ((np.arange(pieces) + shift) * ((len(text) - width + 1) / pieces)).astype(int)
-        stretches += [text[a : a + width] for a in starts]
-    return b"\n".join(stretches)[:size]
+    if len(text) < most:
+        return text
+    pieces = max(1, most // STRETCH)
+    width = most // pieces - 1
+    shift = zlib.crc32(text) / (1 << 32)
+    starts = ((np.arange(pieces) + shift) * ((len(text) - width + 1) / pieces)).astype(int)
+    return b"\n".join(text[a : a + width] for a in starts)
+
+
+def _dictionary(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
+    """An excerpt of each text."""
+    return b"\n".join(_excerpt(text, _share(len(texts), size)) for text in texts)[:size]
 
 
 def _compressors(dictionaries: tuple[bytes, bytes]) -> list:
@@ -95,9 +100,9 @@ class QualityModel:
     def __init__(self, sample: DataFrame):
         """Learn from rows of ``labelled_sample``. Without any labels every score is 0.5."""
         self.spark = sample.sparkSession
-        rows = sample.where("part = 0").orderBy("doc_id", "text").collect()
-        texts = [[bytes(row.text) for row in rows if row.quality == kind] for kind in (0, 1)]
-        self.dictionaries = self.spark.sparkContext.broadcast(tuple(map(_dictionary, texts)))
+        learned = sample.where("part = 0")
+        texts = {row.quality: row["count"] for row in learned.groupBy("quality").count().collect()}
+        self.dictionaries = self.spark.sparkContext.broadcast(tuple(self._learned(learned.where(F.col("quality") == kind), texts.get(kind, 0)) for kind in (0, 1)))
         self.cache = worker_cache(self.spark)
         held = sample.where("part = 1").select(self.gain("text").alias("gain"), "quality").toArrow()
         good = held["quality"].to_numpy().astype(float)
@@ -105,6 +110,17 @@ class QualityModel:
         both = 0 < good.sum() < len(good)
         self.slope, self.offset = _calibrated(held["gain"].to_numpy(), good) if both else (0.0, float(np.log(share / (1 - share))))
 
+    @staticmethod
+    def _learned(rows: DataFrame, texts: int) -> bytes:
+        """The dictionary of one kind of text. Long texts are cut where they are read, so what is collected fits the dictionary."""
+        most = _share(texts)
+
+        def cut(text: pa.Array) -> pa.Array:
+            return pa.array([_excerpt(value.as_py(), most) for value in text], pa.binary())
+
+        excerpts = rows.select("doc_id", F.arrow_udf(cut, "binary")("text").alias("excerpt"), F.xxhash64("text").alias("tie"))
+        return b"\n".join(bytes(row.excerpt) for row in excerpts.orderBy("doc_id", "tie").collect())[:DICTIONARY_BYTES]
+
     def gain(self, text):
         """Bytes that the good dictionary saves against the bad one, per byte of text."""
         cache, dictionaries = self.cache, self.dictionaries

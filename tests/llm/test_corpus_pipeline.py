@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 import corpus_pipeline
 
 
@@ -22,3 +26,23 @@ def test_different_texts_under_one_id_all_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.distinct_documents(spark, docs, "")
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[2], rows[4], *rows[6:]]))
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_stages_keep_the_columns_that_documents_bring(spark, sf001, name):
+    """Columns named like those that the operators add, nulls, repeated rows and no rows at all."""
+    rows = [(1, f"one line of plain words here\n{k}", 7, "mine", -1, k) for k in (1, 1, 2)] + [(None, None, 7, "mine", -1, 3), (4, "", 7, "mine", -1, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_lines int, contamination string, n_dropped int, score int")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    for given in (docs, docs.limit(0)):
+        kept = stage(spark, given, sf001)
+        assert kept.columns == docs.columns
+        assert {(r.n_lines, r.contamination, r.n_dropped) for r in kept.collect()} <= {(7, "mine", -1)}
+
+
+def test_sequences_of_any_length_are_never_overfilled(spark):
+    from ledgerlake.llm.packing import pack_documents
+
+    docs = spark.createDataFrame([(k, "word " * (k % 60)) for k in range(300)], "doc_id long, text string")
+    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), length=100)
+    assert packed.selectExpr("max(offset + length)").first()[0] <= 100
