@@ -7,6 +7,8 @@ back, so a stage that fails can lose no earlier work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ from ledgerlake.llm.shared import stored
 from ledgerlake.llm.similar_sets import similar_documents
 
 
+def _with_own_columns(stage: Callable[[DataFrame], DataFrame], docs: DataFrame, *added: str) -> DataFrame:
+    """The rows and columns of ``docs`` after a stage that adds columns, some of which ``docs`` may have as its own."""
+    apart = {c: f"_own_{c}" for c in docs.columns if c.lower() in added}
+    result = stage(docs.withColumnsRenamed(apart)).drop(*added)
+    return result.withColumnsRenamed({v: k for k, v in apart.items()}).select(docs.columns)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     model = QualityModel(labelled_sample(docs, spark.read.parquet(f"{corpus_dir}/labels.parquet")))
@@ -26,8 +35,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> Dat
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Cut lines that a document of smaller id holds; n_chars follows the text."""
-    kept = dedup_lines(docs)
+    """Cut lines that a document of smaller id holds; n_chars follows the text, if there is such a column."""
+    kept = _with_own_columns(dedup_lines, docs, "n_lines", "n_dropped")
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
@@ -46,9 +55,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, corpus_dir: str) ->
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drop documents with a twentieth or more of their words from the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{corpus_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
     dirty = is_contaminated(F.col("contamination.n_words"), F.col("contamination.n_hit"))
-    return found.where(~dirty).select(docs.columns)
+    return _with_own_columns(lambda rows: find_contamination(rows, benchmark).where(~dirty), docs, "contamination")
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
