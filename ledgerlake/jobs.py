@@ -22,6 +22,7 @@ from ledgerlake.plans import (
     credit,
     customers,
     deliveries,
+    forecast,
     integrity,
     loans,
     models,
@@ -521,6 +522,12 @@ def month_end_restatement(spark: SparkSession, landing_dir: str) -> DataFrame:
     return month_end.month_end_restatement(silver.transactions_recipe(raw).passed(), Clean(spark, landing_dir).accounts())
 
 
+def branch_volume_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Expected and actual transactions per branch in the last quarter of 2024, as of its first day."""
+    clean = Clean(spark, landing_dir)
+    return forecast.branch_volume_forecast(clean.transactions(), clean.accounts())
+
+
 def approx_active_accounts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Estimated distinct active accounts per branch and month."""
     clean = Clean(spark, landing_dir)

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
-from ledgerlake.plans import accounts, loans, month_end, silver, upserts
+from ledgerlake.plans import accounts, forecast, loans, month_end, silver, upserts
 from ledgerlake.sources.files import POSITION, LandingTables
 from ledgerlake.workspace import Workspace
 from tests.conftest import assert_same_rows, data_dir, spark_rows
@@ -78,3 +78,16 @@ def test_persons_and_cities_keep_the_totals_of_customers_and_branches(spark):
     assert sums(jobs.customer_master(spark, folder), *figures) == sums(jobs.customer_profile(spark, folder), *figures)
     figures = ("customers", "loans", "total_amount")
     assert sums(jobs.branch_loan_exposure_by_city(spark, folder), *figures) == sums(jobs.branch_loan_exposure(spark, folder), *figures)
+
+
+def test_forecasts_beat_the_last_month_and_ignore_what_landed_later(spark):
+    clean = jobs.Clean(spark, data_dir("sf0.1"))
+    transactions, known = clean.transactions(), clean.accounts()
+    rows = forecast.branch_volume_forecast(transactions, known).toPandas()
+    landed = transactions.where("ingested_at < '2024-10-01'")
+    volume = forecast.branch_monthly_volume(landed, known).where("year = 2024 AND month = 9").toPandas()
+    september = dict(zip(volume.branch_id.fillna(-1), volume.txn_count, strict=True))
+    repeated = rows.branch_id.fillna(-1).map(september).fillna(0)
+    assert (rows.forecast - rows.actual).abs().sum() <= (repeated - rows.actual).abs().sum()
+    early = forecast.branch_volume_forecast(landed, known).drop("actual")
+    assert_same_rows(spark_rows(early), [tuple(None if x != x else x for x in r) for r in rows.drop(columns="actual").itertuples(index=False, name=None)])

@@ -11,6 +11,7 @@ from ledgerlake.plans import (
     bronze,
     credit,
     customers,
+    forecast,
     integrity,
     loans,
     month_end,
@@ -40,6 +41,7 @@ CASES = {
     "accounts_per_customer": accounts.ACCOUNTS_PER_CUSTOMER_SQL,
     "branch_city_normalization": accounts.BRANCH_CITY_NORMALIZATION_SQL,
     "accounts_history": accounts.ACCOUNTS_HISTORY_SQL,
+    "branch_volume_forecast": forecast.BRANCH_VOLUME_FORECAST_SQL,
     "branch_loan_exposure_by_city": loans.BRANCH_LOAN_EXPOSURE_BY_CITY_SQL,
     "customer_master": customers.CUSTOMER_MASTER_SQL,
     "loan_score_at_sanction": loans.LOAN_SCORE_AT_SANCTION_SQL,
