@@ -6,8 +6,23 @@ length and not by the corpus.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
+#: The linear program counts room in so many steps of a sequence; pieces shorter than SHORT steps stay out of it.
+STEPS, SHORT = 128, 8
+
+
+class Plan(NamedTuple):
+    """How to fill sequences: ``copies[i]`` of them take ``patterns[i, k]`` pieces of ``widths[k]`` each."""
+
+    widths: np.ndarray
+    patterns: np.ndarray
+    copies: np.ndarray
+    #: What a piece of each width adds to the number of sequences.
+    prices: np.ndarray
+
 
 def _best_pattern(values: np.ndarray, widths: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The mix of widths within ``capacity`` that is worth most (knapsack by dynamic programming)."""
@@ -30,8 +45,8 @@ def _best_pattern(values: np.ndarray, widths: np.ndarray, capacity: int) -> tupl
     return float(best[capacity]), pattern
 
 
-def _relaxed(widths: np.ndarray, needed: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns (columns) and how often to use each, in fractions, within ``gap`` of the fewest sequences."""
+def _relaxed(widths: np.ndarray, needed: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Patterns (columns), how often to use each, in fractions, and each width's price, within ``gap`` of the fewest sequences."""
     patterns = np.diag(capacity // widths).astype(float)
     uses = needed / patterns.diagonal()
     for _ in range(20 * len(widths)):
@@ -46,7 +61,7 @@ def _relaxed(widths: np.ndarray, needed: np.ndarray, capacity: int, gap: float)
         uses = np.maximum(uses - ratio[leaves] * step, 0)
         uses[leaves] = ratio[leaves]
         patterns[:, leaves] = pattern
-    return patterns, uses
+    return patterns, uses, np.linalg.solve(patterns.T, np.ones(len(widths)))
 
 
 def _filled_in_turn(widths: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -64,22 +79,49 @@ def _filled_in_turn(widths: np.ndarray, left: np.ndarray, capacity: int) -> list
     return plan
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, gap: float = 1e-3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Widths, patterns (a row each: pieces of every width) and copies of each, using every piece exactly once.
+def step_of(length: int) -> tuple[int, int]:
+    """Pieces of at least so many ids have widths that are multiples of the second number; shorter ones have their own."""
+    step = max(1, length // STEPS)
+    return SHORT * step, step
+
 
-    ``histogram`` maps a width (1 to ``capacity``) to its number of pieces.
+def plan_sequences(histogram: dict[int, int], length: int, gap: float = 1e-3) -> Plan:
+    """A plan for sequences of ``length`` that uses every piece exactly once.
+
+    ``histogram`` maps a width (1 to ``length``, see ``step_of``) to its number
+    of pieces. Short pieces fill the room that patterns of longer ones leave,
+    then sequences of their own.
     """
     widths = np.array(sorted(w for w, n in histogram.items() if n), np.int64)
     left = np.array([histogram[int(w)] for w in widths], np.int64)
-    plan = []
-    if len(widths):
-        patterns, uses = _relaxed(widths, left.astype(float), capacity, gap)
+    short, step = step_of(length)
+    few = int(np.searchsorted(widths, short))
+    plan, prices = [], 1 / (length // np.maximum(widths, 1))
+    if few < len(widths):
+        steps = np.minimum(widths[few:] // step, length // step)
+        patterns, uses, prices[few:] = _relaxed(steps, left[few:].astype(float), length // step, gap)
         for k in np.argsort(-uses):
-            pattern = patterns[:, k].round().astype(np.int64)
+            pattern = np.append(np.zeros(few, np.int64), patterns[:, k].round().astype(np.int64))
             copies = int(min(np.floor(uses[k] + 1e-6), (left[pattern > 0] // pattern[pattern > 0]).min()))
             if copies:
+                room = length - pattern @ widths
+                for j in range(few - 1, -1, -1):
+                    pattern[j] = min(room // widths[j], left[j] // copies)
+                    room -= pattern[j] * widths[j]
                 plan.append((pattern, copies))
                 left = left - copies * pattern
-        plan += _filled_in_turn(widths, left, capacity)
+    plan += _filled_in_turn(widths, left, length)
     rows = np.array([p for p, _ in plan], np.int64).reshape(len(plan), len(widths))
-    return widths, rows, np.array([n for _, n in plan], np.int64)
+    return Plan(widths, rows, np.array([n for _, n in plan], np.int64), prices)
+
+
+def dear_widths(plan: Plan, ids: dict[int, int], length: int, padding: float) -> list[int]:
+    """Widths whose pieces take over ``padding`` more room than their ids fill, if the plan as a whole does so.
+
+    ``ids`` maps a width to the ids of all its pieces. Short pieces are left out.
+    """
+    if plan.copies.sum() * length <= (1 + padding) * sum(ids.values()) + length:
+        return []
+    room = plan.prices * (plan.patterns * plan.copies[:, None]).sum(axis=0) * length
+    filled = np.array([ids[int(width)] for width in plan.widths])
+    return plan.widths[(room > (1 + padding) * filled) & (plan.widths >= step_of(length)[0])].tolist()

@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
-import math
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.cutting_stock import plan_sequences
+from ledgerlake.llm.cutting_stock import dear_widths, plan_sequences, step_of
 from ledgerlake.llm.shared import stored, worker_cache
 from ledgerlake.llm.tokens import encoder
 
-#: Widths are counted in steps of so many ids at most, which keeps the linear program small.
-GRAIN = 16
+#: Documents that fit a sequence are cut only if whole ones leave more than this share of padding.
+PADDING = 0.03
 #: Pieces ranked together in one task.
 GROUP_PIECES = 200_000
 
 
 def cut_documents(documents: DataFrame, vocabulary: str, length: int, end_id: int) -> DataFrame:
-    """One row per piece: a document is cut only where it is longer than a whole sequence."""
+    """One row per piece: a document is cut only where it is longer than a whole sequence.
+
+    ``parts`` says how a piece may be cut further: into a half, a quarter, an
+    eighth and a sixteenth of a sequence, those that it has room for, and the rest.
+    """
     cache = worker_cache(documents.sparkSession)
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "parts"]
+    part = pa.struct([(name, pa.int64()) for name in names[1:4]])
+    kinds = [pa.int64()] * 5 + [pa.list_(part)]
 
     def cut(batches):
         encode_text = encoder(cache.value, vocabulary).encode
@@ -35,13 +41,33 @@ def cut_documents(documents: DataFrame, vocabulary: str, length: int, end_id: in
                 ids = encode_text(text.as_py() or "") + end
                 size = len(ids) // 4
                 for start in range(0, size, length):
-                    part = ids[4 * start : 4 * (start + length)]
-                    rows.append((doc_id, start, len(part) // 4, zlib.crc32(part), size))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names)
+                    stop = min(start + length, size)
+                    cuts = [start]
+                    for fraction in (length // 2, length // 4, length // 8, length // 16):
+                        if 0 < fraction < stop - cuts[-1] < length:
+                            cuts.append(cuts[-1] + fraction)
+                    parts = [(a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for a, b in pairwise([*cuts, stop])]
+                    rows.append((doc_id, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop]), size, parts))
+            columns = zip(*rows, strict=True) if rows else [[]] * 6
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
 
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(cut, ", ".join(f"{n} long" for n in names))
+    schema = ", ".join(f"{n} long" for n in names[:5])
+    return docs.mapInArrow(cut, f"{schema}, parts array<struct<start: long, length: long, ids_crc32: long>>")
+
+
+def _width(length: int) -> Column:
+    """The width that a piece counts as in the plan."""
+    short, step = step_of(length)
+    size = F.col("length")
+    return F.when(size < short, size).otherwise(F.least(F.ceil(size / step) * step, F.lit(length))).cast("int")
+
+
+def _planned(pieces: DataFrame, length: int):
+    """The plan for the pieces, their number, and the widths that should be cut."""
+    sizes = pieces.groupBy("width").agg(F.count("*").alias("n"), F.sum("length").alias("ids")).collect()
+    plan = plan_sequences({row.width: row.n for row in sizes}, length)
+    return plan, sum(row.n for row in sizes), dear_widths(plan, {row.width: row.ids for row in sizes}, length, PADDING)
 
 
 def pack_documents(
@@ -55,18 +81,24 @@ def pack_documents(
     The histogram of piece widths goes through a linear program whose columns
     are ways to fill a sequence. Pieces are ranked within their width, and the
     rank says which sequence of which pattern takes the piece, so pieces of
-    one common width spread over tasks like any others.
+    one common width spread over tasks like any others. Where whole documents
+    would leave much padding, those of the widths to blame are cut into parts
+    that fit together.
 
     Returns doc_id, start (the document's ids before the piece), length,
     ids_crc32 (of the piece's little-endian 32-bit ids), doc_tokens,
     sequence_id and offset (in the sequence, without gaps).
     """
-    pieces = stored(cut_documents(documents, vocabulary, length, end_id), "pieces")
-    grain = math.gcd(length, GRAIN)  # a sequence is a whole number of steps
-    pieces = pieces.withColumn("width", F.ceil(F.col("length") / grain).cast("int"))
-    histogram = {row.width: row["count"] for row in pieces.groupBy("width").count().collect()}
-    widths, patterns, copies = plan_sequences(histogram, length // grain)
-    groups = max(64, sum(histogram.values()) // group_pieces)
+    pieces = stored(cut_documents(documents, vocabulary, length, end_id), "pieces").withColumn("width", _width(length))
+    plan, n_pieces, dear = _planned(pieces, length)
+    if dear:
+        whole = F.array(F.struct("start", "length", "ids_crc32"))
+        parts = F.explode(F.when(F.col("width").isin(dear), F.col("parts")).otherwise(whole)).alias("part")
+        pieces = pieces.select("doc_id", "doc_tokens", parts).select("doc_id", "part.*", "doc_tokens")
+        pieces = pieces.withColumn("width", _width(length))
+        plan, n_pieces, _ = _planned(pieces, length)
+    pieces = pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "width")
+    groups = max(64, n_pieces // group_pieces)
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).cast("int"))
     earlier = Window.partitionBy("width").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     ranks = pieces.groupBy("group", "width").count()
@@ -74,13 +106,13 @@ def pack_documents(
     first = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start")
     ranks = ranks.select("group", "width", first, F.lit(0).cast("long").alias("length"))
 
-    first_sequence = np.cumsum([0, *copies])
-    plan = {}
-    for k, width in enumerate(widths.tolist()):
-        takes = np.flatnonzero(patterns[:, k])
-        each = patterns[takes, k]
-        plan[width] = (np.cumsum([0, *each * copies[takes]]), each, first_sequence[takes])
-    shared_plan = documents.sparkSession.sparkContext.broadcast(plan)
+    first_sequence = np.cumsum([0, *plan.copies])
+    places = {}
+    for k, width in enumerate(plan.widths.tolist()):
+        takes = np.flatnonzero(plan.patterns[:, k])
+        each = plan.patterns[takes, k]
+        places[width] = (np.cumsum([0, *each * plan.copies[takes]]), each, first_sequence[takes])
+    shared_places = documents.sparkSession.sparkContext.broadcast(places)
 
     def place(rows: pa.Table) -> pa.Table:
         firsts, rows = rows.filter(pc.field("length") == 0), rows.filter(pc.field("length") > 0)
@@ -90,7 +122,7 @@ def pack_documents(
         sequence = np.empty(len(width), np.int64)
         for w, first in zip(firsts["width"].to_pylist(), firsts["start"].to_pylist(), strict=True):
             a, b = np.searchsorted(width, [w, w + 1])
-            starts, each, sequences = shared_plan.value[w]
+            starts, each, sequences = shared_places.value[w]
             rank = np.arange(first, first + b - a)
             pattern = np.searchsorted(starts, rank, side="right") - 1
             sequence[a:b] = sequences[pattern] + (rank - starts[pattern]) // each[pattern]

@@ -113,6 +113,26 @@ def test_packing_places_every_token_once(documents, texts, nothing):
     assert pack_documents(nothing, vocabulary("byte_bpe_50k.json")).collect() == []
 
 
+@pytest.mark.parametrize(("tokens", "length"), [(1100, 2048), (420, 2048), (129, 2048), (17, 2048), (63, 100), (300, 256)])
+def test_documents_of_one_size_leave_little_padding(spark, tokens, length):
+    """Made-up documents of ``tokens`` ids each, the last of which is 1."""
+    text = "the" + " the" * (tokens - 2)
+    ids = np.array([*library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids, 1], "<u4")
+    assert len(ids) == tokens
+    rows = pack_documents(spark.range(500).selectExpr("id AS doc_id", f"'{text}' AS text"), vocabulary("byte_bpe_50k.json"), length=length).collect()
+    documents, sequences = collections.defaultdict(list), collections.defaultdict(list)
+    for r in rows:
+        assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) and r.doc_tokens == tokens
+        documents[r.doc_id].append((r.start, r.length))
+        sequences[r.sequence_id].append((r.offset, r.length))
+    assert len(documents) == 500
+    for parts, most in [*((d, tokens) for d in documents.values()), *((s, length) for s in sequences.values())]:
+        ends = np.cumsum([0, *[n for _, n in sorted(parts)]]).tolist()
+        assert [a for a, _ in sorted(parts)] == ends[:-1] and ends[-1] <= most
+    assert sum(n for parts in documents.values() for _, n in parts) == 500 * tokens
+    assert 500 * tokens >= 0.95 * length * (len(sequences) - 2)  # the last sequences may be less full
+
+
 def test_repeated_lines_stay_in_the_first_document(documents, texts, nothing):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
     owner = {}
