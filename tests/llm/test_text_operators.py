@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlake.llm import decontamination
 from ledgerlake.llm.decontamination import contamination_digest, find_contamination
 from ledgerlake.llm.language import predicted_languages
 from ledgerlake.llm.line_dedup import LineIndex, dedup_lines, line_dedup_digest
@@ -179,7 +180,7 @@ def test_similar_documents_match_all_pairs(documents, texts, nothing):
     assert similar_documents(nothing).collect() == []
 
 
-def test_benchmark_passages_are_found_word_by_word(spark, documents, texts, nothing):
+def test_benchmark_passages_are_found_word_by_word(spark, documents, texts, nothing, monkeypatch):
     items = [(1, " ".join(texts[2][1].split()[:20])), (1, None), (10, "One, TWO!"), (None, texts[4][1]), (5, "..."), (6, texts[2][1])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     find = lambda text: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").translate(LOWER))
@@ -200,8 +201,9 @@ def test_benchmark_passages_are_found_word_by_word(spark, documents, texts, noth
         want.append((doc_id, len(w), len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 0 < len(hit) and 20 * len(hit) >= len(w)))
     want.sort(key=lambda row: [(x is None, x) for x in row])
     assert sorted_rows(contamination_digest(documents, benchmark)) == want
-    parts = find_contamination(documents, benchmark, part_bytes=50).where("contamination.n_hit > 0")
-    assert parts.count() == sum(row[2] > 0 for row in want)
+    whole = sorted_rows(find_contamination(documents, benchmark))
+    monkeypatch.setattr(decontamination, "SLICE_WINDOWS", 7)
+    assert sorted_rows(find_contamination(documents, benchmark, part_bytes=1000)) == whole
     span = find_contamination(documents.where("doc_id = 94"), benchmark).first().contamination.spans
     assert [(s.start, s.end) for s in span] == [(0, 7)]
     assert contamination_digest(nothing, benchmark).collect() == contamination_digest(documents.limit(0), nothing.selectExpr("doc_id AS item_id", "text")).collect()
