@@ -1,4 +1,4 @@
-"""Frozen byte models: counts of four-byte sequences and the code length of each byte after three others."""
+"""Prediction by partial matching on bytes: frozen trees of contexts and the code lengths they give whole texts."""
 
 from __future__ import annotations
 
@@ -41,64 +41,79 @@ def gram_counts(texts: DataFrame) -> Counts:
     }
 
 
-def _smoothed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Next-byte probabilities; what a context hasn't seen is left to the context one byte shorter.
+class ContextTree:
+    """How many bits one kind of text needs for a byte after the longest context that it has met.
 
-    A context escapes as often as it has met new bytes: seen kinds / (seen + kinds).
+    Level ``d`` holds the sequences of ``d`` bytes met, with the bits of the
+    last byte, and their contexts, with the bits of an escape to a context one
+    byte shorter. A context escapes as often as it has met new bytes. Only what
+    was met takes memory.
     """
-    kinds = (counts > 0).sum(axis=-1, keepdims=True)
-    total = counts.sum(axis=-1, keepdims=True) + kinds
-    escape = np.divide(kinds, total, out=np.ones_like(total), where=total > 0)
-    seen = np.divide(counts, total, out=np.zeros_like(counts), where=total > 0)
-    return np.where(counts > 0, seen, escape * shorter)
 
-
-class ByteModels:
-    """Models of several kinds of text over one shared alphabet, looked up together.
-
-    The alphabet is every byte that any model has met; all others share one
-    symbol, since no context tells them apart.
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.levels = []
+        for depth in range(1, 5):
+            met, place = np.unique(grams & ((1 << 8 * depth) - 1), return_inverse=True)
+            n = np.bincount(place, counts)
+            contexts, first, kinds = np.unique(met >> 8, return_index=True, return_counts=True)
+            total = np.log2(np.add.reduceat(n, first) + kinds)
+            self.levels.append((met, np.repeat(total, kinds) - np.log2(n), contexts, total - np.log2(kinds)))
+
+    def bits(self, codes: np.ndarray, depth: int = 4) -> np.ndarray:
+        """Bits of the last byte of each four-byte sequence; a byte never met costs eight after the last escape."""
+        if not depth:
+            return np.full(len(codes), 8.0)
+        met, bits, contexts, escapes = self.levels[depth - 1]
+        codes = codes & ((1 << 8 * depth) - 1)
+        result, known = _looked_up(met, bits, codes)
+        new = np.flatnonzero(~known)
+        if len(new):
+            result[new] = _looked_up(contexts, escapes, codes[new] >> 8)[0] + self.bits(codes[new], depth - 1)
+        return result
+
+
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each wanted key, 0 if there is none, and whether there is one."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[at] == wanted
+    return np.where(known, values[at], 0.0), known
+
+
+def code_lengths(trees: list[ContextTree], texts: list[bytes]) -> np.ndarray:
+    """Bits that each tree (column) needs for each whole text (row).
+
+    Texts are worked through some SLICE bytes at a time, however long or short they are.
     """
-
-    def __init__(self, counts: Counts):
-        self.kinds = list(counts)
-        grams = np.unique(np.concatenate([g for g, _ in counts.values()]))
-        met = np.unique([grams >> shift & 255 for shift in (24, 16, 8, 0)])
-        self.symbol = np.zeros(256, np.int32)
-        self.symbol[met] = np.arange(1, len(met) + 1)
-        size = self.size = len(met) + 1
-        places = [self.symbol[grams >> shift & 255].astype(np.int64) for shift in (24, 16, 8)]
-        contexts = np.unique((places[0] * size + places[1]) * size + places[2])
-        # A context of three bytes that no model has met is answered by its last two.
-        self.row = np.tile(np.arange(size * size, dtype=np.int32), size)
-        self.row[contexts] = size * size + np.arange(len(contexts), dtype=np.int32)
-        self.bits = np.empty((size * size + len(contexts), size, len(counts)), np.float32)
-        for k, (g, n) in enumerate(counts.values()):
-            a, b, c, d = (self.symbol[g >> shift & 255].astype(np.int64) for shift in (24, 16, 8, 0))
-            one = np.bincount(d, n, size)
-            two = np.bincount(c * size + d, n, size**2).reshape(size, size)
-            three = np.bincount((b * size + c) * size + d, n, size**3).reshape(-1, size)
-            rows = np.searchsorted(contexts, (a * size + b) * size + c)
-            four = np.bincount(rows * size + d, n, len(contexts) * size).reshape(-1, size)
-            p = _smoothed(one, np.full(size, 1 / 256))
-            p = _smoothed(two, p)
-            p = _smoothed(three, np.tile(p, (size, 1)))
-            self.bits[: size * size, :, k] = -np.log2(p)
-            self.bits[size * size :, :, k] = -np.log2(_smoothed(four, p[contexts % size**2]))
-        self.bits = self.bits.reshape(-1, len(counts))
-
-    def code_lengths(self, text: bytes) -> np.ndarray:
-        """Bits that each model needs for the whole text."""
-        total, text = np.zeros(len(self.kinds)), LEAD + text
+    total = np.zeros((len(texts), len(trees)))
+    rows, parts, size = [], [], 0
+
+    def add_up():
+        codes = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64)
+        codes = codes[:-3] << 24 | codes[1:-2] << 16 | codes[2:-1] << 8 | codes[3:]
+        distinct, place = np.unique(codes, return_inverse=True)
+        starts = np.cumsum([0, *map(len, parts)])
+        # Sequences that run from one text into the next lie between an end and the next start.
+        bounds = np.column_stack([starts[:-1], starts[1:] - 3]).ravel()
+        for k, tree in enumerate(trees):
+            bits = np.append(tree.bits(distinct)[place], 0.0)
+            np.add.at(total[:, k], rows, np.add.reduceat(bits, bounds)[::2])
+
+    for row, text in enumerate(texts):
+        text = LEAD + text
         for start in range(0, len(text) - 3, SLICE):
-            s = self.symbol[np.frombuffer(text, np.uint8, min(SLICE + 3, len(text) - start), start)]
-            context = (s[:-3] * self.size + s[1:-2]) * self.size + s[2:-1]
-            total += self.bits[self.row[context].astype(np.int64) * self.size + s[3:]].sum(axis=0, dtype=np.float64)
-        return total
-
-
-def models(cache: dict, counts) -> ByteModels:
-    """The worker's models, built once from broadcast counts."""
-    if "models" not in cache:
-        cache["models"] = ByteModels(counts.value)
-    return cache["models"]
+            rows.append(row)
+            parts.append(text[start : start + SLICE + 3])
+            size += len(parts[-1])
+            if size >= SLICE:
+                add_up()
+                rows, parts, size = [], [], 0
+    if parts:
+        add_up()
+    return total
+
+
+def context_trees(cache: dict, counts) -> list[ContextTree]:
+    """The worker's trees, built once from broadcast counts."""
+    if "trees" not in cache:
+        cache["trees"] = [ContextTree(*met) for met in counts.value.values()]
+    return cache["trees"]

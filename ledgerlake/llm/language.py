@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.byte_models import gram_counts, models
+from ledgerlake.llm.byte_models import code_lengths, context_trees, gram_counts
 from ledgerlake.llm.shared import id_hash, worker_cache
 
 #: Documents of each language that are learned from, about, where there are more.
@@ -39,16 +39,13 @@ def language_model(sample: DataFrame):
     counts, cache, languages = spark.sparkContext.broadcast(learned), worker_cache(spark), list(learned)
 
     def predict(text: pa.Array, readable: pa.Array) -> pa.Array:
-        names, scores = [], []
-        for value, letters in zip(text, readable.to_pylist(), strict=True):
-            if letters and languages:
-                bits = models(cache.value, counts).code_lengths(value.as_py())
-                best = int(bits.argmin())
-                names.append(languages[best])
-                scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-            else:
-                names.append(UNKNOWN)
-                scores.append(0.0)
+        names, scores = np.full(len(text), UNKNOWN, object), np.zeros(len(text))
+        rows = np.flatnonzero(readable.fill_null(False).to_numpy(zero_copy_only=False)) if languages else []
+        if len(rows):
+            bits = code_lengths(context_trees(cache.value, counts), [text[int(row)].as_py() for row in rows])
+            best = bits.argmin(axis=1)
+            names[rows] = np.array(languages, object)[best]
+            scores[rows] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     udf = F.arrow_udf(predict, "struct<lang_pred: string, score: double>")
