@@ -19,6 +19,7 @@ from ledgerlake.plans import (
     accounts,
     activity,
     bronze,
+    circular,
     credit,
     customers,
     deliveries,
@@ -584,6 +585,12 @@ def transfer_network_components(spark: SparkSession, landing_dir: str) -> DataFr
     return activity.transfer_network_components(Clean(spark, landing_dir).transactions())
 
 
+def circular_transfers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Chains of two or three transfers that bring money back to the account it left."""
+    raw = LandingTables(spark, landing_dir).transactions
+    return circular.circular_transfers(activity.transactions_current_state(raw, keep_timestamp=True))
+
+
 def orphan_references(spark: SparkSession, landing_dir: str) -> DataFrame:
     """References between clean tables that point to no row, per check."""
     clean = Clean(spark, landing_dir)

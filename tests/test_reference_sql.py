@@ -9,6 +9,7 @@ from ledgerlake.plans import (
     accounts,
     activity,
     bronze,
+    circular,
     credit,
     customers,
     forecast,
@@ -67,6 +68,7 @@ CASES = {
     "large_transaction_alerts": activity.LARGE_TRANSACTION_ALERTS_SQL,
     "transfer_flows_between_branches": activity.TRANSFER_FLOWS_BETWEEN_BRANCHES_SQL,
     "heavy_hitter_accounts": activity.HEAVY_HITTER_ACCOUNTS_SQL,
+    "circular_transfers": circular.CIRCULAR_TRANSFERS_SQL,
     "orphan_references": integrity.ORPHAN_REFERENCES_SQL,
     "transactions_upsert": activity.TRANSACTIONS_UPSERT_SQL,
     "transactions_partitioned_write": storage.TRANSACTIONS_PARTITIONED_WRITE_SQL,
