@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans.activity import transfers
 from ledgerlake.plans.silver import CURRENT_TRANSACTIONS_SQL
+from ledgerlake.workspace import shared_root
 
 #: A loop is closed within so many days of 24 hours.
 LOOP_DAYS = 365
@@ -37,11 +38,12 @@ def circular_transfers(transactions: DataFrame, days: int = LOOP_DAYS) -> DataFr
     transfer is strictly later than the one before, the last at most ``days`` after
     the first. Loops of three are looked for only among accounts that form a triangle.
     """
+    shared_root(transactions.sparkSession)
     completed = transfers(transactions).filter("status = 'Completed' AND _txn_ts IS NOT NULL AND counterparty_accountid != account_id")
     moves = completed.select(
         F.col("account_id").alias("source"), F.col("counterparty_accountid").alias("target"),
         F.struct(F.col("transaction_id").alias("id"), F.col("_txn_ts").alias("at"), "amount").alias("move"),
-    )
+    ).checkpoint()  # read by every join below
 
     def leg(source: str, target: str, name: str) -> DataFrame:
         return moves.select(F.col("source").alias(source), F.col("target").alias(target), F.col("move").alias(name))
