@@ -98,24 +98,33 @@ def first_copies(spark: SparkSession, log: str, schema: StructType, before: int
     return (rows if before is None else rows.filter(F.col("batch") < before)).select(*schema.fieldNames())
 
 
+def branch_day_totals(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Count and amount of clean transactions per day and branch.
+
+    Transactions are added up per account and day before they meet the
+    accounts: one account may hold a tenth of all rows, and a join gathers
+    what it gets of an account in one task.
+    """
+    day = F.col("transaction_date").alias("day")
+    daily = transactions.groupBy("account_id", day).agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount"))
+    placed = daily.join(accounts.select("account_id", "branch_id"), "account_id")
+    return placed.groupBy("day", "branch_id").agg(F.sum("transactions").alias("transactions"), F.sum("amount").alias("amount"))
+
+
 def branch_daily_arrivals(stream: DataFrame, accounts: DataFrame, log: str, checkpoint: str) -> None:
     """Record what each micro-batch brings, as a count and amount per day and branch.
 
     A micro-batch owns one folder of ``log``, so a replay replaces what it
-    wrote before. Branches come from a stream-static join with the clean
-    accounts; pass the stored clean table, so each micro-batch reads it
-    rather than recomputing the deduplication.
+    wrote before. Branches come from the clean accounts; pass the stored
+    clean table, so each micro-batch reads it rather than recomputing the
+    deduplication.
     """
     clean = transactions_recipe(stream).clean().filter(F.col("transaction_date").isNotNull())
-    placed = clean.join(accounts.select("account_id", "branch_id"), "account_id")
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(F.col("transaction_date").alias("day"), "branch_id").agg(
-            F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount")
-        )
-        totals.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        branch_day_totals(batch, accounts).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
-    _run_batches(placed, record, checkpoint)
+    _run_batches(clean.select("account_id", "transaction_date", "amount"), record, checkpoint)
 
 
 def closed_days(spark: SparkSession, log: str, lateness_days: int = 3) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -228,3 +229,16 @@ def test_models_still_score_after_a_full_refresh_in_the_same_session(spark):
     jobs.banking_refresh(spark, landing).collect()
     preds = jobs.loan_default_model(spark, landing).collect()
     assert preds and all(0.0 <= r.probability <= 1.0 for r in preds)
+
+
+def test_rows_of_a_busy_account_are_added_up_before_the_join(spark):
+    """All rows of an account meet in one task of the join, so it may get one row per account and day only."""
+    day = datetime.date(2024, 3, 1)
+    rows = [(7, day, 1.5)] * 500 + [(7, day, None), (7, day + datetime.timedelta(1), None), (8, day, 2.0), (9, day, 4.0)]
+    transactions = spark.createDataFrame(rows, "account_id long, transaction_date date, amount double")
+    accounts = spark.createDataFrame([(7, 1), (8, 1), (10, 2)], "account_id long, branch_id long")
+    totals = streams.branch_day_totals(transactions, accounts)
+    assert sorted(map(tuple, totals.collect())) == [(day, 1, 502, 752.0), (day + datetime.timedelta(1), 1, 1, None)]
+    plan = totals._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(k for k, line in enumerate(plan) if "Join Inner" in line)
+    assert any("Aggregate [account_id" in line for line in plan[join:])
