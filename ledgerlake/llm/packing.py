@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.cutting_stock import dear_widths, plan_sequences, step_of
 from ledgerlake.llm.shared import stored, worker_cache
-from ledgerlake.llm.tokens import encoder
+from ledgerlake.llm.tokens import CACHED_WORDS, encoder
 
 #: Documents that fit a sequence are cut only if whole ones leave more than this share of padding.
 PADDING = 0.03
@@ -21,7 +21,9 @@ PADDING = 0.03
 GROUP_PIECES = 200_000
 
 
-def cut_documents(documents: DataFrame, vocabulary: str, length: int, end_id: int) -> DataFrame:
+def cut_documents(
+    documents: DataFrame, vocabulary: str, length: int, end_id: int, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """One row per piece: a document is cut only where it is longer than a whole sequence.
 
     ``parts`` says how a piece may be cut further: into a half, a quarter, an
@@ -33,7 +35,7 @@ def cut_documents(documents: DataFrame, vocabulary: str, length: int, end_id: in
     kinds = [pa.int64()] * 5 + [pa.list_(part)]
 
     def cut(batches):
-        encode_text = encoder(cache.value, vocabulary).encode
+        encode_text = encoder(cache.value, vocabulary, cached_words).encode
         end = np.uint32(end_id).astype("<u4").tobytes()
         for batch in batches:
             rows = []
@@ -71,7 +73,12 @@ def _planned(pieces: DataFrame, length: int):
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1, group_pieces: int = GROUP_PIECES
+    documents: DataFrame,
+    vocabulary: str,
+    length: int = 2048,
+    end_id: int = 1,
+    group_pieces: int = GROUP_PIECES,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Place every token of every document into sequences of at most ``length`` ids.
 
@@ -85,11 +92,14 @@ def pack_documents(
     would leave much padding, those of the widths to blame are cut into parts
     that fit together.
 
+    ``cached_words`` bounds the words that each worker keeps with their ids:
+    fewer take less memory and more time, and the result is the same.
+
     Returns doc_id, start (the document's ids before the piece), length,
     ids_crc32 (of the piece's little-endian 32-bit ids), doc_tokens,
     sequence_id and offset (in the sequence, without gaps).
     """
-    pieces = stored(cut_documents(documents, vocabulary, length, end_id), "pieces").withColumn("width", _width(length))
+    pieces = stored(cut_documents(documents, vocabulary, length, end_id, cached_words), "pieces").withColumn("width", _width(length))
     plan, n_pieces, dear = _planned(pieces, length)
     if dear:
         whole = F.array(F.struct("start", "length", "ids_crc32"))

@@ -19,6 +19,8 @@ CHUNKS = re.compile(rf"{GAP}+(?!{INK})| ?{INK}+|{GAP}")
 #: Letters, then punctuation that no contraction rule looks at.
 PLAIN = re.compile(r"([^\W\d_]+)([^\w\s'\x00-\x1f\x7f]*)")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
+#: Words whose ids a worker keeps: some 200 MB.
+CACHED_WORDS = 1_000_000
 
 
 class _Uncut(Exception):
@@ -50,7 +52,7 @@ class Encoder:
     ``cached_words`` bounds the memory, not the result.
     """
 
-    def __init__(self, path: str, cached_words: int = 1_000_000):
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -123,8 +125,8 @@ class Encoder:
         return b"".join(map(self.lowered.__getitem__, text.split()))
 
 
-def encoder(cache: dict, path: str) -> Encoder:
+def encoder(cache: dict, path: str, cached_words: int = CACHED_WORDS) -> Encoder:
     """The worker's encoder for a vocabulary file, loaded once."""
     if path not in cache:
-        cache[path] = Encoder(path)
+        cache[path] = Encoder(path, cached_words)
     return cache[path]

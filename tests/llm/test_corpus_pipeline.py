@@ -46,3 +46,20 @@ def test_sequences_of_any_length_are_never_overfilled(spark):
     docs = spark.createDataFrame([(k, "word " * (k % 60)) for k in range(300)], "doc_id long, text string")
     packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), length=100)
     assert packed.selectExpr("max(offset + length)").first()[0] <= 100
+
+
+def test_a_bounded_word_cache_changes_no_piece(spark, monkeypatch):
+    """The packing stage says how many words workers keep, and any number gives the same pieces."""
+    docs = spark.createDataFrame([(k, " ".join(f"w{k * n}x, then" for n in range(k % 50))) for k in range(200)], "doc_id long, text string")
+    asked = []
+    pack = corpus_pipeline.pack_documents
+
+    def few_words(*args, cached_words):
+        asked.append(cached_words)
+        return pack(*args, cached_words=20)
+
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    want = sorted(map(tuple, corpus_pipeline.packed_documents(spark, docs, "").select(columns).collect()))
+    monkeypatch.setattr(corpus_pipeline, "pack_documents", few_words)
+    got = sorted(map(tuple, corpus_pipeline.packed_documents(spark, docs, "").select(columns).collect()))
+    assert got == want and asked == [corpus_pipeline.PACKING_WORDS]
