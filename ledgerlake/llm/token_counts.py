@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,10 @@ from ledgerlake.llm.tokens import INK, encoder
 LEAF = 256
 #: No word of a byte-level vocabulary reaches over such a blank, whatever stands further off.
 CUT = re.compile(rf"(?<={INK}) (?={INK})")
+#: Words that a worker keeps. Trees are made and edited by two workers for each core, so these are few.
+KEPT_WORDS = 250_000
+#: Rows that a worker has as Python objects at a time.
+LOT = 500
 TREE = "struct<chars: array<int>, tokens: array<int>>"
 
 
@@ -96,14 +101,46 @@ def _edit(text: str, tree: TokenTree, edit: dict, encode) -> tuple[str, TokenTre
     return changed, tree, sum(chars)
 
 
+def _lots(columns: tuple[pa.Array, ...]) -> Iterator[tuple[pa.Array, ...]]:
+    """The same rows, a few at a time."""
+    for start in range(0, len(columns[0]), LOT):
+        yield tuple(column.slice(start, LOT) for column in columns)
+
+
+def _trees(texts: Iterator[pa.Array], encoders: dict, vocabulary: str) -> Iterator[pa.Array]:
+    encode = encoder(encoders, vocabulary, KEPT_WORDS).encode
+    for batch in texts:
+        for (lot,) in _lots((batch,)):
+            leaves = [_leaves(value.as_py() or "", encode) for value in lot]
+            yield pa.StructArray.from_arrays([pa.array([x[k] for x in leaves], pa.list_(pa.int32())) for k in (0, 1)], ["chars", "tokens"])
+
+
+def _edited(rows: Iterator[tuple[pa.Array, ...]], encoders: dict, vocabulary: str) -> Iterator[pa.Array]:
+    """Text, tree and counts after the edits of each row of texts, trees and edits."""
+    encode = encoder(encoders, vocabulary, KEPT_WORDS).encode
+    whole = pa.list_(pa.int32())
+    kind = pa.struct([("text", pa.string()), ("token_tree", pa.struct([("chars", whole), ("tokens", whole)])), ("n_tokens", pa.int64()), ("n_encoded", pa.int64())])
+    for batch in rows:
+        for text, trees, edits in _lots(batch):
+            out = []
+            for value, leaves, changes in zip(text, trees.to_pylist(), edits.to_pylist(), strict=True):
+                value, encoded = value.as_py() or "", 0
+                tree = TokenTree(leaves["chars"], leaves["tokens"])
+                for change in changes or ():
+                    if change:
+                        value, tree, n = _edit(value, tree, change, encode)
+                        encoded += n
+                chars, tokens = tree.content()
+                out.append({"text": value, "token_tree": {"chars": chars, "tokens": tokens}, "n_tokens": int(tree.sums[1, 1]), "n_encoded": encoded})
+            yield pa.array(out, kind)
+
+
 def with_token_tree(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``token_tree`` (replaced if there): the leaves of each text and their token counts. Null text has none."""
     cache = worker_cache(documents.sparkSession)
 
-    def build(text: pa.Array) -> pa.Array:
-        encode = encoder(cache.value, vocabulary).encode
-        leaves = [_leaves(value.as_py() or "", encode) for value in text]
-        return pa.StructArray.from_arrays([pa.array([x[k] for x in leaves], pa.list_(pa.int32())) for k in (0, 1)], ["chars", "tokens"])
+    def build(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _trees(texts, cache.value, vocabulary)
 
     return documents.withColumn("token_tree", F.arrow_udf(build, TREE)(documents["text"].cast("string")))
 
@@ -122,21 +159,8 @@ def apply_edits(documents: DataFrame, vocabulary: str) -> DataFrame:
     """
     cache = worker_cache(documents.sparkSession)
 
-    def apply(text: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-        encode = encoder(cache.value, vocabulary).encode
-        out = []
-        for value, leaves, changes in zip(text, trees.to_pylist(), edits.to_pylist(), strict=True):
-            value, encoded = value.as_py() or "", 0
-            tree = TokenTree(leaves["chars"], leaves["tokens"])
-            for change in changes or ():
-                if change:
-                    value, tree, n = _edit(value, tree, change, encode)
-                    encoded += n
-            chars, tokens = tree.content()
-            out.append({"text": value, "token_tree": {"chars": chars, "tokens": tokens}, "n_tokens": int(tree.sums[1, 1]), "n_encoded": encoded})
-        whole = pa.list_(pa.int32())
-        kind = pa.struct([("text", pa.string()), ("token_tree", pa.struct([("chars", whole), ("tokens", whole)])), ("n_tokens", pa.int64()), ("n_encoded", pa.int64())])
-        return pa.array(out, kind)
+    def apply(rows: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return _edited(rows, cache.value, vocabulary)
 
     udf = F.arrow_udf(apply, f"struct<text: string, token_tree: {TREE}, n_tokens: long, n_encoded: long>")
     edited = documents.withColumn("_edited", udf(documents["text"].cast("string"), documents["token_tree"], documents["edits"]))

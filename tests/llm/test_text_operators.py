@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +23,7 @@ from ledgerlake.llm.lm_scoring import VOCABULARY, cross_entropy_difference, lang
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.quality import _compressors, _dictionary, _saved, quality_scores
 from ledgerlake.llm.similar_sets import similar_documents
-from ledgerlake.llm.token_counts import apply_edits, with_token_tree
+from ledgerlake.llm.token_counts import _edited, _trees, apply_edits, with_token_tree
 from ledgerlake.llm.token_store import token_store_digest
 from ledgerlake.llm.tokens import Encoder
 
@@ -224,6 +225,18 @@ def test_edited_counts_equal_counts_of_the_edited_text(spark):
         assert row.text == text and row.n_tokens == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_workers_hold_few_words_and_rows_while_they_count_tokens():
+    """Made-up words, all different: what a worker holds must not follow the size of its input."""
+    path, encoders = vocabulary("byte_bpe_50k.json"), ({}, {})
+    texts = pa.array([" ".join(f"w{k}x{n}" for n in range(100)) for k in range(3_000)])
+    trees = list(_trees(iter([texts]), encoders[0], path))
+    edits = pa.array([[{"start": 0, "length": 9_999, "text": text.as_py()[::-1]}] for text in texts])
+    edited = list(_edited(iter([(texts, pa.concat_arrays(trees), edits)]), encoders[1], path))
+    for found, kept in zip((trees, edited), encoders, strict=True):
+        assert sum(map(len, found)) == len(texts) and max(map(len, found)) <= 500
+        assert 0 < len(kept[path].led) <= 250_000
+
+
 def test_learned_scores_hold_on_unseen_documents(spark, sf001, nothing):
     documents, labels = (spark.read.parquet(os.path.join(os.path.dirname(sf001), "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     found = predicted_languages(documents).where("held_out").join(documents.select("doc_id", "lang"), "doc_id")
